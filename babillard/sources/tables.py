@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from babillard.schema import TABLES
@@ -32,3 +35,40 @@ def stream_table(
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(folder.rstrip("/"))
+
+
+def _hadoop_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def write_version(df: DataFrame, table: str) -> str:
+    """Replace table ``table`` atomically: the rows go to a new version folder
+    whose ``_SUCCESS`` marker is written last, and readers only ever open the
+    newest complete version.  Returns the version's path."""
+    version = f"{table.rstrip('/')}/version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(version)
+    return version
+
+
+def latest_version(spark: SparkSession, table: str) -> str | None:
+    """Path of the newest complete version of ``table`` (None if none)."""
+    fs, root = _hadoop_fs(spark, table.rstrip("/"))
+    if not fs.exists(root):
+        return None
+    names = sorted(
+        (s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()), reverse=True
+    )
+    for name in names:
+        if name.startswith("version=") and fs.exists(
+            spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table.rstrip('/')}/{name}/_SUCCESS")
+        ):
+            return f"{table.rstrip('/')}/{name}"
+    return None
+
+
+def read_latest(spark: SparkSession, table: str, schema) -> DataFrame | None:
+    """The newest complete version of ``table``, or None when it has none."""
+    path = latest_version(spark, table)
+    return None if path is None else spark.read.schema(schema).parquet(path)
