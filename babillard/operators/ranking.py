@@ -123,7 +123,14 @@ def _make_fold(n: int):
                 out_r.append(r)
                 out_k.append(kk)
                 out_n.append(vv)
-        return pd.DataFrame({"batch_id": out_b, "rank": out_r, "key": out_k, "n": out_n})
+        return pd.DataFrame(
+            {
+                "batch_id": pd.Series(out_b, dtype="int64"),
+                "rank": pd.Series(out_r, dtype="int32"),
+                "key": pd.Series(out_k, dtype="object"),
+                "n": pd.Series(out_n, dtype="int64"),
+            }
+        )
 
     return fold
 
