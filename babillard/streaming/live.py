@@ -18,6 +18,7 @@ process everything available, stop, and return the result table.
 
 from __future__ import annotations
 
+import zlib
 from typing import Callable
 
 import pandas as pd
@@ -27,7 +28,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from babillard.functions.text import STICKER_PREFIX, render_post
+from babillard.functions.text import STICKER_PREFIX, batch_id, render_post
 from babillard.operators import extract, keys
 from babillard.operators.ranking import ranking_order
 from babillard.session import new_work_dir, ship_package
@@ -346,3 +347,158 @@ def pages_to_top_topics_live(spark: SparkSession, folder: str, n: int = 10) -> D
     posts = new_posts_stream(_valid_page_blocks(spark, folder))
     start_leaderboard(posts.select("topic"), "topic", n, f"{base}/leaderboard", f"{base}/checkpoint", None).awaitTermination()
     return _latest_epoch(spark, f"{base}/leaderboard")
+
+
+# ---------------------------------------------------------------------------
+# Throughput and estimates
+
+
+def _latest_rows(spark: SparkSession, path: str, keys_: list[str]) -> DataFrame:
+    """From a changelog written one folder per micro-batch, the last version
+    of every key."""
+    rows = spark.read.parquet(path)
+    w = Window.partitionBy(*keys_).orderBy(F.col("epoch").desc())
+    return rows.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "epoch")
+
+
+def start_changelog(
+    agg: DataFrame, out: str, checkpoint: str, trigger: str | None = BATCH_INTERVAL
+) -> StreamingQuery:
+    """Update-mode aggregation whose changed rows are written after each
+    micro-batch to ``out/epoch=<batch id>``."""
+
+    def write(rows: DataFrame, epoch: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{out}/epoch={epoch:020d}")
+
+    return _writer(agg, checkpoint, trigger, "update").foreachBatch(write).start()
+
+
+def post_rate_live(spark: SparkSession, folder: str, delay: str = "1 minute") -> DataFrame:
+    """Decoded posts, rejected lines and distinct decoded ids per 3-second
+    arrival batch.  The stream keeps one count per (batch, decoded?, id) in
+    state (evicted once the watermark passes the batch) and emits changed
+    counts; the per-batch figures are sums over the latest counts."""
+    base = new_work_dir(spark, "post_rate_live")
+    lines = feed.classify_lines(lines_stream(spark, folder)).withWatermark("received_at", delay)
+    per_id = lines.groupBy(F.window("received_at", BATCH_INTERVAL).alias("w"), "decodes", "id").agg(
+        F.count(F.lit(1)).alias("c")
+    )
+    changes = per_id.select(F.col("w.start").alias("batch_start"), "decodes", "id", "c")
+    start_changelog(changes, f"{base}/changes", f"{base}/checkpoint", None).awaitTermination()
+    latest = _latest_rows(spark, f"{base}/changes", ["batch_start", "decodes", "id"])
+    return latest.groupBy(batch_id("batch_start").alias("batch_id")).agg(
+        F.sum(F.when(F.col("decodes"), F.col("c")).otherwise(0)).cast("long").alias("posts"),
+        F.sum(F.when(~F.col("decodes"), F.col("c")).otherwise(0)).cast("long").alias("rejects"),
+        F.count(F.when(F.col("decodes"), 1)).alias("distinct_ids"),
+    )
+
+
+def approx_hourly_authors_live(
+    spark: SparkSession, folder: str, delay: str = "10 minutes", lg_k: int = 14
+) -> DataFrame:
+    """Estimated distinct authors per UTC hour of arrival: one HyperLogLog
+    sketch per open hour in state (bounded whatever the audience), evicted
+    once the watermark passes the hour."""
+    base = new_work_dir(spark, "approx_hourly_authors_live")
+    posts = feed.decode_posts(lines_stream(spark, folder)).withWatermark("received_at", delay)
+    sketches = posts.groupBy(F.window("received_at", "1 hour").alias("w")).agg(
+        F.hll_sketch_agg("auteur", lg_k).alias("sketch")
+    )
+    changes = sketches.select(F.col("w.start").alias("window_start"), "sketch")
+    start_changelog(changes, f"{base}/changes", f"{base}/checkpoint", None).awaitTermination()
+    latest = _latest_rows(spark, f"{base}/changes", ["window_start"])
+    return latest.select("window_start", F.hll_sketch_estimate("sketch").cast("double").alias("authors_est"))
+
+
+_COUNTED = T.StructType([T.StructField("shard", T.IntegerType()), T.StructField("item", T.StringType()), T.StructField("c", T.LongType())])
+_SUMMARY_STATE = T.StructType(
+    [
+        T.StructField("items", T.ArrayType(T.StringType())),
+        T.StructField("counts", T.ArrayType(T.LongType())),
+        T.StructField("errors", T.ArrayType(T.LongType())),
+    ]
+)
+_SHARD_SUMMARY = T.StructType(
+    [T.StructField("shard", T.IntegerType()), T.StructField("item", T.StringType()), T.StructField("count", T.LongType())]
+)
+
+
+def _count_in_partition(shards: int):
+    def run(frames):
+        parts = [pdf for pdf in frames if len(pdf)]
+        if not parts:
+            return
+        vc = pd.concat(parts, ignore_index=True)["item"].value_counts(sort=False)
+        items = pd.Series(vc.index, dtype="object")
+        yield pd.DataFrame(
+            {
+                "shard": pd.Series([hash_shard(i, shards) for i in items], dtype="int32"),
+                "item": items,
+                "c": pd.Series(vc.to_numpy(), dtype="int64"),
+            }
+        )
+
+    return run
+
+
+def hash_shard(item: str, shards: int) -> int:
+    """Stable shard of a string (the same in every Python process)."""
+    return zlib.crc32(item.encode("utf-8")) % shards
+
+
+def _merge_shard(k: int):
+    from babillard.operators.sketches import SpaceSaving
+
+    def run(key, frames, state):
+        if state.exists:
+            items, counts, errors = state.get
+            summary = SpaceSaving(k, dict(zip(items, counts)), dict(zip(items, errors)))
+        else:
+            summary = SpaceSaving(k)
+        batch = pd.concat(list(frames), ignore_index=True)
+        summary.add(batch.groupby("item")["c"].sum())
+        names = list(summary.counts)
+        state.update(
+            (names, [summary.counts[i] for i in names], [summary.errors.get(i, 0) for i in names])
+        )
+        yield pd.DataFrame(
+            {
+                "shard": pd.Series([int(key[0])] * len(names), dtype="int32"),
+                "item": pd.Series(names, dtype="object"),
+                "count": pd.Series([summary.counts[i] for i in names], dtype="int64"),
+            }
+        )
+
+    return run
+
+
+def approx_top_stickers_live(
+    spark: SparkSession, folder: str, n: int = 15, prefix: str = STICKER_PREFIX, shards: int = 16, k: int = 1000
+) -> DataFrame:
+    """Approximate live sticker leaderboard with bounded state: stickers are
+    hashed to ``shards`` Space-Saving summaries of ``k`` counters each, kept
+    in the state store (counts over-estimate by at most a shard's
+    occurrences / ``k``).  Each micro-batch is first counted per partition,
+    so a hot sticker reaches its shard as one row per partition.  After each
+    batch the updated shard summaries replace their previous version and the
+    top ``n`` over all shards is written as the leaderboard."""
+    ship_package(spark)
+    base = new_work_dir(spark, "approx_top_stickers_live")
+    occ = keys.sticker_occurrences(feed.decode_posts(lines_stream(spark, folder)), prefix)
+    counted = occ.select(F.col("sticker").alias("item")).mapInPandas(_count_in_partition(shards), _COUNTED)
+    summaries = counted.groupBy("shard").applyInPandasWithState(
+        _merge_shard(k), _SHARD_SUMMARY, _SUMMARY_STATE, "update", GroupStateTimeout.NoTimeout
+    )
+    order = [F.col("n_est").desc(), F.col("sticker").asc_nulls_last()]
+
+    def write(rows: DataFrame, epoch: int) -> None:
+        # Each updated shard replaces its own folder; the others stay.
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("shard").parquet(
+            f"{base}/summaries"
+        )
+        current = spark.read.parquet(f"{base}/summaries")
+        board = current.select(F.col("item").alias("sticker"), F.col("count").cast("double").alias("n_est"))
+        board.orderBy(*order).limit(n).write.mode("overwrite").parquet(f"{base}/leaderboard/epoch={epoch:020d}")
+
+    _writer(summaries, f"{base}/checkpoint", None, "update").foreachBatch(write).start().awaitTermination()
+    return _latest_epoch(spark, f"{base}/leaderboard")
