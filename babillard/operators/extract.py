@@ -30,12 +30,18 @@ def observations(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
     order, ``is_last`` on the final one) and one ``no_title`` row per page
     without a title.  Post fields are null when ``error`` is set.  The extra
     column ``block_id`` is the block's integer ``data-id`` whatever its error.
-    ``keep`` lists page-level columns of ``parsed`` to carry along."""
+    ``keep`` lists page-level columns of ``parsed`` to carry along.  One pass
+    over ``parsed``: untitled pages explode to a single empty block."""
     keep = list(keep or [])
-    titled = parsed.where("has_title").select(
-        "page_id", *keep, F.col("title").alias("topic"), F.size("blocks").alias("_n"),
-        F.posexplode("blocks").alias("pos", "b"),
-    )
+    titled = F.col("has_title")
+    rows = parsed.select(
+        "page_id",
+        *keep,
+        titled.alias("_titled"),
+        F.col("title").alias("topic"),
+        F.size("blocks").alias("_n"),
+        F.posexplode_outer(F.when(titled, F.col("blocks"))).alias("pos", "b"),
+    ).where(~F.col("_titled") | F.col("pos").isNotNull())
     b = F.col("b")
     block_id = _block_id(b["data_id"])
     bad_sticker = F.exists(
@@ -43,18 +49,19 @@ def observations(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
         lambda i: i["alt"].isNull() | (~i["alt"].startswith("http") & i["src"].isNull()),
     )
     error = (
-        F.when(block_id.isNull(), F.lit("bad_id"))
+        F.when(~F.col("_titled"), F.lit("no_title"))
+        .when(block_id.isNull(), F.lit("bad_id"))
         .when(~b["has_body"], F.lit("no_body"))
         .when(~b["has_image"], F.lit("no_image"))
         .when(~b["has_date"], F.lit("no_date"))
         .when(bad_sticker, F.lit("sticker_attr"))
     )
     ok = error.isNull()
-    blocks = titled.select(
+    return rows.select(
         "page_id",
         *keep,
         F.col("pos").cast("int").alias("pos"),
-        (F.col("pos") == F.col("_n") - 1).alias("is_last"),
+        F.when(F.col("_titled"), F.col("pos") == F.col("_n") - 1).alias("is_last"),
         F.when(ok, block_id).alias("id"),
         F.when(ok, b["hour"]).alias("hour"),
         "topic",
@@ -65,23 +72,8 @@ def observations(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
             F.transform(b["body_images"], lambda i: F.when(i["alt"].startswith("http"), i["alt"]).otherwise(i["src"])),
         ).alias("stickers"),
         error.alias("error"),
-        block_id.alias("block_id"),
-    )
-    untitled = parsed.where(~F.col("has_title")).select(
-        "page_id",
-        *keep,
-        F.lit(None).cast("int").alias("pos"),
-        F.lit(None).cast("boolean").alias("is_last"),
-        F.lit(None).cast("long").alias("id"),
-        F.lit(None).cast("string").alias("hour"),
-        F.lit(None).cast("string").alias("topic"),
-        F.lit(None).cast("string").alias("auteur"),
-        F.lit(None).cast("string").alias("message"),
-        F.lit(None).cast("array<string>").alias("stickers"),
-        F.lit("no_title").alias("error"),
-        F.lit(None).cast("long").alias("block_id"),
+        F.when(F.col("_titled"), block_id).alias("block_id"),
     )
-    return blocks.unionByName(untitled)
 
 
 def valid_blocks(obs: DataFrame) -> DataFrame:

@@ -261,10 +261,24 @@ TOPIC_PAGE_FIELDS = [
 ]
 
 
+def spread(pages: DataFrame) -> DataFrame:
+    """Parsing is CPU-bound Python: when a table arrives in fewer partitions
+    than the cluster has cores (one large file, one row group), deal its rows
+    round-robin over all cores first.  Large inputs already have many more
+    partitions than cores and are left as they are."""
+    if pages.isStreaming:
+        return pages
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        return pages.repartition(cores)
+    return pages
+
+
 def parse_topic_pages(pages: DataFrame) -> DataFrame:
     """Each topic page parsed once: its columns other than ``html`` (select
     only those needed first), plus ``has_title``, ``title`` and ``blocks``."""
     ship_package(pages.sparkSession)
+    pages = spread(pages)
     out = T.StructType([f for f in pages.schema.fields if f.name != "html"] + TOPIC_PAGE_FIELDS)
     return pages.mapInArrow(_make_mapper(_topic_page_row, TOPIC_PAGE_FIELDS), out)
 
@@ -297,5 +311,6 @@ def parse_index_pages(pages: DataFrame) -> DataFrame:
     """Each index page parsed once: its columns other than ``html`` plus
     ``hrefs``, the topic links in document order."""
     ship_package(pages.sparkSession)
+    pages = spread(pages)
     out = T.StructType([f for f in pages.schema.fields if f.name != "html"] + INDEX_PAGE_FIELDS)
     return pages.mapInArrow(_make_mapper(lambda h: (index_page_hrefs(h),), INDEX_PAGE_FIELDS), out)
