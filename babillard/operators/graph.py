@@ -43,16 +43,23 @@ def connected_components(edges: DataFrame, max_iter: int = 100) -> DataFrame:
 def weighted_pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-8,
-    max_iter: int = 200,
+    tol: float = 1e-9,
+    max_iter: int = 300,
     nodes: DataFrame | None = None,
+    checkpoint_every: int = 10,
 ) -> DataFrame:
     """(node, score): stationary distribution of a walk that, with probability
     ``damping``, follows an out-edge chosen in proportion to its weight and
     otherwise jumps to a node chosen uniformly.  ``edges`` is (src, dst, w)
     and must hold both directions of an undirected edge.  Nodes without
     edges (``nodes`` may list them) spread their mass uniformly.  Scores sum
-    to 1."""
+    to 1.
+
+    Each step reads the previous scores once (a join with the transition
+    weights and a sum per node), so steps chain lazily; every
+    ``checkpoint_every`` steps the scores are written to the shared folder,
+    which cuts the lineage, and the iteration stops once the scores moved
+    less than ``tol`` (L1) since the previous checkpoint."""
     if nodes is None:
         nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node")))
     nodes = materialize(nodes.distinct())
@@ -62,34 +69,37 @@ def weighted_pagerank(
         edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
     )
     has_out = trans.select(F.col("src").alias("node"), F.lit(False).alias("dangles")).distinct()
-    scores = materialize(
-        nodes.join(has_out, "node", "left").select(
-            "node", F.lit(1.0 / n).alias("score"), F.coalesce("dangles", F.lit(True)).alias("dangles")
-        )
+    flags = materialize(
+        nodes.join(has_out, "node", "left").select("node", F.coalesce("dangles", F.lit(True)).alias("dangles"))
     )
-    dangling = scores.agg(F.sum(F.when(F.col("dangles"), F.col("score")))).first()[0] or 0.0
-    for _ in range(max_iter):
+    dangling_nodes = flags.where("dangles").count()
+    zero = flags.select("node", F.lit(0.0).alias("inflow"))
+    scores = materialize(flags.select("node", F.lit(1.0 / n).alias("score")))
+    checkpointed = scores
+    dangling = 1.0 * dangling_nodes / n
+    for step in range(1, max_iter + 1):
         base = (1.0 - damping) / n + damping * dangling / n
         flow = (
-            trans.join(scores.select(F.col("node").alias("src"), "score"), "src")
-            .groupBy("dst")
-            .agg(F.sum(F.col("p") * F.col("score")).alias("inflow"))
+            trans.join(scores.withColumnRenamed("node", "src"), "src")
+            .select(F.col("dst").alias("node"), (F.col("p") * F.col("score")).alias("inflow"))
         )
-        # Each step is written to the shared folder: the plan of the next
-        # step starts from it, so lineage never grows with the iterations.
-        scores_next = materialize(
-            scores.join(flow.withColumnRenamed("dst", "node"), "node", "left").select(
-                "node",
-                (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("score"),
-                "dangles",
-                F.col("score").alias("old"),
-            )
+        scores = (
+            zero.unionByName(flow)
+            .groupBy("node")
+            .agg((F.lit(base) + F.lit(damping) * F.sum("inflow")).alias("score"))
         )
-        delta, dangling = scores_next.agg(
-            F.sum(F.abs(F.col("score") - F.col("old"))), F.sum(F.when(F.col("dangles"), F.col("score")))
-        ).first()
-        dangling = dangling or 0.0
-        scores = scores_next.select("node", "score", "dangles")
-        if delta < tol:
-            break
-    return scores.select("node", "score")
+        if dangling_nodes:
+            # Dangling mass moves every step: keep it exact by cutting here.
+            scores = materialize(scores)
+            dangling = scores.join(flags.where("dangles"), "node").agg(F.sum("score")).first()[0] or 0.0
+        if step % checkpoint_every == 0 or step == max_iter:
+            scores = materialize(scores)
+            delta = (
+                scores.join(checkpointed.withColumnRenamed("score", "old"), "node")
+                .agg(F.sum(F.abs(F.col("score") - F.col("old"))))
+                .first()[0]
+            )
+            checkpointed = scores
+            if delta < tol:
+                break
+    return scores
