@@ -31,6 +31,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from babillard.functions.text import STICKER_PREFIX, batch_id, render_post
 from babillard.operators import extract, keys
 from babillard.operators.ranking import ranking_order
+from babillard.plans.feed import DECODED_LINES_SQL
 from babillard.session import new_work_dir, ship_package
 from babillard.sources import feed, html
 from babillard.sources.tables import stream_table
@@ -502,3 +503,57 @@ def approx_top_stickers_live(
 
     _writer(summaries, f"{base}/checkpoint", None, "update").foreachBatch(write).start().awaitTermination()
     return _latest_epoch(spark, f"{base}/leaderboard")
+
+
+# ---------------------------------------------------------------------------
+# The live jobs' final results in plain SQL over the table views.
+
+_SQL_DECODED = f"SELECT * FROM ({DECODED_LINES_SQL}) WHERE decodes"
+
+
+def _board_sql(keys_sql: str, key: str, n: int) -> str:
+    return f"""
+SELECT CAST(row_number() OVER (ORDER BY n DESC, {key} ASC NULLS LAST) AS INTEGER) AS rank, {key}, n
+FROM (SELECT {key}, count(*) AS n FROM ({keys_sql}) GROUP BY {key})
+QUALIFY rank <= {n}
+"""
+
+
+TOP_STICKERS_LIVE_SQL = _board_sql(
+    f"""SELECT s AS sticker FROM (SELECT unnest(stickers) AS s FROM ({_SQL_DECODED}))
+        WHERE starts_with(s, 'https://img.stickers.example')""",
+    "sticker",
+    15,
+)
+TOP_AUTHORS_LIVE_SQL = _board_sql(f"SELECT auteur FROM ({_SQL_DECODED})", "auteur", 10)
+TOP_TOPICS_LIVE_SQL = _board_sql(f"SELECT topic FROM ({_SQL_DECODED})", "topic", 10)
+TOP_WORDS_LIVE_SQL = _board_sql(
+    f"""SELECT w AS word FROM (SELECT unnest(string_split(message, ' ')) AS w FROM ({_SQL_DECODED})
+        WHERE message IS NOT NULL)
+        WHERE w <> '' AND length(w) + length(regexp_replace(w, '[^\\x{{10000}}-\\x{{10FFFF}}]', '', 'g')) >= 5""",
+    "word",
+    15,
+)
+DECODE_FEED_LIVE_SQL = f"""
+SELECT line_id, received_at, batch_id, id, hour, topic, auteur, message, stickers FROM ({_SQL_DECODED})
+"""
+AUTHOR_FEED_LIVE_SQL = f"""
+SELECT line_id, id,
+       array_to_string(list_transform([hour, topic, auteur, message] || coalesce(stickers, []),
+                                      lambda x: coalesce(x, 'null')), chr(10)) AS text
+FROM ({_SQL_DECODED}) WHERE auteur = 'Zorbalune'
+"""
+DEDUP_FEED_LIVE_SQL = f"""
+SELECT line_id, id, topic, auteur, received_at FROM ({_SQL_DECODED})
+WHERE id = 0 OR line_id IN (SELECT min(line_id) FROM ({_SQL_DECODED}) WHERE id <> 0 GROUP BY id)
+"""
+HOURLY_TOPIC_COUNTS_LIVE_SQL = f"""
+SELECT make_timestamptz(CAST(floor(epoch_us(received_at) / 3600000000) AS BIGINT) * 3600000000) AS window_start,
+       topic, count(*) AS n
+FROM ({_SQL_DECODED}) GROUP BY ALL
+"""
+POST_RATE_LIVE_SQL = f"""
+SELECT batch_id, count(*) FILTER (WHERE decodes) AS posts, count(*) FILTER (WHERE NOT decodes) AS rejects,
+       count(DISTINCT id) FILTER (WHERE decodes) AS distinct_ids
+FROM ({DECODED_LINES_SQL}) GROUP BY batch_id
+"""

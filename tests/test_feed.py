@@ -172,3 +172,17 @@ def test_publish_restart_writes_nothing_twice(spark, tiny, tmp_path):
     published = spark.read.text(out)
     expected = feed.encode_posts(read_table(spark, tiny, "forum_posts"))
     assert normalise(published.collect()) == normalise(expected.collect())
+
+
+@pytest.mark.parametrize("dataset", ["small", "odd"])
+def test_decode_equals_sql_statement(spark, request, dataset):
+    from conftest import duck
+
+    folder = request.getfixturevalue(dataset)
+    con = duck(folder)
+    assert normalise(feed_jobs.decode_feed(spark, folder).collect()) == normalise(
+        con.execute(feed_jobs.DECODE_FEED_SQL).fetchall()
+    )
+    assert normalise(feed_jobs.rejected_lines(spark, folder).collect()) == normalise(
+        con.execute(feed_jobs.REJECTED_LINES_SQL).fetchall()
+    )
