@@ -157,24 +157,25 @@ def leaderboard_history(
     ship_package(spark)
     key_type = keyed.schema[key].dataType
     totals = running_totals(keyed, key, batch)
-    cand = top_k_per_group(totals, batch, key, n).select(
-        F.col(batch).alias("batch_id"), F.col(key).alias("key"), "n"
+    # At most n candidates per batch; written once since three steps read them.
+    cand = materialize(
+        top_k_per_group(totals, batch, key, n).select(F.col(batch).alias("batch_id"), F.col(key).alias("key"), "n")
     )
     marks = batches.select(F.col(batch).alias("batch_id")).distinct()
 
+    lo_hi = marks.agg(F.min("batch_id"), F.max("batch_id")).first()
+    if lo_hi[0] is None:
+        return spark.createDataFrame([], _fold_schema(key_type)).withColumnRenamed("key", key)
     if segment_batches is None:
-        lo_hi = marks.agg(F.min("batch_id"), F.max("batch_id")).first()
-        if lo_hi[0] is None:
-            return spark.createDataFrame([], _fold_schema(key_type)).withColumnRenamed("key", key)
         span = int(lo_hi[1]) - int(lo_hi[0]) + 1
         segment_batches = max(64, int(math.isqrt(span)) + 1)
     seg = F.floor(F.col("batch_id") / F.lit(segment_batches)).cast("long")
     cand = cand.withColumn("seg", seg)
     marks = marks.withColumn("seg", seg)
+    last_seg = int(lo_hi[1]) // segment_batches
 
     # Best n of each segment: a key's segment value is its largest total there.
     seg_best = top_k_per_group(max_per(cand, ["seg", "key"]), "seg", "key", n)
-    last_seg = marks.agg(F.max("seg")).first()[0]
     # Carry a segment's board into every later segment, then keep the best n.
     spread = seg_best.where(F.col("seg") < F.lit(last_seg)).select(
         F.explode(F.sequence(F.col("seg") + 1, F.lit(last_seg).cast("long"))).alias("seg"),
