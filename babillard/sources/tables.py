@@ -72,3 +72,18 @@ def read_latest(spark: SparkSession, table: str, schema) -> DataFrame | None:
     """The newest complete version of ``table``, or None when it has none."""
     path = latest_version(spark, table)
     return None if path is None else spark.read.schema(schema).parquet(path)
+
+
+def latest_epoch_before(spark: SparkSession, path: str, epoch: int) -> str | None:
+    """Among folders ``epoch=<20 digits>`` below ``path``, the one with the
+    largest epoch smaller than ``epoch`` (None if none)."""
+    fs, root = _hadoop_fs(spark, path.rstrip("/"))
+    if not fs.exists(root):
+        return None
+    bound = f"epoch={epoch:020d}"
+    names = [
+        s.getPath().getName()
+        for s in fs.listStatus(root)
+        if s.isDirectory() and s.getPath().getName().startswith("epoch=") and s.getPath().getName() < bound
+    ]
+    return f"{path.rstrip('/')}/{max(names)}" if names else None

@@ -30,11 +30,11 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from babillard.functions.text import STICKER_PREFIX, batch_id, render_post
 from babillard.operators import extract, keys
-from babillard.operators.ranking import ranking_order
+from babillard.operators.ranking import top_n
 from babillard.plans.feed import DECODED_LINES_SQL
 from babillard.session import new_work_dir, ship_package
 from babillard.sources import feed, html
-from babillard.sources.tables import stream_table
+from babillard.sources.tables import latest_epoch_before, stream_table
 
 BATCH_INTERVAL = "3 seconds"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -71,18 +71,26 @@ def start_leaderboard(
     keyed: DataFrame, key: str, n: int, out: str, checkpoint: str, trigger: str | None = BATCH_INTERVAL
 ) -> StreamingQuery:
     """Running count per ``key`` in the state store; after each micro-batch
-    the top ``n`` (rank, key, n) is written to ``out/epoch=<batch id>``."""
-    _use_rocksdb(keyed.sparkSession)
-    order = ranking_order(key)
-    top = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("n")).orderBy(*order).limit(n)
-
-    def write(board: DataFrame, epoch: int) -> None:
-        ranked = board.select(
-            F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), key, "n"
-        )
-        ranked.write.mode("overwrite").parquet(f"{out}/epoch={epoch:020d}")
-
-    return _writer(top, checkpoint, trigger, "complete").foreachBatch(write).start()
+    the top ``n`` (rank, key, n) is written to ``out/epoch=<batch id>``.
+
+    The aggregation runs in update mode, so a micro-batch only emits the keys
+    it changed.  Totals never fall, so the new board is the best ``n`` of the
+    previous board and the changed keys: the work per batch follows the
+    batch, not the size of the vocabulary held in state.  A re-run batch
+    rebuilds the same board from the same previous board."""
+    spark = keyed.sparkSession
+    _use_rocksdb(spark)
+    counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+
+    def write(changed: DataFrame, epoch: int) -> None:
+        previous = latest_epoch_before(spark, out, epoch)
+        cands = changed.select(key, "n")
+        if previous is not None:
+            cands = cands.unionByName(spark.read.parquet(previous).select(key, "n"))
+        best = cands.groupBy(key).agg(F.max("n").alias("n"))
+        top_n(best, key, n).write.mode("overwrite").parquet(f"{out}/epoch={epoch:020d}")
+
+    return _writer(counts, checkpoint, trigger, "update").foreachBatch(write).start()
 
 
 def start_quarantine(lines: DataFrame, out: str, checkpoint: str, trigger: str | None = BATCH_INTERVAL) -> StreamingQuery:
