@@ -252,3 +252,46 @@ SELECT topic, count(*) AS n_rows, count(*) FILTER (WHERE message = '') AS empty,
        avg(length(message)) AS mean_len, CAST(max(length(message)) AS BIGINT) AS max_len
 FROM forum_posts GROUP BY topic
 """
+
+
+# Time zone in which the forum displays posting times.
+DISPLAY_TIME_ZONE = "Europe/Paris"
+_DAY_MICROS = 86_400_000_000
+
+
+def posted_at(hour: F.Column, received_at: F.Column, tz: str = DISPLAY_TIME_ZONE) -> F.Column:
+    """Posting instant of a post from its displayed time: ``DD/MM/YYYY à
+    HH:MM:SS`` or ``HH:MM:SS`` in local time ``tz``; a time without a date is
+    taken on the latest local day that does not put it after the arrival.
+    Null when the text has neither form."""
+    full = hour.rlike(r"^\d{2}/\d{2}/\d{4} à \d{2}:\d{2}:\d{2}$")
+    short = hour.rlike(r"^\d{2}:\d{2}:\d{2}$")
+    clock = F.regexp_extract(hour, r"(\d{2}):(\d{2}):(\d{2})$", 0)
+    seconds = (
+        F.substring(clock, 1, 2).cast("long") * 3600
+        + F.substring(clock, 4, 2).cast("long") * 60
+        + F.substring(clock, 7, 2).cast("long")
+    )
+    local_received = F.unix_micros(F.from_utc_timestamp(received_at, tz))
+    received_day = F.floor(local_received / F.lit(_DAY_MICROS))
+    same_day = received_day * _DAY_MICROS + seconds * 1_000_000
+    short_local = F.when(same_day > local_received, same_day - _DAY_MICROS).otherwise(same_day)
+    date_text = F.regexp_extract(hour, r"^(\d{2}/\d{2}/\d{4})", 1)
+    full_day = F.datediff(F.to_date(date_text, "dd/MM/yyyy"), F.lit("1970-01-01").cast("date")).cast("long")
+    full_local = full_day * _DAY_MICROS + seconds * 1_000_000
+    local = F.when(full, full_local).when(short, short_local)
+    return F.to_utc_timestamp(F.timestamp_micros(local), tz)
+
+
+def late_posts(
+    spark: SparkSession, folder: str, threshold_seconds: int = 3600, tz: str = DISPLAY_TIME_ZONE
+) -> DataFrame:
+    """Deliveries that arrived at least ``threshold_seconds`` after the post's
+    displayed posting time, with the delay: the feed's lag, per post."""
+    posts = _posts(spark, folder).withColumn("posted_at", posted_at(F.col("hour"), F.col("received_at"), tz))
+    delay = ((F.unix_micros("received_at") - F.unix_micros("posted_at")) / 1_000_000).cast("long")
+    return (
+        posts.withColumn("delay_seconds", delay)
+        .where(F.col("delay_seconds") >= threshold_seconds)
+        .select("id", "topic", "auteur", "hour", "posted_at", "received_at", "delay_seconds")
+    )
