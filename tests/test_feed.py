@@ -42,7 +42,7 @@ def golden_lines(spark):
     return spark.createDataFrame(rows, "line_id long, received_at timestamp, value string")
 
 
-def reference_decode(value):
+def plain_decode(value):
     """Plain-Python statement of the decoding rule (None: rejected)."""
     try:
         o = json.loads(value)
@@ -71,11 +71,11 @@ def reference_decode(value):
 
 
 @pytest.mark.parametrize("dataset", ["small", "odd"])
-def test_decode_equals_reference_decoder(spark, request, dataset):
+def test_decode_equals_plain_decoder(spark, request, dataset):
     lines = read_table(spark, request.getfixturevalue(dataset), "feed_lines")
     rows = feed.classify_lines(lines).collect()
     for r in rows:
-        expected = reference_decode(r.value)
+        expected = plain_decode(r.value)
         got = (r.id, r.hour, r.topic, r.auteur, r.message, r.stickers) if r.decodes else None
         assert got == expected, r.value
 
