@@ -131,3 +131,18 @@ def encode_post() -> Column:
 def encode_posts(posts: DataFrame) -> DataFrame:
     """One wire line (``value``) per post."""
     return posts.select(encode_post().alias("value"))
+
+
+def read_post_lines(spark, path: str, stream: bool = False) -> DataFrame:
+    """Newline-delimited UTF-8 feed files (for instance a folder written by
+    ``publish_feed``) as lines ready for decoding: ``value``, the arrival time
+    of the line's file as ``received_at``, and a ``line_id`` that orders
+    lines within one read (unique, not stable across reads)."""
+    reader = spark.readStream if stream else spark.read
+    raw = reader.format("text").load(path)
+    meta = F.col("_metadata")
+    return raw.select(
+        F.monotonically_increasing_id().alias("line_id"),
+        meta["file_modification_time"].alias("received_at"),
+        "value",
+    )

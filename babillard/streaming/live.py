@@ -68,7 +68,13 @@ def _latest_epoch(spark: SparkSession, path: str) -> DataFrame:
 
 
 def start_leaderboard(
-    keyed: DataFrame, key: str, n: int, out: str, checkpoint: str, trigger: str | None = BATCH_INTERVAL
+    keyed: DataFrame,
+    key: str,
+    n: int,
+    out: str,
+    checkpoint: str,
+    trigger: str | None = BATCH_INTERVAL,
+    show: bool = False,
 ) -> StreamingQuery:
     """Running count per ``key`` in the state store; after each micro-batch
     the top ``n`` (rank, key, n) is written to ``out/epoch=<batch id>``.
@@ -77,7 +83,8 @@ def start_leaderboard(
     it changed.  Totals never fall, so the new board is the best ``n`` of the
     previous board and the changed keys: the work per batch follows the
     batch, not the size of the vocabulary held in state.  A re-run batch
-    rebuilds the same board from the same previous board."""
+    rebuilds the same board from the same previous board.  With ``show``
+    the board is also printed after each micro-batch, console style."""
     spark = keyed.sparkSession
     _use_rocksdb(spark)
     counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
@@ -89,6 +96,8 @@ def start_leaderboard(
             cands = cands.unionByName(spark.read.parquet(previous).select(key, "n"))
         best = cands.groupBy(key).agg(F.max("n").alias("n"))
         top_n(best, key, n).write.mode("overwrite").parquet(f"{out}/epoch={epoch:020d}")
+        if show:
+            spark.read.parquet(f"{out}/epoch={epoch:020d}").orderBy("rank").show(n, truncate=False)
 
     return _writer(counts, checkpoint, trigger, "update").foreachBatch(write).start()
 

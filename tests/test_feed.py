@@ -186,3 +186,17 @@ def test_decode_equals_sql_statement(spark, request, dataset):
     assert normalise(feed_jobs.rejected_lines(spark, folder).collect()) == normalise(
         con.execute(feed_jobs.REJECTED_LINES_SQL).fetchall()
     )
+
+
+def test_published_feed_reads_back_as_posts(spark, tiny):
+    """Publish, read the folder as feed lines (table and stream), decode: the
+    stored posts come back."""
+    from babillard.sources.feed import read_post_lines
+
+    folder_posts = read_table(spark, tiny, "forum_posts").drop("received_at")
+    published = feed_jobs.publish_feed(spark, tiny)
+    path = published.inputFiles()[0].rsplit("/", 1)[0]
+    back = feed.decode_posts(read_post_lines(spark, path)).select(*folder_posts.columns)
+    assert normalise(back.collect()) == normalise(folder_posts.collect())
+    stream = feed.decode_posts(read_post_lines(spark, path, stream=True))
+    assert stream.isStreaming
