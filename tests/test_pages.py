@@ -3,6 +3,7 @@ Spark jobs against a sequential plain-Python replay of the crawler."""
 
 from __future__ import annotations
 
+import datetime
 import re
 
 import pytest
@@ -223,3 +224,81 @@ def test_running_max_in_small_segments(spark):
     for g, o, _ in rows:
         earlier = [v for gg, oo, v in rows if gg == g and oo < o]
         assert got[(g, o)] == (max(earlier) if earlier else None)
+
+
+def test_crawl_health_views_equal_replay(spark, small, raw_pages):
+    emitted, _ = python_ingest(raw_pages, "max")
+    emitted_pairs = set()
+    per_page_valid: dict = {}
+    seen: dict = {}
+    titles: dict = {}
+    for page_id, url, page_html in sorted(raw_pages):
+        title, blocks = python_blocks(page_html)
+        titles[page_id] = (url, title)
+        if title is None:
+            continue
+        for pos, _, i in blocks:
+            if i is None:
+                continue
+            per_page_valid[page_id] = per_page_valid.get(page_id, 0) + 1
+            first, pages = seen.get((title, i), (page_id, set()))
+            seen[(title, i)] = (min(first, page_id), pages | {page_id})
+    by_page = {(p, pos): i for p, pos, i in emitted}
+    for (p, pos), i in by_page.items():
+        emitted_pairs.add((titles[p][1], i))
+    emitting_pages = {p for p, _ in by_page}
+
+    lower = {(r.topic, r.id): (r.first_page_id, r.snapshots) for r in jobs.lower_id_dropped_posts(spark, small).collect()}
+    assert lower == {k: (v[0], len(v[1])) for k, v in seen.items() if k not in emitted_pairs}
+
+    replayed = {r.page_id: r.valid_blocks for r in jobs.replayed_visits(spark, small).collect()}
+    assert replayed == {p: n for p, n in per_page_valid.items() if p not in emitting_pages}
+
+    urls_per_title: dict = {}
+    for url, title in titles.values():
+        if title is not None:
+            urls_per_title.setdefault(title, []).append(url)
+    shared = {r.topic: (r.urls, r.pages) for r in jobs.shared_title_topics(spark, small).collect()}
+    assert shared == {t: (len(set(u)), len(u)) for t, u in urls_per_title.items() if len(set(u)) >= 2}
+
+    saved = {r.topic: r.last_id for r in read_table(spark, small, "bookmarks").collect()}
+    page_titles = {t for _, t in titles.values() if t is not None}
+    trimmed = {t.strip() for t in page_titles}
+    stale = {r.topic: (r.last_id, r.trimmed_match) for r in jobs.stale_bookmarks(spark, small).collect()}
+    assert stale == {t: (v, t.strip() in trimmed) for t, v in saved.items() if t not in page_titles}
+
+
+def test_index_views_equal_replay(spark, small):
+    pages = read_table(spark, small, "index_pages").collect()
+    fetched = {r.url for r in read_table(spark, small, "topic_pages").select("url").collect()}
+    links = []
+    for p in pages:
+        for pos, href in enumerate(html.index_page_hrefs(p.html)):
+            if pos >= 1:
+                links.append((p.page_id, p.fetched_at, "https://forum.example.com" + href))
+    listing: dict = {}
+    for page_id, at, url in links:
+        n, ps, lo, hi = listing.get(url, (0, set(), at, at))
+        listing[url] = (n + 1, ps | {page_id}, min(lo, at), max(hi, at))
+    got = {r.url: (r.listings, r.pages, r.first_fetched_at, r.last_fetched_at) for r in jobs.index_listing_counts(spark, small).collect()}
+    assert got == {u: (n, len(ps), lo, hi) for u, (n, ps, lo, hi) in listing.items()}
+    unvisited = {r.url: (r.times_listed, r.first_page_id) for r in jobs.unvisited_topic_links(spark, small).collect()}
+    expected: dict = {}
+    for page_id, _, url in links:
+        if url not in fetched:
+            n, first = expected.get(url, (0, page_id))
+            expected[url] = (n + 1, min(first, page_id))
+    assert unvisited == expected
+
+
+def test_author_feed_preview(spark, small):
+    from babillard.plans import posts as P
+
+    rows = [r for r in read_table(spark, small, "forum_posts").collect() if r.auteur == "Zorbalune"]
+    per_batch: dict = {}
+    for r in rows:
+        micros = (r.received_at - datetime.datetime(1970, 1, 1)) // datetime.timedelta(microseconds=1)
+        per_batch.setdefault(micros // 3_000_000, []).append(r.id)
+    expected = sorted((b, i) for b, ids in per_batch.items() for i in sorted(ids)[:10])
+    got = sorted((r.batch_id, r.id) for r in P.author_feed_preview(spark, small).collect())
+    assert got == expected
