@@ -7,7 +7,7 @@ import datetime
 import re
 
 import pytest
-from conftest import normalise
+
 
 from babillard.operators import bookmarks as bm
 from babillard.operators import extract
