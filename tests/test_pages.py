@@ -8,7 +8,6 @@ import re
 
 import pytest
 
-
 from babillard.operators import bookmarks as bm
 from babillard.operators import extract
 from babillard.plans import pages as jobs
