@@ -8,6 +8,7 @@ takes intermediate results with it.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,13 +18,18 @@ _SHIPPED = False
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or set with
-    ``SparkContext.setCheckpointDir``).  Raises when none is configured."""
+    ``SparkContext.setCheckpointDir``).  A local-mode session without one
+    gets a fresh folder of its own; a cluster session without one raises."""
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if root:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session: its own machine is the whole cluster.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="babillard-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise ValueError(
             "no shared folder configured: set spark.checkpoint.dir "

@@ -147,11 +147,11 @@ def top_topics_live(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
 
 
 def author_feed_live(
-    spark: SparkSession, folder: str, author: str = "Zorbalune", console_rows: int | None = None
+    spark: SparkSession, folder: str, author: str = "Zorbalune", console_rows: int | None = 10
 ) -> DataFrame:
     """Every decoded post of ``author`` with its display text, appended as it
-    arrives.  With ``console_rows`` a console view also shows at most that
-    many posts per micro-batch."""
+    arrives.  A console view also shows at most ``console_rows`` posts per
+    micro-batch (none when ``console_rows`` is None)."""
     base = new_work_dir(spark, "author_feed_live")
     posts = feed.decode_posts(lines_stream(spark, folder))
     matching = posts.where(F.col("auteur") == F.lit(author)).select("line_id", "id", render_post().alias("text"))
