@@ -36,8 +36,10 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    # Tests name their own shared folder; clusters configure spark.checkpoint.dir.
-    session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    # Sessions normally name their shared folder in spark.checkpoint.dir;
+    # only where none is named do the tests take a fresh one.
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
     session.stop()
 
