@@ -5,8 +5,11 @@ from __future__ import annotations
 
 import datetime
 import re
+from html import escape
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from babillard.operators import bookmarks as bm
 from babillard.operators import extract
@@ -301,3 +304,96 @@ def test_author_feed_preview(spark, small):
     expected = sorted((b, i) for b, ids in per_batch.items() for i in sorted(ids)[:10])
     got = sorted((r.batch_id, r.id) for r in P.author_feed_preview(spark, small).collect())
     assert got == expected
+
+
+# ---------------------------------------------------------------------------
+# Extraction undoes rendering.
+
+_TEXT = st.text(
+    alphabet=st.characters(
+        whitelist_categories=("Lu", "Ll", "Nd", "Po", "Pd", "Zs", "So"),
+        whitelist_characters="&<>\"'éèàçœ\U0001F600",
+    ),
+    min_size=1,
+    max_size=30,
+).filter(lambda s: s.strip() != "")
+
+
+def render_page(title, posts):
+    """A topic page in the forum's markup (made up for the test)."""
+    blocks = []
+    for p in posts:
+        paragraphs = "".join(f"<p>{escape(x)}</p>" for x in p["paragraphs"])
+        images = "".join(
+            f'<img alt="{escape(s)}" src="/s.png">' if s.startswith("http") else f'<img alt=":)" src="{escape(s)}">'
+            for s in p["stickers"]
+        )
+        blocks.append(
+            f'<div class="bloc-message-forum mx-2 mx-lg-0" data-id="{p["id"]}">'
+            f'<img alt="{escape(p["auteur"])}" src="/av.png">'
+            f'<div class="bloc-date-msg"><span>{escape(p["hour"])}</span></div>'
+            f'<div class="txt-msg text-enrichi-forum">{paragraphs}<p>{images}</p></div></div>\n'
+        )
+    return f'<html><body><span id="bloc-title-forum">{escape(title)}</span>\n{"".join(blocks)}</body></html>'
+
+
+_POST = st.fixed_dictionaries(
+    {
+        "id": st.integers(min_value=1, max_value=2**62),
+        "auteur": _TEXT,
+        "hour": _TEXT,
+        "paragraphs": st.lists(_TEXT, max_size=3),
+        "stickers": st.lists(
+            st.one_of(st.from_regex(r"https://img\.stickers\.example/[a-z0-9]{1,8}\.png", fullmatch=True),
+                      st.from_regex(r"/img/smileys/[0-9]{1,3}\.gif", fullmatch=True)),
+            max_size=3,
+        ),
+    }
+)
+
+
+@settings(max_examples=60, deadline=None)
+@given(title=_TEXT, posts=st.lists(_POST, min_size=1, max_size=4))
+def test_parse_undoes_render(title, posts):
+    got_title, blocks = html.topic_page_pieces(render_page(title, posts))
+    assert got_title == title
+    assert len(blocks) == len(posts)
+    for b, p in zip(blocks, posts):
+        assert b["data_id"] == str(p["id"])
+        assert b["image_alt"] == p["auteur"]
+        assert b["hour"] == p["hour"]
+        assert "".join(b["paragraphs"]) == "".join(p["paragraphs"])
+        stickers = [i["alt"] if i["alt"].startswith("http") else i["src"] for i in b["body_images"]]
+        assert stickers == p["stickers"]
+
+
+def test_spark_extraction_undoes_render(spark):
+    import random
+
+    rng = random.Random(11)
+    words = ["salut", "école", "a&b", "<b>", '"x"', "\U0001F600", "ça", "va"]
+    pages, expected = [], []
+    for page in range(20):
+        title = " ".join(rng.choice(words) for _ in range(3))
+        posts = []
+        for k in range(rng.randint(1, 5)):
+            posts.append(
+                {
+                    "id": page * 100 + k + 1,
+                    "auteur": rng.choice(words) + str(k),
+                    "hour": f"{rng.randint(0, 23):02d}:{rng.randint(0, 59):02d}:00",
+                    "paragraphs": [" ".join(rng.choice(words) for _ in range(4)) for _ in range(rng.randint(0, 3))],
+                    "stickers": [f"https://img.stickers.example/{rng.randint(0, 9)}.png" for _ in range(rng.randint(0, 2))],
+                }
+            )
+        pages.append(render_page(title, posts))
+        expected += [
+            (page + 1, i, p["id"], p["hour"], title, p["auteur"], "".join(p["paragraphs"]), tuple(p["stickers"]))
+            for i, p in enumerate(posts)
+        ]
+    parsed = html.parse_topic_pages(_pages(spark, pages).select("page_id", "html"))
+    got = [
+        (r.page_id, r.pos, r.id, r.hour, r.topic, r.auteur, r.message, tuple(r.stickers))
+        for r in extract.valid_blocks(extract.observations(parsed)).collect()
+    ]
+    assert sorted(got) == sorted(expected)
