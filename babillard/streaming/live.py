@@ -40,9 +40,48 @@ BATCH_INTERVAL = "3 seconds"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _writer(df: DataFrame, checkpoint: str, trigger: str | None, mode: str = "append"):
+def state_partitions(spark: SparkSession) -> int:
+    """Partitions of a new stateful query: the session's shuffle partitions,
+    but no more than two per core, since a stream keeps that number for
+    life and each one holds a state store."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(configured, 2 * spark.sparkContext.defaultParallelism))
+
+
+class _Writer:
+    """A stream writer whose query starts with ``state_partitions``; the
+    session's own setting is restored once the query has taken its copy."""
+
+    def __init__(self, writer, spark: SparkSession):
+        self._w = writer
+        self._spark = spark
+
+    def format(self, source: str) -> _Writer:
+        self._w = self._w.format(source)
+        return self
+
+    def option(self, key: str, value) -> _Writer:
+        self._w = self._w.option(key, value)
+        return self
+
+    def foreachBatch(self, func) -> _Writer:
+        self._w = self._w.foreachBatch(func)
+        return self
+
+    def start(self, path: str | None = None) -> StreamingQuery:
+        key = "spark.sql.shuffle.partitions"
+        before = self._spark.conf.get(key)
+        self._spark.conf.set(key, str(state_partitions(self._spark)))
+        try:
+            return self._w.start(path) if path else self._w.start()
+        finally:
+            self._spark.conf.set(key, before)
+
+
+def _writer(df: DataFrame, checkpoint: str, trigger: str | None, mode: str = "append") -> _Writer:
     w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-    return w.trigger(availableNow=True) if trigger is None else w.trigger(processingTime=trigger)
+    w = w.trigger(availableNow=True) if trigger is None else w.trigger(processingTime=trigger)
+    return _Writer(w, df.sparkSession)
 
 
 def _use_rocksdb(spark: SparkSession) -> None:
