@@ -97,9 +97,11 @@ def lines_stream(spark: SparkSession, folder: str, files_per_trigger: int | None
 
 
 def _latest_epoch(spark: SparkSession, path: str) -> DataFrame:
-    boards = spark.read.parquet(path)
-    last = boards.agg(F.max("epoch")).first()[0]
-    return boards.where(F.col("epoch") == F.lit(last)).drop("epoch")
+    """The output of the last micro-batch written below ``path``."""
+    last = latest_epoch_before(spark, path, 10**19)
+    if last is None:
+        raise ValueError(f"no micro-batch output below {path}")
+    return spark.read.parquet(last)
 
 
 # ---------------------------------------------------------------------------
