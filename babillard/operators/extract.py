@@ -28,7 +28,8 @@ def _block_id(data_id: Column) -> Column:
 def observations(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per post block of every titled page (``pos`` from 0 in page
     order, ``is_last`` on the final one) and one ``no_title`` row per page
-    without a title.  Post fields are null when ``error`` is set.  The extra
+    without a title.  The post fields (id, hour, topic, auteur, message,
+    stickers) are null when ``error`` is set.  The extra
     column ``block_id`` is the block's integer ``data-id`` whatever its error.
     ``keep`` lists page-level columns of ``parsed`` to carry along.  One pass
     over ``parsed``: untitled pages explode to a single empty block."""
@@ -64,7 +65,7 @@ def observations(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
         F.when(F.col("_titled"), F.col("pos") == F.col("_n") - 1).alias("is_last"),
         F.when(ok, block_id).alias("id"),
         F.when(ok, b["hour"]).alias("hour"),
-        "topic",
+        F.when(ok, F.col("topic")).alias("topic"),
         F.when(ok, b["image_alt"]).alias("auteur"),
         F.when(ok, F.array_join(b["paragraphs"], "")).alias("message"),
         F.when(
