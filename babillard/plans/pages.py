@@ -9,6 +9,9 @@ publishes the new posts as JSON lines and saves the bookmarks atomically.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +22,7 @@ from babillard.operators.sequence import previous_value
 from babillard.schema import BOOKMARKS
 from babillard.session import new_work_dir
 from babillard.sources import feed, html
-from babillard.sources.tables import read_latest, read_table, write_version
+from babillard.sources.tables import latest_version, path_exists, read_latest, read_table, touch, write_version
 
 POST_COLUMNS = ["page_id", "pos", "id", "hour", "topic", "auteur", "message", "stickers"]
 
@@ -110,6 +113,27 @@ def advance_bookmarks(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(write_version(merged, table))
 
 
+def _publish_run(spark: SparkSession, state: str, run: str) -> None:
+    """Append run ``run``'s new posts to the feed as JSON lines, then record
+    that they are published."""
+    emitted = spark.read.parquet(f"{state}/runs/{run}/emitted")
+    feed.encode_posts(emitted).write.mode("append").text(f"{state}/feed")
+    touch(spark, f"{state}/runs/{run}/_PUBLISHED")
+
+
+def _finish_interrupted_run(spark: SparkSession, state: str) -> None:
+    """If the last run saved its bookmarks but stopped before publishing its
+    posts, publish them now: the bookmarks already count them as sent."""
+    version = latest_version(spark, f"{state}/bookmarks")
+    if version is None:
+        return
+    run = version.rsplit("-", 1)[-1]
+    if path_exists(spark, f"{state}/runs/{run}/emitted/_SUCCESS") and not path_exists(
+        spark, f"{state}/runs/{run}/_PUBLISHED"
+    ):
+        _publish_run(spark, state, run)
+
+
 def ingest(
     spark: SparkSession,
     pages: DataFrame | None,
@@ -121,25 +145,27 @@ def ingest(
     """Ingest topic page snapshots into new posts.
 
     ``state`` is the job's folder: it holds the feed (``state/feed``, JSON
-    lines appended per run) and the bookmarks table (``state/bookmarks``,
-    replaced atomically per run).  The bookmarks start from ``start`` when
-    given, else from the folder's latest saved bookmarks, else at 0; a rerun
-    over the same pages therefore emits nothing.  Returns the emitted posts
-    as written for this run."""
-    run = new_work_dir(spark, "ingest-run")
+    lines appended per run), the bookmarks table (``state/bookmarks``,
+    replaced atomically per run) and each run's new posts
+    (``state/runs/<run>``).  The bookmarks start from ``start`` when given,
+    else from the folder's latest saved bookmarks, else at 0; a rerun over
+    the same pages therefore emits nothing.  A run commits in order: new
+    posts, bookmarks, feed lines, a published marker; a run stopped between
+    its bookmarks and its marker is published by the next one, so each post
+    reaches the feed once.  Returns the emitted posts of this run."""
+    _finish_interrupted_run(spark, state)
+    run = f"{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
     if observations is None:
         obs = extract.observations(html.parse_topic_pages(pages), keep=["url"])
-        obs.write.parquet(f"{run}/observations")
-        observations = spark.read.parquet(f"{run}/observations")
+        obs.write.parquet(f"{state}/runs/{run}/observations")
+        observations = spark.read.parquet(f"{state}/runs/{run}/observations")
     if start is None:
         start = read_latest(spark, f"{state}/bookmarks", BOOKMARKS)
     valid = extract.valid_blocks(observations)
-    emitted = bm.new_posts(valid, advance, start).select(*POST_COLUMNS)
-    emitted.write.parquet(f"{run}/emitted")
-    emitted = spark.read.parquet(f"{run}/emitted")
-    feed.encode_posts(emitted).write.mode("append").text(f"{state}/feed")
-    write_version(bm.advanced_bookmarks(valid, start, advance), f"{state}/bookmarks")
-    return emitted
+    bm.new_posts(valid, advance, start).select(*POST_COLUMNS).write.parquet(f"{state}/runs/{run}/emitted")
+    write_version(bm.advanced_bookmarks(valid, start, advance), f"{state}/bookmarks", tag=run)
+    _publish_run(spark, state, run)
+    return spark.read.parquet(f"{state}/runs/{run}/emitted")
 
 
 def ingest_topic_pages(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:

@@ -43,11 +43,12 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def write_version(df: DataFrame, table: str) -> str:
+def write_version(df: DataFrame, table: str, tag: str | None = None) -> str:
     """Replace table ``table`` atomically: the rows go to a new version folder
     whose ``_SUCCESS`` marker is written last, and readers only ever open the
-    newest complete version.  Returns the version's path."""
-    version = f"{table.rstrip('/')}/version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    newest complete version.  ``tag`` (no ``-``) is recorded in the version's
+    name.  Returns the version's path."""
+    version = f"{table.rstrip('/')}/version={time.time_ns():020d}-{tag or uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(version)
     return version
 
@@ -87,3 +88,14 @@ def latest_epoch_before(spark: SparkSession, path: str, epoch: int) -> str | Non
         if s.isDirectory() and s.getPath().getName().startswith("epoch=") and s.getPath().getName() < bound
     ]
     return f"{path.rstrip('/')}/{max(names)}" if names else None
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _hadoop_fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (a commit record)."""
+    fs, p = _hadoop_fs(spark, path)
+    fs.create(p, True).close()

@@ -397,3 +397,26 @@ def test_spark_extraction_undoes_render(spark):
         for r in extract.valid_blocks(extract.observations(parsed)).collect()
     ]
     assert sorted(got) == sorted(expected)
+
+
+def test_run_stopped_before_publishing_is_published_once(spark, small, tmp_path, monkeypatch):
+    """A run that saved its bookmarks but stopped before writing its feed
+    lines is published by the next run, and nothing is sent twice."""
+    state = str(tmp_path / "state")
+    real_publish = jobs._publish_run
+    calls = {"n": 0}
+
+    def stop_once(spark_, state_, run_):
+        calls["n"] += 1
+        if calls["n"] == 1:
+            raise RuntimeError("stopped before publishing")
+        real_publish(spark_, state_, run_)
+
+    monkeypatch.setattr(jobs, "_publish_run", stop_once)
+    with pytest.raises(RuntimeError):
+        jobs.ingest_topic_pages(spark, small, state=state)
+    expected, _ = python_ingest([(r.page_id, r.url, r.html) for r in read_table(spark, small, "topic_pages").collect()])
+    second = jobs.ingest_topic_pages(spark, small, state=state)
+    assert second.count() == 0
+    published = spark.read.text(f"{state}/feed").count()
+    assert published == len(expected)
