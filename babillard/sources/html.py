@@ -265,10 +265,13 @@ def spread(pages: DataFrame) -> DataFrame:
     """Parsing is CPU-bound Python: when a table arrives in fewer partitions
     than the cluster has cores (one large file, one row group), deal its rows
     round-robin over all cores first.  Large inputs already have many more
-    partitions than cores and are left as they are."""
-    if pages.isStreaming:
-        return pages
+    partitions than cores and are left as they are; streams are always dealt
+    out, since a micro-batch's size is not known in advance."""
     cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.isStreaming:
+        # A micro-batch may come from a single file; parsing costs far more
+        # than moving the page, so every micro-batch is dealt over all cores.
+        return pages.repartition(cores)
     if pages.rdd.getNumPartitions() < cores:
         return pages.repartition(cores)
     return pages
