@@ -64,6 +64,8 @@ def weighted_pagerank(
         nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node")))
     nodes = materialize(nodes.distinct())
     n = nodes.count()
+    if n == 0:
+        return nodes.select("node", F.lit(None).cast("double").alias("score"))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     trans = materialize(
         edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))

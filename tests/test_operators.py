@@ -42,3 +42,19 @@ def test_filters_and_columns_reach_the_scan(spark, small):
 def test_top_k_per_topic_limits_before_the_shuffle(spark, small):
     plan = leaderboards.top_words_per_topic(spark, small)._jdf.queryExecution().optimizedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_empty_inputs(spark):
+    """Every iterative or segmented step copes with an empty input."""
+    from babillard.operators import bookmarks, graph, sketches
+
+    edges = spark.createDataFrame([], "src string, dst string, w double")
+    assert graph.weighted_pagerank(edges).count() == 0
+    assert graph.connected_components(edges.select("src", "dst")).count() == 0
+    words = spark.createDataFrame([], "word string")
+    assert sketches.heavy_hitters(words, "word", 5).count() == 0
+    rows = spark.createDataFrame([], "g string, o long, v long")
+    assert bookmarks.running_max_before(rows, "g", "o", "v").count() == 0
+    keyed = spark.createDataFrame([], "batch_id long, key string")
+    assert ranking.leaderboard_history(keyed, "key", 3, keyed.select("batch_id")).count() == 0
+    assert ranking.rank_all(spark.createDataFrame([], "key string, n long"), "key").count() == 0
