@@ -148,3 +148,42 @@ def test_approx_hourly_authors_live_within_bounds(spark, small):
     assert set(got) == set(exact)
     for w, n in exact.items():
         assert abs(got[w] - n) <= max(0.05 * n, 0.5)
+
+
+def _split_table(spark, folder, name, order, tmp_path):
+    rows = read_table(spark, folder, name).orderBy(order).collect()
+    schema = read_table(spark, folder, name).schema
+    half = len(rows) // 2
+    parts = []
+    for label, chunk in (("a", rows[:half]), ("b", rows[half:])):
+        spark.createDataFrame(chunk, schema).coalesce(1).write.parquet(str(tmp_path / label))
+        parts.append((label, next((tmp_path / label).glob("*.parquet"))))
+    return parts
+
+
+def test_page_ingestion_resumes_with_its_bookmarks(spark, small, tmp_path):
+    """Pages arrive in two files; the second run restarts from the checkpoint
+    and its per-title bookmarks, and the union equals the table job."""
+    src = tmp_path / "src"
+    src.mkdir()
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for label, f in _split_table(spark, small, "topic_pages", "page_id", tmp_path):
+        shutil.copy(f, src / f"topic_pages-{label}.parquet")
+        live.start_ingest(live._valid_page_blocks(spark, str(src)), out, ckpt, None).awaitTermination()
+    got = spark.read.parquet(f"{out}/posts").drop("epoch")
+    expected = page_jobs.ingest_topic_pages(spark, small)
+    assert normalise(got.collect()) == normalise(expected.collect())
+    assert spark.read.text(f"{out}/feed").count() == expected.count()
+
+
+def test_dedup_resumes_without_repeats(spark, small, tmp_path):
+    src = tmp_path / "src"
+    src.mkdir()
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for label, f in _split_table(spark, small, "feed_lines", "line_id", tmp_path):
+        shutil.copy(f, src / f"feed_lines-{label}.parquet")
+        posts = feed.decode_posts(live.lines_stream(spark, str(src)))
+        q = live._writer(live.first_deliveries_stream(posts), ckpt, None).format("parquet").start(out)
+        q.awaitTermination()
+    got = spark.read.parquet(out)
+    assert normalise(got.collect()) == normalise(live.dedup_feed_live(spark, small).collect())
