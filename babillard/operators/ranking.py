@@ -51,6 +51,14 @@ def top_k_per_group(
     )
 
 
+def rank_within(counts: DataFrame, group: str, key: str, rank_type: str = "int") -> DataFrame:
+    """Every key of every ``group`` with its rank inside the group."""
+    w = Window.partitionBy(group).orderBy(*ranking_order(key))
+    return counts.select(
+        group, key, F.col("n").cast("long").alias("n"), F.row_number().over(w).cast(rank_type).alias("rank")
+    )
+
+
 def rank_all(counts: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
     """Rank every key (1, 2, 3, ... without ties) without moving all rows to one
     task: range-partition by the ranking order, number rows inside each

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from babillard.functions.text import STICKER_PREFIX, batch_id
+from babillard.functions.text import HOUR_MICROS, STICKER_PREFIX, batch_id, window_start
 from babillard.operators import keys, ranking
 from babillard.sources.tables import read_table
 
@@ -258,3 +258,40 @@ STICKER_LEADERBOARD_HISTORY_SQL = _history_sql(_SQL_STICKERS, "sticker", 15)
 WORD_LEADERBOARD_HISTORY_SQL = _history_sql(_SQL_WORDS, "word", 15)
 TOPIC_LEADERBOARD_HISTORY_SQL = _history_sql("SELECT topic, received_at FROM forum_posts", "topic", 10)
 AUTHOR_LEADERBOARD_HISTORY_SQL = _history_sql("SELECT auteur, received_at FROM forum_posts", "auteur", 10)
+
+
+def sticker_trend(spark: SparkSession, folder: str, prefix: str = STICKER_PREFIX) -> DataFrame:
+    """Hosted sticker use per UTC hour of arrival, each sticker's rank within
+    its hour and its rank change since the previous hour (positive: rising;
+    null when the sticker was not used in the previous hour)."""
+    occ = keys.sticker_occurrences(_posts(spark, folder), prefix, keep=["received_at"])
+    hourly = ranking.count_by(occ.select(window_start("received_at").alias("window_start"), "sticker"), "window_start", "sticker")
+    ranked = ranking.rank_within(hourly, "window_start", "sticker")
+    previous = ranked.select(
+        F.timestamp_micros(F.unix_micros("window_start") + F.lit(HOUR_MICROS)).alias("window_start"),
+        "sticker",
+        F.col("rank").alias("prev_rank"),
+    )
+    return ranked.join(previous, ["window_start", "sticker"], "left").select(
+        "window_start",
+        "sticker",
+        "n",
+        "rank",
+        "prev_rank",
+        (F.col("prev_rank") - F.col("rank")).alias("rank_change"),
+    )
+
+
+STICKER_TREND_SQL = f"""
+WITH hourly AS (
+  SELECT make_timestamptz(CAST(floor(epoch_us(received_at) / 3600000000) AS BIGINT) * 3600000000) AS window_start,
+         sticker, count(*) AS n
+  FROM ({_SQL_STICKERS}) GROUP BY ALL),
+ranked AS (
+  SELECT window_start, sticker, n,
+         CAST(row_number() OVER (PARTITION BY window_start ORDER BY n DESC, sticker ASC NULLS LAST) AS INTEGER) AS rank
+  FROM hourly)
+SELECT r.window_start, r.sticker, r.n, r.rank, p.rank AS prev_rank, p.rank - r.rank AS rank_change
+FROM ranked r LEFT JOIN ranked p
+  ON p.sticker = r.sticker AND p.window_start + INTERVAL 1 HOUR = r.window_start
+"""

@@ -23,6 +23,7 @@ CASES = [
     (L.topic_batch_counts, L.TOPIC_BATCH_COUNTS_SQL),
     (L.author_running_totals, L.AUTHOR_RUNNING_TOTALS_SQL),
     (L.posts_per_batch, L.POSTS_PER_BATCH_SQL),
+    (L.sticker_trend, L.STICKER_TREND_SQL),
     (P.render_posts, P.RENDER_POSTS_SQL),
     (P.stickers_text, P.STICKERS_TEXT_SQL),
     (P.author_feed, P.AUTHOR_FEED_SQL),
