@@ -268,16 +268,17 @@ def posted_at(hour: F.Column, received_at: F.Column, tz: str = DISPLAY_TIME_ZONE
     short = hour.rlike(r"^\d{2}:\d{2}:\d{2}$")
     clock = F.regexp_extract(hour, r"(\d{2}):(\d{2}):(\d{2})$", 0)
     seconds = (
-        F.substring(clock, 1, 2).cast("long") * 3600
-        + F.substring(clock, 4, 2).cast("long") * 60
-        + F.substring(clock, 7, 2).cast("long")
+        F.substring(clock, 1, 2).try_cast("long") * 3600
+        + F.substring(clock, 4, 2).try_cast("long") * 60
+        + F.substring(clock, 7, 2).try_cast("long")
     )
     local_received = F.unix_micros(F.from_utc_timestamp(received_at, tz))
     received_day = F.floor(local_received / F.lit(_DAY_MICROS))
     same_day = received_day * _DAY_MICROS + seconds * 1_000_000
     short_local = F.when(same_day > local_received, same_day - _DAY_MICROS).otherwise(same_day)
     date_text = F.regexp_extract(hour, r"^(\d{2}/\d{2}/\d{4})", 1)
-    full_day = F.datediff(F.to_date(date_text, "dd/MM/yyyy"), F.lit("1970-01-01").cast("date")).cast("long")
+    parsed_day = F.to_date(F.try_to_timestamp(date_text, F.lit("dd/MM/yyyy")))
+    full_day = F.datediff(parsed_day, F.lit("1970-01-01").cast("date")).cast("long")
     full_local = full_day * _DAY_MICROS + seconds * 1_000_000
     local = F.when(full, full_local).when(short, short_local)
     return F.to_utc_timestamp(F.timestamp_micros(local), tz)

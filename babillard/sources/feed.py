@@ -36,14 +36,14 @@ def _decoded_columns() -> dict[str, Column]:
         return F.expr(f"schema_of_variant(variant_get(_v, '$.{path}'))")
 
     def as_string(path: str) -> Column:
-        return F.expr(f"variant_get(_v, '$.{path}', 'string')")
+        return F.expr(f"try_variant_get(_v, '$.{path}', 'string')")
 
     id_kind = kind("id")
     id_text = as_string("id")
     id_value = (
         F.when(id_kind.isNull() | (id_kind == "VOID"), F.lit(0).cast("long"))
-        .when(id_kind.isin(*_INT_TYPES), F.expr("variant_get(_v, '$.id', 'bigint')"))
-        .when((id_kind == "STRING") & id_text.rlike("^-?[0-9]+$"), F.expr("try_cast(variant_get(_v, '$.id', 'string') AS BIGINT)"))
+        .when(id_kind.isin(*_INT_TYPES), F.expr("try_variant_get(_v, '$.id', 'bigint')"))
+        .when((id_kind == "STRING") & id_text.rlike("^-?[0-9]+$"), F.expr("try_cast(try_variant_get(_v, '$.id', 'string') AS BIGINT)"))
     )
     ok = (
         v.isNotNull()
@@ -59,7 +59,7 @@ def _decoded_columns() -> dict[str, Column]:
     cols = {
         "id": id_value,
         **{f: as_string(f) for f in STRING_FIELDS},
-        "stickers": F.expr("variant_get(_v, '$.stickers', 'array<string>')"),
+        "stickers": F.expr("try_variant_get(_v, '$.stickers', 'array<string>')"),
     }
     return {"ok": ok, **cols}
 

@@ -200,3 +200,23 @@ def test_published_feed_reads_back_as_posts(spark, tiny):
     assert normalise(back.collect()) == normalise(folder_posts.collect())
     stream = feed.decode_posts(read_post_lines(spark, path, stream=True))
     assert stream.isStreaming
+
+
+def test_wrongly_typed_fields_are_rejected_without_error(spark):
+    # Made-up lines with fields of the wrong JSON type.
+    values = [
+        '{"id": "1", "stickers": 5}',
+        '{"id": "2", "hour": {"h": 1}}',
+        '{"id": "3", "stickers": [1, "a"]}',
+        '{"id": [4]}',
+        '{"id": true}',
+        '{"id": "5", "message": ["x"]}',
+        '{"id": "6", "stickers": ["ok", null]}',
+    ]
+    lines = spark.createDataFrame(
+        [(i, None, v) for i, v in enumerate(values)], "line_id long, received_at timestamp, value string"
+    )
+    rows = {r.line_id: r for r in feed.classify_lines(lines).collect()}
+    assert [rows[i].decodes for i in range(len(values))] == [False] * 6 + [True]
+    assert rows[6].stickers == ["ok", None]
+    assert all(plain_decode(v) is None for v in values[:6])

@@ -79,3 +79,14 @@ def test_posted_at_equals_zoneinfo(spark, small):
             continue
         expected = local.astimezone(datetime.timezone.utc).replace(tzinfo=None)
         assert r.p == expected, (r.hour, r.received_at)
+
+
+def test_posted_at_tolerates_odd_text(spark):
+    # Made-up displayed times, some not in either form.
+    rows = [("31/02/2026 à 10:00:00",), ("25:99:00",), ("hier",), ("",), (None,), ("02/11/2026 à 10:00:00",)]
+    df = spark.createDataFrame(rows, "hour string").withColumn(
+        "received_at", F.lit("2026-11-02 12:00:00").cast("timestamp")
+    )
+    got = [r.p for r in df.select(P.posted_at(F.col("hour"), F.col("received_at")).alias("p")).collect()]
+    assert got[2] is None and got[3] is None and got[4] is None
+    assert got[5] == datetime.datetime(2026, 11, 2, 9, 0, 0)
