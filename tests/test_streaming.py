@@ -3,7 +3,9 @@ restart without losing or repeating output."""
 
 from __future__ import annotations
 
+import os
 import shutil
+import time as clock
 
 import pytest
 from conftest import normalise
@@ -187,3 +189,30 @@ def test_dedup_resumes_without_repeats(spark, small, tmp_path):
         q.awaitTermination()
     got = spark.read.parquet(out)
     assert normalise(got.collect()) == normalise(live.dedup_feed_live(spark, small).collect())
+
+
+def test_board_after_each_micro_batch_equals_table_over_prefix(spark, tiny, tmp_path):
+    """Three feed files, one per micro-batch: after each batch the live board
+    equals the table leaderboard over the lines received so far."""
+    lines = read_table(spark, tiny, "feed_lines")
+    rows = lines.orderBy("line_id").collect()
+    src = tmp_path / "src"
+    src.mkdir()
+    cuts = [0, len(rows) // 3, 2 * len(rows) // 3, len(rows)]
+    for i in range(3):
+        part = tmp_path / f"p{i}"
+        spark.createDataFrame(rows[cuts[i]: cuts[i + 1]], lines.schema).coalesce(1).write.parquet(str(part))
+        target = src / f"feed_lines-{i}.parquet"
+        shutil.copy(next(part.glob("*.parquet")), target)
+        stamp = clock.time() + i
+        os.utime(target, (stamp, stamp))
+    out, ckpt = str(tmp_path / "board"), str(tmp_path / "ckpt")
+    stream = live.lines_stream(spark, str(src), files_per_trigger=1)
+    live.start_leaderboard(keys.authors(feed.decode_posts(stream)), "auteur", 10, out, ckpt, None).awaitTermination()
+    epochs = sorted(p.name for p in (tmp_path / "board").iterdir() if p.name.startswith("epoch="))
+    assert len(epochs) == 3
+    for i, name in enumerate(epochs):
+        prefix = spark.createDataFrame(rows[: cuts[i + 1]], lines.schema)
+        expected = ranking.top_n(ranking.count_by(keys.authors(feed.decode_posts(prefix)), "auteur"), "auteur", 10)
+        got = spark.read.parquet(f"{out}/{name}")
+        assert normalise(got.collect()) == normalise(expected.collect())
