@@ -35,11 +35,20 @@ def sha256(content: Column) -> Column:
     return F.sha2(content, 256)
 
 
+def _place(docs: DataFrame) -> Column:
+    at = docs.metadataColumn("_metadata")
+    return F.struct(at["file_path"].alias("file"), at["row_index"].alias("row"))
+
+
 def placed(docs: DataFrame) -> DataFrame:
     """``docs`` with ``place``: the file and row that hold each document."""
-    at = docs.metadataColumn("_metadata")
-    place = F.struct(at["file_path"].alias("file"), at["row_index"].alias("row"))
-    return docs.select(*[docs[c] for c in docs.columns if c != "place"], place.alias("place"))
+    return docs.select("*", _place(docs).alias("place"))
+
+
+def without(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """``docs`` without the rows at ``places``, its columns as they are."""
+    rows = docs.select(F.struct("*").alias("doc"), _place(docs).alias("place"))
+    return rows.join(places, "place", "left_anti").select("doc.*")
 
 
 @contextlib.contextmanager
@@ -109,5 +118,4 @@ def groups(docs: DataFrame, state: str | None = None, digest=sha256) -> DataFram
 
 def drop_duplicates(docs: DataFrame, state: str | None = None) -> DataFrame:
     """``docs`` without the rows that ``groups`` does not keep."""
-    kept = groups(docs, state).where("kept").select("place")
-    return placed(docs).join(kept, "place", "left_semi").select(*[c for c in docs.columns])
+    return without(docs, groups(docs, state).where("not kept").select("place"))

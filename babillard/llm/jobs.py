@@ -10,10 +10,13 @@ from babillard.llm import (
     encoding,
     exact_duplicates,
     labelled,
+    language_model,
+    near_duplicates,
     packing,
     personal_data,
     quality_model,
     quality_rules,
+    repeated_passages,
     toxicity,
 )
 from babillard.llm.tokenizer import default_vocabulary
@@ -25,6 +28,12 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages found elsewhere."""
+    rows = repeated_passages.remove(table(spark, folder, "documents").select("doc_id", "text"))
+    return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents the heuristic quality rules keep, with the measurements
     and failure bits behind the verdict."""
@@ -42,12 +51,29 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return encoding.digests(docs, default_vocabulary()).drop("text")
 
 
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable each document is under a word model of the corpus, learned
+    without one fifth of the documents."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(labelled.fold(F.col("doc_id")) == 1, F.lit(False))
+    model = language_model.train(docs.where(~held_out))
+    return language_model.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score",
+    )
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents have equal texts, and which one of each group stays."""
     rows = exact_duplicates.groups(table(spark, folder, "documents"))
     return rows.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
 
 
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of similar texts to which each document belongs."""
+    return near_duplicates.groups(table(spark, folder, "documents")).drop("place")
+
+
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document holds personal data: counts and a digest of the
     certain spans, and all spans."""

@@ -27,18 +27,22 @@ PIECES = (
 
 def cuts(n: int, capacity: int, parts: int = 3) -> list[int]:
     """Lengths of the pieces of a document of ``n`` tokens: full sequences,
-    then at most ``parts`` more.  All but the last one of these fill their
-    share ``capacity // k`` of a sequence exactly, so only the last one leaves
-    a gap beside it, which is small because it is short."""
+    then at most ``parts`` more.  A piece that would leave a gap of over a
+    sixteenth in its share ``capacity // k`` of a sequence is cut: its first
+    part fills the next smaller share exactly."""
     out = [capacity] * (n // capacity)
     n %= capacity
-    for _ in range(parts - 1):
-        if not n:
-            break
-        share = capacity // -(-capacity // n)
-        out.append(share)
-        n -= share
-    return out + [n] * (n > 0)
+    while n:
+        share = capacity // (capacity // n)
+        parts -= 1
+        if parts and 16 * (share - n) > share:
+            share = capacity // (capacity // n + 1)
+            out.append(share)
+            n -= share
+        else:
+            out.append(n)
+            n = 0
+    return out
 
 
 class Packer:

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from babillard.llm import flat, labelled
 
@@ -118,3 +119,11 @@ def score(docs: DataFrame, model: QualityModel, column: str = "score") -> DataFr
     empty texts get the share of good documents in the sample."""
     shared = flat.Shared(docs.sparkSession, model)
     return flat.add_columns(docs, f"{column} double", lambda texts: [shared.value.score(texts)])
+
+
+def keep_good(docs: DataFrame, model: QualityModel, threshold: float = 0.3) -> DataFrame:
+    """``docs`` without those that score below ``threshold``."""
+    name = "quality"
+    while name in docs.columns:
+        name += "_"
+    return score(docs, model, name).where(F.col(name) >= threshold).drop(name)
