@@ -15,29 +15,44 @@ from pyspark.sql import functions as F
 from babillard.session import materialize
 
 
-def connected_components(edges: DataFrame, max_iter: int = 100) -> DataFrame:
-    """(src, component): for a bipartite graph of edges (src, dst), the
-    smallest ``src`` value in each ``src`` node's connected component.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node of the undirected ``edges`` (a, b):
+    component is the smallest node that can be reached.  Nodes may be of any
+    type that Spark can order.
 
-    Labels flow src -> dst -> src, each node keeping the smallest label it
-    has seen, until no label changes."""
-    edges = materialize(edges.select("src", "dst").distinct())
-    labels = materialize(edges.select("src").distinct().withColumn("label", F.col("src")))
-    for _ in range(max_iter):
-        dst_label = edges.join(labels, "src").groupBy("dst").agg(F.min("label").alias("label"))
-        src_label = (
-            edges.join(dst_label, "dst").groupBy("src").agg(F.min("label").alias("new"))
-        )
-        nxt = materialize(
-            labels.join(src_label, "src").select(
-                "src", F.least("label", "new").alias("next"), F.col("label").alias("old")
-            )
+    Every step hangs each node's neighbours on the smallest one in reach, in
+    turn those above the node and those below it, until the edges form stars
+    around the components' smallest nodes.  That takes a number of steps in
+    the order of the logarithm of the longest path, and no step holds more
+    edges than the graph has.  Links of a popular node are only ever joined
+    with one row for that node."""
+    loops = edges.select("a").union(edges.select("b")).distinct().toDF("node")
+    nodes = materialize(loops)
+    stars = materialize(
+        edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    )
+    before = None
+    while True:
+        both = stars.union(stars.select("b", "a")).toDF("u", "v")
+        low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        above = both.where("v > u").join(low, "u").select(F.col("v").alias("a"), F.col("m").alias("b")).distinct()
+        low = above.groupBy("a").agg(F.min("b").alias("m"))
+        below = above.join(low, "a")
+        stars = materialize(
+            below.select(F.col("b").alias("a"), F.col("m").alias("b"))
+            .union(low.select("a", F.col("m").alias("b")))
+            .where("a <> b")
+            .distinct()
         )
-        changed = nxt.where(F.col("next") != F.col("old")).limit(1).count()
-        labels = nxt.select("src", F.col("next").alias("label"))
-        if changed == 0:
+        # The edges as a set, in three numbers.
+        name = F.xxhash64("a", "b")
+        now = stars.agg(F.count(F.lit(1)), F.bit_xor(name), F.sum(F.shiftright(name, 20))).first()
+        if now == before:
             break
-    return labels.withColumnRenamed("label", "component")
+        before = now
+    return nodes.join(stars.toDF("node", "component"), "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component")
+    )
 
 
 def weighted_pagerank(
