@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from babillard.llm import flat
 from babillard.llm.exact_duplicates import placed, without
 from babillard.operators.graph import connected_components
-from babillard.session import materialize, ship_package
+from babillard.session import materialize, new_work_dir, ship_package
 
 WORDS = 5
 BANDS, ROWS = 10, 3
@@ -171,10 +171,8 @@ class Sampler:
         return out
 
 
-def _similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, sampler: flat.Shared) -> DataFrame:
+def _similar(pairs: DataFrame, texts: DataFrame, sampler: flat.Shared) -> DataFrame:
     """The (a, b) of ``pairs`` whose full texts are similar enough."""
-    wanted = pairs.select("a").union(pairs.select("b")).distinct().toDF("node").join(nodes.select("node", "place"), "node")
-    texts = materialize(placed(docs.select("text")).join(wanted, "place").select("node", "text"))
     both = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b").select("a", "b", "left", "right")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,28 +188,33 @@ def links(nodes: DataFrame, docs: DataFrame, sampler: flat.Shared) -> DataFrame:
     """Pairs (a, b) of similar texts that connect all similar texts.
 
     In a band with few texts all of them are compared with each other.  In a
-    larger one each is compared with the first; those unlike it are then
-    compared with the first among themselves, and so on until none is left, so
-    that the number of pairs follows the number of texts."""
+    larger one each is compared with the first; those unlike it go on among
+    themselves in the same way until none is left, so that the number of pairs
+    follows the number of texts."""
     banded = nodes.select("node", F.posexplode("bands").alias("band", "key"))
     banded = banded.select("node", F.xxhash64("band", "key").alias("bucket"))
-    sizes = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = materialize(banded.join(sizes, "bucket"))
-    few = members.where(F.col("n") <= ALL_PAIRS).groupBy("bucket").agg(F.array_sort(F.collect_list("node")).alias("all"))
-    pairs = few.select(F.posexplode("all").alias("i", "a"), "all").select("a", F.explode(F.expr("slice(all, i + 2, size(all))")).alias("b"))
-    waiting = members.where(F.col("n") > ALL_PAIRS).select("bucket", "node")
+    sizes = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
+    waiting = materialize(banded.join(sizes, "bucket"))
+    # The texts that share a band with another one are fetched once.
+    wanted = waiting.select("node").distinct().join(nodes.select("node", "place"), "node")
+    path = new_work_dir(docs.sparkSession, "near-duplicates")
+    placed(docs.select("text")).join(wanted, "place").select("node", "text").write.parquet(path)
+    texts = docs.sparkSession.read.parquet(path)
     found = None
-    while True:
+    while not waiting.isEmpty():
         first = waiting.groupBy("bucket").agg(F.min("node").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
-        led = materialize(waiting.join(first, "bucket").where("node <> a").select("bucket", "a", F.col("node").alias("b")))
-        pairs = materialize((led.select("a", "b") if pairs is None else pairs.union(led.select("a", "b"))).distinct())
-        if pairs.isEmpty():
-            break
-        similar = _similar(pairs, nodes, docs, sampler)
+        members = waiting.join(first, "bucket")
+        few = members.where(F.col("n") <= ALL_PAIRS).groupBy("bucket").agg(F.array_sort(F.collect_list("node")).alias("all"))
+        few = few.select(F.posexplode("all").alias("i", "a"), "all")
+        led = members.where((F.col("n") > ALL_PAIRS) & (F.col("node") != F.col("a")))
+        led = materialize(led.select("bucket", "a", F.col("node").alias("b")))
+        pairs = few.select("a", F.explode(F.expr("slice(all, i + 2, size(all))")).alias("b")).union(led.select("a", "b"))
+        similar = _similar(pairs.distinct(), texts, sampler)
         found = similar if found is None else found.union(similar)
-        waiting = materialize(led.join(similar, ["a", "b"], "left_anti").select("bucket", F.col("b").alias("node")))
-        pairs = None
-    return pairs if found is None else found.distinct()
+        waiting = materialize(led.join(similar, ["a", "b"], "left_anti").select(F.col("b").alias("node"), "bucket"))
+    if found is None:
+        return nodes.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
+    return found.distinct()
 
 
 def groups(docs: DataFrame) -> DataFrame:
