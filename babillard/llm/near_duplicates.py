@@ -187,12 +187,13 @@ def _similar(pairs: DataFrame, texts: DataFrame, sampler: flat.Shared) -> DataFr
 def links(nodes: DataFrame, docs: DataFrame, sampler: flat.Shared) -> DataFrame:
     """Pairs (a, b) of similar texts that connect all similar texts.
 
-    In a band with few texts all of them are compared with each other.  In a
-    larger one each is compared with the first; those unlike it go on among
-    themselves in the same way until none is left, so that the number of pairs
+    Where few texts agree in a band, all of them are compared with each other.
+    Where many do, each is compared with the first; those unlike it are parted
+    by the bands that follow and go on in the same way.  Similar texts agree in
+    several bands and stay together, others soon part, so the number of pairs
     follows the number of texts."""
     banded = nodes.select("node", F.posexplode("bands").alias("band", "key"))
-    banded = banded.select("node", F.xxhash64("band", "key").alias("bucket"))
+    banded = banded.select("node", "band", F.xxhash64("band", "key").alias("bucket"))
     sizes = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
     waiting = materialize(banded.join(sizes, "bucket"))
     # The texts that share a band with another one are fetched once.
@@ -207,11 +208,15 @@ def links(nodes: DataFrame, docs: DataFrame, sampler: flat.Shared) -> DataFrame:
         few = members.where(F.col("n") <= ALL_PAIRS).groupBy("bucket").agg(F.array_sort(F.collect_list("node")).alias("all"))
         few = few.select(F.posexplode("all").alias("i", "a"), "all")
         led = members.where((F.col("n") > ALL_PAIRS) & (F.col("node") != F.col("a")))
-        led = materialize(led.select("bucket", "a", F.col("node").alias("b")))
+        led = materialize(led.select("bucket", "band", "a", F.col("node").alias("b")))
         pairs = few.select("a", F.explode(F.expr("slice(all, i + 2, size(all))")).alias("b")).union(led.select("a", "b"))
         similar = _similar(pairs.distinct(), texts, sampler)
         found = similar if found is None else found.union(similar)
-        waiting = materialize(led.join(similar, ["a", "b"], "left_anti").select(F.col("b").alias("node"), "bucket"))
+        apart = led.join(similar, ["a", "b"], "left_anti").select(F.col("b").alias("node"), "bucket", F.col("band").alias("last"))
+        apart = apart.join(nodes.select("node", "bands"), "node").select("node", "bucket", "last", F.posexplode("bands").alias("band", "key"))
+        waiting = materialize(
+            apart.where("band > last").select("node", "band", F.xxhash64("bucket", "band", "key").alias("bucket"))
+        )
     if found is None:
         return nodes.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
     return found.distinct()
