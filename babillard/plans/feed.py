@@ -31,8 +31,11 @@ def write_decoded(lines: DataFrame, path: str) -> tuple[str, str]:
 def decode_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Decode ``feed_lines`` into typed posts with their arrival batch, write
     them and the quarantined lines as Parquet tables, and return the posts."""
-    decoded, _ = write_decoded(read_table(spark, folder, "feed_lines"), new_work_dir(spark, "decode_feed"))
-    return spark.read.parquet(decoded).select(*feed.DECODED_COLUMNS)
+    lines, path = read_table(spark, folder, "feed_lines"), new_work_dir(spark, "decode_feed")
+    write_decoded(lines, path)
+    # With its schema, the table can be read when no line decodes.
+    schema = feed.classify_lines(lines).select(*feed.DECODED_COLUMNS, F.lit("").alias("status")).schema
+    return spark.read.schema(schema).parquet(path).where("status = 'decoded'").select(*feed.DECODED_COLUMNS)
 
 
 def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,12 +43,15 @@ def _decoded_columns() -> dict[str, Column]:
     id_value = (
         F.when(id_kind.isNull() | (id_kind == "VOID"), F.lit(0).cast("long"))
         .when(id_kind.isin(*_INT_TYPES), F.expr("try_variant_get(_v, '$.id', 'bigint')"))
-        .when((id_kind == "STRING") & id_text.rlike("^-?[0-9]+$"), F.expr("try_cast(try_variant_get(_v, '$.id', 'string') AS BIGINT)"))
+        .when((id_kind == "STRING") & id_text.rlike(r"^-?[0-9]+\z"), F.expr("try_cast(try_variant_get(_v, '$.id', 'string') AS BIGINT)"))
     )
     ok = (
         v.isNotNull()
         & kind_all.startswith("OBJECT")
-        & F.rtrim(F.col("value")).endswith("}")
+        # The parser stops after the first value; only a single one also
+        # parses as the one item of an array and of an object.
+        & F.expr("try_parse_json('[' || value || ']') is not null")
+        & F.expr("""try_parse_json('{"v":' || value || '}') is not null""")
         & id_value.isNotNull()
     )
     for f in STRING_FIELDS:
@@ -68,6 +71,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """``lines`` (``line_id``, ``received_at``, ``value``) with the decoded
     post fields, ``batch_id`` and a boolean ``decodes``.  Works on tables and
     on streams."""
+    # A line may repeat a key that no post has.
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = lines.withColumn("_v", F.expr("try_parse_json(value)"))
     c = _decoded_columns()
     ok = F.coalesce(c.pop("ok"), F.lit(False))

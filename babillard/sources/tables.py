@@ -25,16 +25,13 @@ def stream_table(
 ) -> DataFrame:
     """Read table ``name`` of ``folder`` as a stream of files.
 
-    The stream picks up ``name.parquet`` and any later file matching
-    ``name*.parquet`` dropped in the same folder, in arrival order."""
-    reader = (
-        spark.readStream.schema(TABLES[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .option("recursiveFileLookup", "false")
-    )
+    The stream picks up ``name.parquet``, be it a file or a folder of part
+    files, and anything later that matches ``name*.parquet`` in the same
+    folder, in arrival order."""
+    reader = spark.readStream.schema(TABLES[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder.rstrip("/"))
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def _hadoop_fs(spark: SparkSession, path: str):

@@ -34,7 +34,7 @@ from babillard.operators.ranking import top_n
 from babillard.plans.feed import DECODED_LINES_SQL
 from babillard.session import new_work_dir, ship_package
 from babillard.sources import feed, html
-from babillard.sources.tables import latest_epoch_before, stream_table
+from babillard.sources.tables import latest_epoch_before, path_exists, stream_table
 
 BATCH_INTERVAL = "3 seconds"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -293,10 +293,9 @@ def dedup_feed_live(spark: SparkSession, folder: str) -> DataFrame:
 def _flush_open_windows(spark: SparkSession, checkpoint: str) -> DataFrame | None:
     """Rows still held in the state of a windowed aggregation: windows that
     never closed because no later input moved the watermark past them."""
-    try:
-        return spark.read.format("statestore").load(checkpoint)
-    except Exception:  # no state written yet
-        return None
+    if not path_exists(spark, f"{checkpoint}/state"):
+        return None  # no batch has run yet
+    return spark.read.format("statestore").load(checkpoint)
 
 
 def hourly_topic_counts_live(spark: SparkSession, folder: str, delay: str = "0 seconds") -> DataFrame:

@@ -220,3 +220,37 @@ def test_wrongly_typed_fields_are_rejected_without_error(spark):
     assert [rows[i].decodes for i in range(len(values))] == [False] * 6 + [True]
     assert rows[6].stickers == ["ok", None]
     assert all(plain_decode(v) is None for v in values[:6])
+
+
+def test_lines_with_more_or_less_than_one_object(spark):
+    """Made-up lines: white space may surround the object, nothing else."""
+    import datetime
+
+    from babillard.sources.feed import classify_lines
+
+    lines = {
+        '{"id": "1"}\t': True,
+        ' {"id": "1"}\r': True,
+        '{"id": "1", "x": 1, "x": 2}': True,
+        '{"id": 1}{"id": 2}': False,
+        '{"id": 1} x }': False,
+        '{"id": "12\\n"}': False,
+        "": False,
+    }
+    now = datetime.datetime(2026, 11, 2)
+    table = spark.createDataFrame([(i, now, v) for i, v in enumerate(lines)], "line_id long, received_at timestamp, value string")
+    got = {r.line_id: r.decodes for r in classify_lines(table).collect()}
+    assert got == dict(enumerate(lines.values()))
+
+
+def test_streams_read_tables_of_many_files(spark, tiny, tmp_path):
+    from babillard.sources.tables import read_table, stream_table
+
+    table = read_table(spark, tiny, "feed_lines")
+    table.repartition(3).write.parquet(f"{tmp_path}/feed_lines.parquet")
+    query = (
+        stream_table(spark, str(tmp_path), "feed_lines").writeStream.trigger(availableNow=True)
+        .option("checkpointLocation", f"{tmp_path}/state").start(f"{tmp_path}/out")
+    )
+    query.awaitTermination()
+    assert spark.read.parquet(f"{tmp_path}/out").count() == table.count()

@@ -50,7 +50,7 @@ def test_empty_inputs(spark):
 
     edges = spark.createDataFrame([], "src string, dst string, w double")
     assert graph.weighted_pagerank(edges).count() == 0
-    assert graph.connected_components(edges.select("src", "dst")).count() == 0
+    assert graph.connected_components(edges.selectExpr("src as a", "dst as b")).count() == 0
     words = spark.createDataFrame([], "word string")
     assert sketches.heavy_hitters(words, "word", 5).count() == 0
     rows = spark.createDataFrame([], "g string, o long, v long")
