@@ -53,17 +53,23 @@ def without(docs: DataFrame, places: DataFrame) -> DataFrame:
 
 @contextlib.contextmanager
 def _on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams that start in here keep their state in RocksDB."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, ROCKSDB)
+    """Streams that start in here keep their state in RocksDB, and close each
+    store once its batch is saved: no further batch waits for it."""
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+        "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+    }
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def groups(docs: DataFrame, state: str | None = None, digest=sha256) -> DataFrame:
