@@ -50,14 +50,16 @@ def encode_posts(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_feed(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Publish stored posts as JSON lines into a folder that consumers read as
-    a stream.  The writer is a checkpointed stream with a file sink, so a
-    restarted writer never writes a line twice.  Returns the published lines."""
-    base = new_work_dir(spark, "publish_feed")
-    out = out or f"{base}/feed"
+    a stream, and return the published lines.
+
+    The writer is a checkpointed stream with a file sink.  Its checkpoint lies
+    beside ``out``, so the next call with the same ``out`` publishes what the
+    table has gained since, and no line twice."""
+    out = (out or f"{new_work_dir(spark, 'publish_feed')}/feed").rstrip("/")
     query = (
         feed.encode_posts(stream_table(spark, folder, "forum_posts"))
         .writeStream.format("text")
-        .option("checkpointLocation", f"{base}/checkpoint")
+        .option("checkpointLocation", f"{out}-checkpoint")
         .trigger(availableNow=True)
         .start(out)
     )

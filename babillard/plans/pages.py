@@ -22,7 +22,7 @@ from babillard.operators.sequence import previous_value
 from babillard.schema import BOOKMARKS
 from babillard.session import new_work_dir
 from babillard.sources import feed, html
-from babillard.sources.tables import latest_version, path_exists, read_latest, read_table, touch, write_version
+from babillard.sources.tables import latest_version, path_exists, read_latest, read_table, touch, write_version, write_whole
 
 POST_COLUMNS = ["page_id", "pos", "id", "hour", "topic", "auteur", "message", "stickers"]
 
@@ -114,10 +114,10 @@ def advance_bookmarks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _publish_run(spark: SparkSession, state: str, run: str) -> None:
-    """Append run ``run``'s new posts to the feed as JSON lines, then record
-    that they are published."""
+    """Add run ``run``'s new posts to the feed as JSON lines, all at once and only
+    once, then record that they are published."""
     emitted = spark.read.parquet(f"{state}/runs/{run}/emitted")
-    feed.encode_posts(emitted).write.mode("append").text(f"{state}/feed")
+    write_whole(feed.encode_posts(emitted), f"{state}/feed/run=r{run}", "text")
     touch(spark, f"{state}/runs/{run}/_PUBLISHED")
 
 
@@ -192,13 +192,15 @@ def resume_ingest(spark: SparkSession, folder: str, state: str | None = None) ->
 def new_posts_last_block(spark: SparkSession, folder: str) -> DataFrame:
     """Emissions under the original bookmark rule: the bookmark moves only
     when a page's last block is valid and new, so pages can re-emit posts."""
-    valid = extract.valid_blocks(topic_observations(spark, folder))
+    work = new_work_dir(spark, "new_posts_last_block")
+    valid = extract.valid_blocks(topic_observations(spark, folder, work))
     return bm.new_posts(valid, "last_block").select("page_id", "pos", "id", "topic")
 
 
 def last_block_repeat_emissions(spark: SparkSession, folder: str) -> DataFrame:
     """(topic, id) pairs the original bookmark rule emits more than once."""
-    valid = extract.valid_blocks(topic_observations(spark, folder))
+    work = new_work_dir(spark, "last_block_repeat_emissions")
+    valid = extract.valid_blocks(topic_observations(spark, folder, work))
     return (
         bm.new_posts(valid, "last_block")
         .groupBy("topic", "id")
@@ -211,16 +213,21 @@ def last_block_repeat_emissions(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def page_titles(spark: SparkSession, folder: str) -> DataFrame:
+def page_titles(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """(page_id, url, fetched_at, html_sha256, has_title, title) of every
-    topic page."""
-    return parsed_topic_pages(spark, folder).drop("blocks")
+    topic page.  With ``work`` they are written there once and read back."""
+    titles = parsed_topic_pages(spark, folder).drop("blocks")
+    if work is None:
+        return titles
+    titles.write.parquet(f"{work}/titles")
+    return spark.read.parquet(f"{work}/titles")
 
 
 def stale_bookmarks(spark: SparkSession, folder: str) -> DataFrame:
     """Saved bookmarks whose title no page carries, and whether the title
     matches a page title once white space is trimmed on both sides."""
-    titles = page_titles(spark, folder).where("has_title").select(F.col("title").alias("topic")).distinct()
+    pages = page_titles(spark, folder, new_work_dir(spark, "stale_bookmarks"))
+    titles = pages.where("has_title").select(F.col("title").alias("topic")).distinct()
     trimmed = titles.select(F.regexp_replace("topic", _TRIM, "").alias("_trimmed")).distinct()
     stale = _saved_bookmarks(spark, folder).join(titles, "topic", "left_anti")
     return (
@@ -302,7 +309,7 @@ def index_listing_counts(spark: SparkSession, folder: str) -> DataFrame:
 def topic_fetch_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic URL: fetches, distinct titles, untitled fetches, fetches
     identical to the URL's previous fetch, and the fetch time range."""
-    titles = page_titles(spark, folder)
+    titles = page_titles(spark, folder, new_work_dir(spark, "topic_fetch_stats"))
     prev = previous_value(titles.select("url", "page_id", "html_sha256"), "url", "page_id", "html_sha256")
     return (
         titles.join(prev, ["url", "page_id"])

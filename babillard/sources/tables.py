@@ -72,21 +72,30 @@ def read_latest(spark: SparkSession, table: str, schema) -> DataFrame | None:
     return None if path is None else spark.read.schema(schema).parquet(path)
 
 
-def latest_epoch_before(spark: SparkSession, path: str, epoch: int) -> str | None:
-    """Among folders ``epoch=<20 digits>`` below ``path``, the one with the
-    largest epoch smaller than ``epoch`` (None if none)."""
+def latest_epoch(spark: SparkSession, path: str) -> str | None:
+    """The last of the folders ``epoch=<20 digits>`` below ``path`` (None if none)."""
     fs, root = _hadoop_fs(spark, path.rstrip("/"))
     if not fs.exists(root):
         return None
-    bound = f"epoch={epoch:020d}"
-    names = [
-        s.getPath().getName()
-        for s in fs.listStatus(root)
-        if s.isDirectory() and s.getPath().getName().startswith("epoch=") and s.getPath().getName() < bound
-    ]
+    names = [s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()]
+    names = [name for name in names if name.startswith("epoch=")]
     return f"{path.rstrip('/')}/{max(names)}" if names else None
 
 
+def write_whole(df: DataFrame, path: str, source: str = "parquet") -> None:
+    """Write ``df`` to the folder ``path`` unless it is there already.  The rows
+    go to a hidden folder that gets its name at the end, so readers see all of
+    them or none, and a repeated call adds nothing."""
+    spark = df.sparkSession
+    fs, target = _hadoop_fs(spark, path)
+    if fs.exists(target):
+        return
+    hidden = f"{path.rsplit('/', 1)[0]}/.{uuid.uuid4().hex}"
+    df.write.format(source).save(hidden)
+    if not fs.rename(_hadoop_fs(spark, hidden)[1], target):
+        raise OSError(f"cannot rename {hidden} to {path}")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _hadoop_fs(spark, path)
     return bool(fs.exists(p))

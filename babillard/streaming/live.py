@@ -4,24 +4,23 @@ Every job is a Structured Streaming query with its own checkpoint, so a
 restart resumes from the last committed micro-batch without losing or
 repeating output:
 
-* leaderboards keep exact running counts in the state store and emit the
-  complete top N after each micro-batch (complete mode, sorted and cut);
-* stateless jobs append to file sinks, which commit each batch once;
-* jobs writing two outputs use ``foreachBatch`` and overwrite one folder per
-  micro-batch id, so a re-run batch replaces its own output;
+* leaderboards keep exact running counts in the state store and write the top
+  N after each micro-batch;
+* jobs with one output append to file sinks, which commit each batch once;
+* jobs with several outputs write one folder per micro-batch id;
 * event-time trends use watermarks on the arrival time.
 
-Each ``start_*`` function starts the query and returns it (``trigger`` is
-``"3 seconds"`` by default, the feed's batch interval); ``run_*`` functions
-process everything available, stop, and return the result table.
+Each ``start_*`` function starts a query on any stream of lines or pages and
+returns it (``trigger`` is ``"3 seconds"`` by default, the feed's batch
+interval).  Each ``*_live`` job processes what its folder holds, stops and
+returns the result table; given a ``state`` folder it keeps output and
+checkpoints there, and the next call with that folder goes on from them.
 """
 
 from __future__ import annotations
 
-import zlib
 from typing import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,28 +28,33 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from babillard.functions.text import STICKER_PREFIX, batch_id, render_post
-from babillard.operators import extract, keys
+from babillard.operators import bookmarks, extract, keys, sketches
 from babillard.operators.ranking import top_n
 from babillard.plans.feed import DECODED_LINES_SQL
+from babillard.schema import BOOKMARKS
 from babillard.session import new_work_dir, ship_package
 from babillard.sources import feed, html
-from babillard.sources.tables import latest_epoch_before, path_exists, stream_table
+from babillard.sources.tables import latest_epoch, path_exists, stream_table, write_whole
 
 BATCH_INTERVAL = "3 seconds"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
-def state_partitions(spark: SparkSession) -> int:
-    """Partitions of a new stateful query: the session's shuffle partitions,
-    but no more than two per core, since a stream keeps that number for
-    life and each one holds a state store."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(configured, 2 * spark.sparkContext.defaultParallelism))
+def _settings(spark: SparkSession) -> dict[str, str]:
+    """Settings that a new query starts with.  Keyed state (a whole vocabulary)
+    lies off-heap in RocksDB.  A stream keeps its number of state partitions for
+    life: the one the user has set, else Spark's own, but on a single machine two
+    per core."""
+    own = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB}
+    if spark.conf.get(_PARTITIONS, None) is None and spark.sparkContext.master.startswith("local"):
+        own[_PARTITIONS] = str(2 * spark.sparkContext.defaultParallelism)
+    return own
 
 
 class _Writer:
-    """A stream writer whose query starts with ``state_partitions``; the
-    session's own setting is restored once the query has taken its copy."""
+    """A stream writer whose query starts with ``_settings``; the session's own
+    are restored once the query has taken its copy."""
 
     def __init__(self, writer, spark: SparkSession):
         self._w = writer
@@ -69,13 +73,18 @@ class _Writer:
         return self
 
     def start(self, path: str | None = None) -> StreamingQuery:
-        key = "spark.sql.shuffle.partitions"
-        before = self._spark.conf.get(key)
-        self._spark.conf.set(key, str(state_partitions(self._spark)))
+        conf, own = self._spark.conf, _settings(self._spark)
+        before = {key: conf.get(key, None) for key in own}
+        for key, value in own.items():
+            conf.set(key, value)
         try:
             return self._w.start(path) if path else self._w.start()
         finally:
-            self._spark.conf.set(key, before)
+            for key, value in before.items():
+                if value is None:
+                    conf.unset(key)
+                else:
+                    conf.set(key, value)
 
 
 def _writer(df: DataFrame, checkpoint: str, trigger: str | None, mode: str = "append") -> _Writer:
@@ -84,13 +93,6 @@ def _writer(df: DataFrame, checkpoint: str, trigger: str | None, mode: str = "ap
     return _Writer(w, df.sparkSession)
 
 
-def _use_rocksdb(spark: SparkSession) -> None:
-    # Large keyed state (a whole vocabulary) lives off-heap in RocksDB.
-    key = "spark.sql.streaming.stateStore.providerClass"
-    if not spark.conf.get(key, None) or "HDFSBackedStateStoreProvider" in spark.conf.get(key):
-        spark.conf.set(key, _ROCKSDB)
-
-
 def lines_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
     """``feed_lines`` of ``folder`` as a stream, schema declared."""
     return stream_table(spark, folder, "feed_lines", files_per_trigger)
@@ -98,7 +100,7 @@ def lines_stream(spark: SparkSession, folder: str, files_per_trigger: int | None
 
 def _latest_epoch(spark: SparkSession, path: str) -> DataFrame:
     """The output of the last micro-batch written below ``path``."""
-    last = latest_epoch_before(spark, path, 10**19)
+    last = latest_epoch(spark, path)
     if last is None:
         raise ValueError(f"no micro-batch output below {path}")
     return spark.read.parquet(last)
@@ -127,14 +129,12 @@ def start_leaderboard(
     rebuilds the same board from the same previous board.  With ``show``
     the board is also printed after each micro-batch, console style."""
     spark = keyed.sparkSession
-    _use_rocksdb(spark)
     counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
 
     def write(changed: DataFrame, epoch: int) -> None:
-        previous = latest_epoch_before(spark, out, epoch)
         cands = changed.select(key, "n")
-        if previous is not None:
-            cands = cands.unionByName(spark.read.parquet(previous).select(key, "n"))
+        if epoch:  # micro-batches are numbered without gaps
+            cands = cands.unionByName(spark.read.parquet(f"{out}/epoch={epoch - 1:020d}").select(key, "n"))
         best = cands.groupBy(key).agg(F.max("n").alias("n"))
         top_n(best, key, n).write.mode("overwrite").parquet(f"{out}/epoch={epoch:020d}")
         if show:
@@ -150,63 +150,83 @@ def start_quarantine(lines: DataFrame, out: str, checkpoint: str, trigger: str |
 
 def _live_board(
     spark: SparkSession, folder: str, name: str, to_keys: Callable[[DataFrame], DataFrame], key: str, n: int,
-    trigger: str | None = None,
+    state: str | None,
 ) -> DataFrame:
-    base = new_work_dir(spark, name)
+    base = state or new_work_dir(spark, name)
     lines = lines_stream(spark, folder)
-    quarantine = start_quarantine(lines, f"{base}/rejected", f"{base}/checkpoints/rejected", trigger)
+    quarantine = start_quarantine(lines, f"{base}/rejected", f"{base}/checkpoints/rejected", None)
     board = start_leaderboard(
-        to_keys(feed.decode_posts(lines)), key, n, f"{base}/leaderboard", f"{base}/checkpoints/leaderboard", trigger
+        to_keys(feed.decode_posts(lines)), key, n, f"{base}/leaderboard", f"{base}/checkpoints/leaderboard", None
     )
     board.awaitTermination()
     quarantine.awaitTermination()
     return _latest_epoch(spark, f"{base}/leaderboard")
 
 
-def top_stickers_live(spark: SparkSession, folder: str, n: int = 15, prefix: str = STICKER_PREFIX) -> DataFrame:
+def top_stickers_live(
+    spark: SparkSession, folder: str, n: int = 15, prefix: str = STICKER_PREFIX, state: str | None = None
+) -> DataFrame:
     """Live leaderboard of the ``n`` most posted hosted stickers."""
-    return _live_board(spark, folder, "top_stickers_live", lambda p: keys.sticker_occurrences(p, prefix), "sticker", n)
+    return _live_board(spark, folder, "top_stickers_live", lambda p: keys.sticker_occurrences(p, prefix), "sticker", n, state)
 
 
-def top_authors_live(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+def top_authors_live(
+    spark: SparkSession, folder: str, n: int = 10, state: str | None = None
+) -> DataFrame:
     """Live leaderboard of the ``n`` most active authors."""
-    return _live_board(spark, folder, "top_authors_live", keys.authors, "auteur", n)
+    return _live_board(spark, folder, "top_authors_live", keys.authors, "auteur", n, state)
 
 
-def top_words_live(spark: SparkSession, folder: str, n: int = 15, min_len: int = 5) -> DataFrame:
+def top_words_live(
+    spark: SparkSession, folder: str, n: int = 15, min_len: int = 5, state: str | None = None
+) -> DataFrame:
     """Live leaderboard of the ``n`` most frequent long words."""
-    return _live_board(spark, folder, "top_words_live", lambda p: keys.word_tokens(p, min_len), "word", n)
+    return _live_board(spark, folder, "top_words_live", lambda p: keys.word_tokens(p, min_len), "word", n, state)
 
 
-def top_topics_live(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+def top_topics_live(
+    spark: SparkSession, folder: str, n: int = 10, state: str | None = None
+) -> DataFrame:
     """Live leaderboard of the ``n`` busiest topic titles."""
-    return _live_board(spark, folder, "top_topics_live", keys.topics, "topic", n)
+    return _live_board(spark, folder, "top_topics_live", keys.topics, "topic", n, state)
 
 
 # ---------------------------------------------------------------------------
 # Stateless follow and decode
 
 
+def start_author_feed(
+    lines: DataFrame, author: str, out: str, checkpoint: str, trigger: str | None = BATCH_INTERVAL
+) -> StreamingQuery:
+    """Every decoded post of ``author`` with its display text, appended to ``out``."""
+    return _writer(_posts_by(lines, author), checkpoint, trigger).format("parquet").start(out)
+
+
+def start_author_console(
+    lines: DataFrame, author: str, rows: int, checkpoint: str, trigger: str | None = BATCH_INTERVAL
+) -> StreamingQuery:
+    """At most ``rows`` posts of ``author`` per micro-batch, printed."""
+    writer = _writer(_posts_by(lines, author), checkpoint, trigger).format("console")
+    return writer.option("numRows", rows).option("truncate", "false").start()
+
+
+def _posts_by(lines: DataFrame, author: str) -> DataFrame:
+    posts = feed.decode_posts(lines).where(F.col("auteur") == F.lit(author))
+    return posts.select("line_id", "id", render_post().alias("text"))
+
+
 def author_feed_live(
-    spark: SparkSession, folder: str, author: str = "Zorbalune", console_rows: int | None = 10
+    spark: SparkSession, folder: str, author: str = "Zorbalune", console_rows: int | None = 10, state: str | None = None
 ) -> DataFrame:
     """Every decoded post of ``author`` with its display text, appended as it
     arrives.  A console view also shows at most ``console_rows`` posts per
     micro-batch (none when ``console_rows`` is None)."""
-    base = new_work_dir(spark, "author_feed_live")
-    posts = feed.decode_posts(lines_stream(spark, folder))
-    matching = posts.where(F.col("auteur") == F.lit(author)).select("line_id", "id", render_post().alias("text"))
-    q = _writer(matching, f"{base}/checkpoints/posts", None).format("parquet").start(f"{base}/posts")
+    base = state or new_work_dir(spark, "author_feed_live")
+    lines = lines_stream(spark, folder)
+    query = start_author_feed(lines, author, f"{base}/posts", f"{base}/checkpoints/posts", None)
     if console_rows:
-        c = (
-            _writer(matching, f"{base}/checkpoints/console", None)
-            .format("console")
-            .option("numRows", console_rows)
-            .option("truncate", "false")
-            .start()
-        )
-        c.awaitTermination()
-    q.awaitTermination()
+        start_author_console(lines, author, console_rows, f"{base}/checkpoints/console", None).awaitTermination()
+    query.awaitTermination()
     return spark.read.parquet(f"{base}/posts")
 
 
@@ -227,9 +247,9 @@ def start_decode(lines: DataFrame, out: str, checkpoint: str, trigger: str | Non
     return _writer(lines, checkpoint, trigger).foreachBatch(write).start()
 
 
-def decode_feed_live(spark: SparkSession, folder: str) -> DataFrame:
+def decode_feed_live(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """The feed decoded continuously into a posts table and a quarantine."""
-    base = new_work_dir(spark, "decode_feed_live")
+    base = state or new_work_dir(spark, "decode_feed_live")
     start_decode(lines_stream(spark, folder), base, f"{base}/checkpoint", None).awaitTermination()
     return spark.read.parquet(f"{base}/posts").select(*feed.DECODED_COLUMNS)
 
@@ -277,12 +297,17 @@ def first_deliveries_stream(posts: DataFrame) -> DataFrame:
     return firsts.unionByName(posts.where(F.col("id") == 0).select(*cols))
 
 
-def dedup_feed_live(spark: SparkSession, folder: str) -> DataFrame:
+def start_first_deliveries(
+    lines: DataFrame, out: str, checkpoint: str, trigger: str | None = BATCH_INTERVAL
+) -> StreamingQuery:
+    """First deliveries of the decoded ``lines`` appended to ``out``."""
+    return _writer(first_deliveries_stream(feed.decode_posts(lines)), checkpoint, trigger).format("parquet").start(out)
+
+
+def dedup_feed_live(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """The feed with later deliveries of an id already seen dropped."""
-    base = new_work_dir(spark, "dedup_feed_live")
-    posts = feed.decode_posts(lines_stream(spark, folder))
-    q = _writer(first_deliveries_stream(posts), f"{base}/checkpoint", None).format("parquet").start(f"{base}/firsts")
-    q.awaitTermination()
+    base = state or new_work_dir(spark, "dedup_feed_live")
+    start_first_deliveries(lines_stream(spark, folder), f"{base}/firsts", f"{base}/checkpoint", None).awaitTermination()
     return spark.read.parquet(f"{base}/firsts")
 
 
@@ -298,21 +323,31 @@ def _flush_open_windows(spark: SparkSession, checkpoint: str) -> DataFrame | Non
     return spark.read.format("statestore").load(checkpoint)
 
 
-def hourly_topic_counts_live(spark: SparkSession, folder: str, delay: str = "0 seconds") -> DataFrame:
+def start_hourly_topic_counts(
+    lines: DataFrame, out: str, checkpoint: str, trigger: str | None = BATCH_INTERVAL, delay: str = "0 seconds"
+) -> StreamingQuery:
+    """Posts per topic title and UTC hour of arrival, appended to ``out`` when
+    the watermark, ``delay`` behind the latest arrival, closes the hour."""
+    posts = feed.decode_posts(lines).withWatermark("received_at", delay)
+    counts = posts.groupBy(F.window("received_at", "1 hour").alias("w"), "topic").agg(F.count(F.lit(1)).alias("n"))
+    closed = counts.select(F.col("w.start").alias("window_start"), "topic", "n")
+    return _writer(closed, checkpoint, trigger).format("parquet").start(out)
+
+
+def hourly_topic_counts_live(
+    spark: SparkSession, folder: str, delay: str = "0 seconds", state: str | None = None
+) -> DataFrame:
     """Decoded posts per topic title in tumbling UTC hours of arrival time,
     each window emitted when the watermark closes it.  At the end of the
     available input the windows still open are read from the state store."""
-    base = new_work_dir(spark, "hourly_topic_counts_live")
-    posts = feed.decode_posts(lines_stream(spark, folder)).withWatermark("received_at", delay)
-    counts = posts.groupBy(F.window("received_at", "1 hour").alias("w"), "topic").agg(F.count(F.lit(1)).alias("n"))
-    out = counts.select(F.col("w.start").alias("window_start"), "topic", "n")
-    q = _writer(out, f"{base}/checkpoint", None).format("parquet").start(f"{base}/windows")
-    q.awaitTermination()
+    base = state or new_work_dir(spark, "hourly_topic_counts_live")
+    lines = lines_stream(spark, folder)
+    start_hourly_topic_counts(lines, f"{base}/windows", f"{base}/checkpoint", None, delay).awaitTermination()
     closed = spark.read.parquet(f"{base}/windows")
-    state = _flush_open_windows(spark, f"{base}/checkpoint")
-    if state is None:
+    still_held = _flush_open_windows(spark, f"{base}/checkpoint")
+    if still_held is None:
         return closed
-    flat = state.select("key.*", "value.*")
+    flat = still_held.select("key.*", "value.*")
     window_col, topic_col, count_col = flat.columns[:3]
     still_open = flat.select(
         F.col(window_col)["start"].alias("window_start"), F.col(topic_col).alias("topic"), F.col(count_col).alias("n")
@@ -324,17 +359,22 @@ def hourly_topic_counts_live(spark: SparkSession, folder: str, delay: str = "0 s
 # Pages
 
 
-def discover_topic_links_live(spark: SparkSession, folder: str) -> DataFrame:
+def start_topic_links(
+    pages: DataFrame, out: str, checkpoint: str, trigger: str | None = BATCH_INTERVAL
+) -> StreamingQuery:
+    """Topic links of index ``pages`` (``page_id``, ``html``) appended to ``out``."""
+    links = extract.topic_links(html.parse_index_pages(pages.select("page_id", "html")))
+    return _writer(links, checkpoint, trigger).format("parquet").start(out)
+
+
+def discover_topic_links_live(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Topic links appended to the crawl queue table as index pages arrive."""
-    base = new_work_dir(spark, "discover_topic_links_live")
-    pages = stream_table(spark, folder, "index_pages").select("page_id", "html")
-    links = extract.topic_links(html.parse_index_pages(pages))
-    q = _writer(links, f"{base}/checkpoint", None).format("parquet").start(f"{base}/topic_links")
-    q.awaitTermination()
+    base = state or new_work_dir(spark, "discover_topic_links_live")
+    pages = stream_table(spark, folder, "index_pages")
+    start_topic_links(pages, f"{base}/topic_links", f"{base}/checkpoint", None).awaitTermination()
     return spark.read.parquet(f"{base}/topic_links")
 
 
-_BOOKMARK = T.StructType([T.StructField("last_id", T.LongType())])
 _EMITTED = T.StructType(
     [
         T.StructField("page_id", T.LongType()),
@@ -349,29 +389,6 @@ _EMITTED = T.StructType(
 )
 
 
-def _advance_title(key, frames, state):
-    """Apply one title's visits of a micro-batch in page_id order."""
-    mark = state.get[0] if state.exists else 0
-    blocks = pd.concat(list(frames), ignore_index=True).sort_values(["page_id", "pos"], kind="stable")
-    keep = []
-    for _, page in blocks.groupby("page_id", sort=True):
-        ids = page["id"].astype("int64")
-        keep.append(page[ids > mark])
-        mark = max(mark, int(ids.max()))
-    state.update((mark,))
-    out = pd.concat(keep, ignore_index=True) if keep else blocks.iloc[0:0]
-    yield out[[f.name for f in _EMITTED.fields]]
-
-
-def new_posts_stream(valid: DataFrame) -> DataFrame:
-    """Valid blocks of a page stream that are new for their title; the
-    title's bookmark (advance = max) is kept in the state store."""
-    ship_package(valid.sparkSession)
-    return valid.select(*[f.name for f in _EMITTED.fields]).groupBy("topic").applyInPandasWithState(
-        _advance_title, _EMITTED, _BOOKMARK, "append", GroupStateTimeout.NoTimeout
-    )
-
-
 def _valid_page_blocks(spark: SparkSession, folder: str) -> DataFrame:
     pages = stream_table(spark, folder, "topic_pages").select("page_id", "html")
     return extract.valid_blocks(extract.observations(html.parse_topic_pages(pages)))
@@ -379,31 +396,48 @@ def _valid_page_blocks(spark: SparkSession, folder: str) -> DataFrame:
 
 def start_ingest(valid: DataFrame, out: str, checkpoint: str, trigger: str | None = BATCH_INTERVAL) -> StreamingQuery:
     """New posts of each micro-batch written to ``out/posts`` (Parquet) and
-    published as JSON lines to ``out/feed``, one folder per batch id."""
+    published as JSON lines to ``out/feed``, one folder per batch id.
+
+    ``out/bookmarks`` holds the bookmarks as each batch left them; the next
+    batch starts from there, its titles split like those of the table job.  A
+    batch that runs again leaves the folders it has finished as they are."""
+    columns = [f.name for f in _EMITTED.fields]
 
     def write(batch: DataFrame, epoch: int) -> None:
+        spark, name = batch.sparkSession, f"epoch={epoch:020d}"
+        saved = None
+        if epoch:
+            saved = spark.read.schema(BOOKMARKS).parquet(f"{out}/bookmarks/epoch={epoch - 1:020d}")
         batch.persist()
-        batch.write.mode("overwrite").parquet(f"{out}/posts/epoch={epoch:020d}")
-        feed.encode_posts(batch).write.mode("overwrite").text(f"{out}/feed/epoch={epoch:020d}")
+        write_whole(bookmarks.new_posts(batch, "max", saved).select(*columns), f"{out}/posts/{name}")
+        posts = spark.read.schema(_EMITTED).parquet(f"{out}/posts/{name}")
+        write_whole(feed.encode_posts(posts), f"{out}/feed/{name}", "text")
+        write_whole(bookmarks.advanced_bookmarks(batch, saved), f"{out}/bookmarks/{name}")
         batch.unpersist()
 
-    return _writer(new_posts_stream(valid), checkpoint, trigger).foreachBatch(write).start()
+    return _writer(valid.select(*columns), checkpoint, trigger).foreachBatch(write).start()
+
 
+def ingested_posts(spark: SparkSession, out: str) -> DataFrame:
+    """The posts that ``start_ingest`` writes below ``out``, as a stream."""
+    return spark.readStream.schema(_EMITTED).parquet(f"{out}/posts/epoch=*")
 
-def ingest_pages_live(spark: SparkSession, folder: str) -> DataFrame:
+
+def ingest_pages_live(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """A stream of topic-page snapshots turned into a feed of new posts with
     one bookmark per title kept across batches and restarts."""
-    base = new_work_dir(spark, "ingest_pages_live")
+    base = state or new_work_dir(spark, "ingest_pages_live")
     start_ingest(_valid_page_blocks(spark, folder), base, f"{base}/checkpoint", None).awaitTermination()
     return spark.read.parquet(f"{base}/posts").select(*[f.name for f in _EMITTED.fields])
 
 
-def pages_to_top_topics_live(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
-    """One streaming query from topic pages to the live topic top ``n``:
-    bookmarks per title in state, then running counts in state."""
-    base = new_work_dir(spark, "pages_to_top_topics_live")
-    posts = new_posts_stream(_valid_page_blocks(spark, folder))
-    start_leaderboard(posts.select("topic"), "topic", n, f"{base}/leaderboard", f"{base}/checkpoint", None).awaitTermination()
+def pages_to_top_topics_live(spark: SparkSession, folder: str, n: int = 10, state: str | None = None) -> DataFrame:
+    """From topic pages to the live topic top ``n``: one query ingests the new
+    posts, a second one counts them."""
+    base = state or new_work_dir(spark, "pages_to_top_topics_live")
+    start_ingest(_valid_page_blocks(spark, folder), base, f"{base}/checkpoints/posts", None).awaitTermination()
+    topics = ingested_posts(spark, base).select("topic")
+    start_leaderboard(topics, "topic", n, f"{base}/leaderboard", f"{base}/checkpoints/leaderboard", None).awaitTermination()
     return _latest_epoch(spark, f"{base}/leaderboard")
 
 
@@ -431,18 +465,24 @@ def start_changelog(
     return _writer(agg, checkpoint, trigger, "update").foreachBatch(write).start()
 
 
-def post_rate_live(spark: SparkSession, folder: str, delay: str = "1 minute") -> DataFrame:
+def start_post_rate(
+    lines: DataFrame, out: str, checkpoint: str, trigger: str | None = BATCH_INTERVAL, delay: str = "1 minute"
+) -> StreamingQuery:
+    """Lines per 3-second arrival batch, outcome of decoding and id, as a changelog."""
+    lines = feed.classify_lines(lines).withWatermark("received_at", delay)
+    per_id = lines.groupBy(F.window("received_at", BATCH_INTERVAL).alias("w"), "decodes", "id").agg(
+        F.count(F.lit(1)).alias("c")
+    )
+    return start_changelog(per_id.select(F.col("w.start").alias("batch_start"), "decodes", "id", "c"), out, checkpoint, trigger)
+
+
+def post_rate_live(spark: SparkSession, folder: str, delay: str = "1 minute", state: str | None = None) -> DataFrame:
     """Decoded posts, rejected lines and distinct decoded ids per 3-second
     arrival batch.  The stream keeps one count per (batch, decoded?, id) in
     state (evicted once the watermark passes the batch) and emits changed
     counts; the per-batch figures are sums over the latest counts."""
-    base = new_work_dir(spark, "post_rate_live")
-    lines = feed.classify_lines(lines_stream(spark, folder)).withWatermark("received_at", delay)
-    per_id = lines.groupBy(F.window("received_at", BATCH_INTERVAL).alias("w"), "decodes", "id").agg(
-        F.count(F.lit(1)).alias("c")
-    )
-    changes = per_id.select(F.col("w.start").alias("batch_start"), "decodes", "id", "c")
-    start_changelog(changes, f"{base}/changes", f"{base}/checkpoint", None).awaitTermination()
+    base = state or new_work_dir(spark, "post_rate_live")
+    start_post_rate(lines_stream(spark, folder), f"{base}/changes", f"{base}/checkpoint", None, delay).awaitTermination()
     latest = _latest_rows(spark, f"{base}/changes", ["batch_start", "decodes", "id"])
     return latest.groupBy(batch_id("batch_start").alias("batch_id")).agg(
         F.sum(F.when(F.col("decodes"), F.col("c")).otherwise(0)).cast("long").alias("posts"),
@@ -451,114 +491,53 @@ def post_rate_live(spark: SparkSession, folder: str, delay: str = "1 minute") ->
     )
 
 
+def start_hourly_authors(
+    lines: DataFrame, out: str, checkpoint: str, trigger: str | None = BATCH_INTERVAL,
+    delay: str = "10 minutes", lg_k: int = 14,
+) -> StreamingQuery:
+    """A sketch of the distinct authors of each UTC hour of arrival, as a changelog."""
+    posts = feed.decode_posts(lines).withWatermark("received_at", delay)
+    hours = posts.groupBy(F.window("received_at", "1 hour").alias("w")).agg(F.hll_sketch_agg("auteur", lg_k).alias("sketch"))
+    return start_changelog(hours.select(F.col("w.start").alias("window_start"), "sketch"), out, checkpoint, trigger)
+
+
 def approx_hourly_authors_live(
-    spark: SparkSession, folder: str, delay: str = "10 minutes", lg_k: int = 14
+    spark: SparkSession, folder: str, delay: str = "10 minutes", lg_k: int = 14, state: str | None = None
 ) -> DataFrame:
     """Estimated distinct authors per UTC hour of arrival: one HyperLogLog
     sketch per open hour in state (bounded whatever the audience), evicted
     once the watermark passes the hour."""
-    base = new_work_dir(spark, "approx_hourly_authors_live")
-    posts = feed.decode_posts(lines_stream(spark, folder)).withWatermark("received_at", delay)
-    sketches = posts.groupBy(F.window("received_at", "1 hour").alias("w")).agg(
-        F.hll_sketch_agg("auteur", lg_k).alias("sketch")
-    )
-    changes = sketches.select(F.col("w.start").alias("window_start"), "sketch")
-    start_changelog(changes, f"{base}/changes", f"{base}/checkpoint", None).awaitTermination()
+    base = state or new_work_dir(spark, "approx_hourly_authors_live")
+    lines = lines_stream(spark, folder)
+    start_hourly_authors(lines, f"{base}/changes", f"{base}/checkpoint", None, delay, lg_k).awaitTermination()
     latest = _latest_rows(spark, f"{base}/changes", ["window_start"])
     return latest.select("window_start", F.hll_sketch_estimate("sketch").cast("double").alias("authors_est"))
 
 
-_COUNTED = T.StructType([T.StructField("shard", T.IntegerType()), T.StructField("item", T.StringType()), T.StructField("c", T.LongType())])
-_SUMMARY_STATE = T.StructType(
-    [
-        T.StructField("items", T.ArrayType(T.StringType())),
-        T.StructField("counts", T.ArrayType(T.LongType())),
-        T.StructField("errors", T.ArrayType(T.LongType())),
-    ]
-)
-_SHARD_SUMMARY = T.StructType(
-    [T.StructField("shard", T.IntegerType()), T.StructField("item", T.StringType()), T.StructField("count", T.LongType())]
-)
-
-
-def _count_in_partition(shards: int):
-    def run(frames):
-        parts = [pdf for pdf in frames if len(pdf)]
-        if not parts:
-            return
-        vc = pd.concat(parts, ignore_index=True)["item"].value_counts(sort=False)
-        items = pd.Series(vc.index, dtype="object")
-        yield pd.DataFrame(
-            {
-                "shard": pd.Series([hash_shard(i, shards) for i in items], dtype="int32"),
-                "item": items,
-                "c": pd.Series(vc.to_numpy(), dtype="int64"),
-            }
-        )
-
-    return run
-
-
-def hash_shard(item: str, shards: int) -> int:
-    """Stable shard of a string (the same in every Python process)."""
-    return zlib.crc32(item.encode("utf-8")) % shards
-
-
-def _merge_shard(k: int):
-    from babillard.operators.sketches import SpaceSaving
+def start_approx_stickers(
+    lines: DataFrame, n: int, out: str, checkpoint: str, trigger: str | None = BATCH_INTERVAL,
+    prefix: str = STICKER_PREFIX, k: int = 1000,
+) -> StreamingQuery:
+    """The estimated top ``n`` hosted stickers after each micro-batch, written to
+    ``out/epoch=<batch id>``; the state is one summary of bounded size."""
+    stickers = keys.sticker_occurrences(feed.decode_posts(lines), prefix)
+    summary = stickers.agg(sketches.heavy_hitter_summary("sticker", k).alias("summary"))
 
-    def run(key, frames, state):
-        if state.exists:
-            items, counts, errors = state.get
-            summary = SpaceSaving(k, dict(zip(items, counts)), dict(zip(items, errors)))
-        else:
-            summary = SpaceSaving(k)
-        batch = pd.concat(list(frames), ignore_index=True)
-        summary.add(batch.groupby("item")["c"].sum())
-        names = list(summary.counts)
-        state.update(
-            (names, [summary.counts[i] for i in names], [summary.errors.get(i, 0) for i in names])
-        )
-        yield pd.DataFrame(
-            {
-                "shard": pd.Series([int(key[0])] * len(names), dtype="int32"),
-                "item": pd.Series(names, dtype="object"),
-                "count": pd.Series([summary.counts[i] for i in names], dtype="int64"),
-            }
-        )
+    def write(rows: DataFrame, epoch: int) -> None:
+        board = sketches.heaviest(rows, "summary", "sticker", n)
+        board.write.mode("overwrite").parquet(f"{out}/epoch={epoch:020d}")
 
-    return run
+    return _writer(summary, checkpoint, trigger, "complete").foreachBatch(write).start()
 
 
 def approx_top_stickers_live(
-    spark: SparkSession, folder: str, n: int = 15, prefix: str = STICKER_PREFIX, shards: int = 16, k: int = 1000
+    spark: SparkSession, folder: str, n: int = 15, prefix: str = STICKER_PREFIX, k: int = 1000, state: str | None = None
 ) -> DataFrame:
-    """Approximate live sticker leaderboard with bounded state: stickers are
-    hashed to ``shards`` Space-Saving summaries of ``k`` counters each, kept
-    in the state store (counts over-estimate by at most a shard's
-    occurrences / ``k``).  Each micro-batch is first counted per partition,
-    so a hot sticker reaches its shard as one row per partition.  After each
-    batch the updated shard summaries replace their previous version and the
-    top ``n`` over all shards is written as the leaderboard."""
-    ship_package(spark)
-    base = new_work_dir(spark, "approx_top_stickers_live")
-    occ = keys.sticker_occurrences(feed.decode_posts(lines_stream(spark, folder)), prefix)
-    counted = occ.select(F.col("sticker").alias("item")).mapInPandas(_count_in_partition(shards), _COUNTED)
-    summaries = counted.groupBy("shard").applyInPandasWithState(
-        _merge_shard(k), _SHARD_SUMMARY, _SUMMARY_STATE, "update", GroupStateTimeout.NoTimeout
-    )
-    order = [F.col("n_est").desc(), F.col("sticker").asc_nulls_last()]
-
-    def write(rows: DataFrame, epoch: int) -> None:
-        # Each updated shard replaces its own folder; the others stay.
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("shard").parquet(
-            f"{base}/summaries"
-        )
-        current = spark.read.parquet(f"{base}/summaries")
-        board = current.select(F.col("item").alias("sticker"), F.col("count").cast("double").alias("n_est"))
-        board.orderBy(*order).limit(n).write.mode("overwrite").parquet(f"{base}/leaderboard/epoch={epoch:020d}")
-
-    _writer(summaries, f"{base}/checkpoint", None, "update").foreachBatch(write).start().awaitTermination()
+    """Approximate live sticker leaderboard with bounded state: counts are off by
+    at most all occurrences / ``k``.  A feed without stickers has an empty board."""
+    base = state or new_work_dir(spark, "approx_top_stickers_live")
+    lines = lines_stream(spark, folder)
+    start_approx_stickers(lines, n, f"{base}/leaderboard", f"{base}/checkpoint", None, prefix, k).awaitTermination()
     return _latest_epoch(spark, f"{base}/leaderboard")
 
 

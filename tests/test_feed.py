@@ -254,3 +254,13 @@ def test_streams_read_tables_of_many_files(spark, tiny, tmp_path):
     )
     query.awaitTermination()
     assert spark.read.parquet(f"{tmp_path}/out").count() == table.count()
+
+
+def test_publishing_again_adds_only_new_posts(spark, tiny, tmp_path):
+    posts = read_table(spark, tiny, "forum_posts")
+    out = str(tmp_path / "out" / "feed")
+    for part in ("a", "b", None):
+        if part:
+            posts.write.parquet(str(tmp_path / f"forum_posts-{part}.parquet"))
+        published = feed_jobs.publish_feed(spark, str(tmp_path), out).count()
+        assert published == posts.count() * (1 if part == "a" else 2)

@@ -216,3 +216,73 @@ def test_board_after_each_micro_batch_equals_table_over_prefix(spark, tiny, tmp_
         expected = ranking.top_n(ranking.count_by(keys.authors(feed.decode_posts(prefix)), "auteur"), "auteur", 10)
         got = spark.read.parquet(f"{out}/{name}")
         assert normalise(got.collect()) == normalise(expected.collect())
+
+
+def _same_in_two_runs(spark, job, folder, table, order, tmp_path):
+    """``job`` over the first half of ``table``, then again over both halves with
+    the same state, equals ``job`` over the whole table."""
+    src = tmp_path / "src"
+    src.mkdir()
+    for label, f in _split_table(spark, folder, table, order, tmp_path):
+        shutil.copy(f, src / f"{table}-{label}.parquet")
+        got = job(spark, str(src), state=str(tmp_path / "state"))
+    assert normalise(got.collect()) == normalise(job(spark, folder).collect())
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        live.top_stickers_live, live.author_feed_live, live.decode_feed_live, live.dedup_feed_live,
+        live.hourly_topic_counts_live, live.post_rate_live, live.approx_hourly_authors_live, live.approx_top_stickers_live,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_feed_jobs_go_on_from_their_state(spark, tiny, tmp_path, job):
+    _same_in_two_runs(spark, job, tiny, "feed_lines", "line_id", tmp_path)
+
+
+def test_page_jobs_go_on_from_their_state(spark, tiny, tmp_path):
+    _same_in_two_runs(spark, live.pages_to_top_topics_live, tiny, "topic_pages", "page_id", tmp_path)
+
+
+def test_index_job_goes_on_from_its_state(spark, tiny, tmp_path):
+    _same_in_two_runs(spark, live.discover_topic_links_live, tiny, "index_pages", "page_id", tmp_path)
+
+
+def test_sticker_estimates_of_a_feed_without_stickers(spark, tiny, tmp_path):
+    lines = read_table(spark, tiny, "feed_lines").where("value NOT LIKE '%stickers%'")
+    lines.write.parquet(str(tmp_path / "feed_lines.parquet"))
+    assert live.approx_top_stickers_live(spark, str(tmp_path)).count() == 0
+
+
+def test_streams_keep_a_configured_number_of_state_partitions(spark, tiny, tmp_path):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "19")
+    try:
+        live.top_topics_live(spark, tiny, state=str(tmp_path))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    stores = (tmp_path / "checkpoints" / "leaderboard" / "state" / "0").iterdir()
+    assert sum(p.name.isdigit() for p in stores) == 19
+
+
+def test_page_batch_that_runs_again_adds_nothing(spark, tiny, tmp_path):
+    """A batch stopped before its commit record runs again on restart."""
+    live.ingest_pages_live(spark, tiny, state=str(tmp_path))
+    files = sorted(tmp_path.glob("feed/*/*.txt"))
+    for record in [*(tmp_path / "checkpoint" / "commits").glob("*0"), *(tmp_path / "checkpoint" / "commits").glob(".*0.crc")]:
+        record.unlink()
+    live.ingest_pages_live(spark, tiny, state=str(tmp_path))
+    assert files and sorted(tmp_path.glob("feed/*/*.txt")) == files
+
+
+def test_text_feed_as_a_live_source(spark, tiny, tmp_path):
+    """Line ids stay unique over micro-batches, so no post is lost."""
+    posts = read_table(spark, tiny, "forum_posts").where("id <> 0").dropDuplicates(["id"])
+    feed.encode_posts(posts).repartition(3).write.text(str(tmp_path / "feed"))
+    for _ in range(2):
+        lines = feed.read_post_lines(spark, str(tmp_path / "feed"), stream=True)
+        live.start_first_deliveries(lines, str(tmp_path / "out"), str(tmp_path / "ckpt"), None).awaitTermination()
+        feed.encode_posts(posts.selectExpr("* except (id)", "id + 1000000000 as id")).write.mode("append").text(str(tmp_path / "feed"))
+    out = spark.read.parquet(str(tmp_path / "out"))
+    assert out.count() == out.select("line_id").distinct().count() == 2 * posts.count()
