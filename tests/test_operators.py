@@ -58,3 +58,32 @@ def test_empty_inputs(spark):
     keyed = spark.createDataFrame([], "batch_id long, key string")
     assert ranking.leaderboard_history(keyed, "key", 3, keyed.select("batch_id")).count() == 0
     assert ranking.rank_all(spark.createDataFrame([], "key string, n long"), "key").count() == 0
+
+
+def test_first_deliveries_and_late_posts(spark, tiny):
+    from babillard.plans import posts as jobs
+    from babillard.sources.tables import read_table
+
+    rows = read_table(spark, tiny, "forum_posts").collect()
+    first: dict = {}
+    for r in rows:
+        if r.id:
+            first[r.id] = min(first.get(r.id, r.received_at), r.received_at)
+    got = jobs.first_deliveries(spark, tiny).collect()
+    assert {r.id: r.received_at for r in got if r.id} == first
+    assert len(got) == len(first) + sum(r.id == 0 for r in rows)
+    late = jobs.late_posts(spark, tiny, threshold_seconds=7200).collect()
+    assert late and all(
+        r.delay_seconds >= 7200 and int((r.received_at - r.posted_at).total_seconds()) == r.delay_seconds for r in late
+    )
+
+
+def test_name_and_title_variants(spark):
+    from babillard.operators import quality
+
+    # Made-up names: one pair differs by case, one title pair by white space and composition.
+    rows = spark.createDataFrame(
+        [("Ana", "Caf\u00e9"), ("ANA", "cafe\u0301 "), ("Bob", "Th\u00e9"), ("Bob", "Th\u00e9"), (None, "x")], "auteur string, topic string"
+    )
+    assert [tuple(r) for r in quality.case_variants(rows, "auteur").collect()] == [("ana", 2, 2)]
+    assert [tuple(r) for r in quality.title_variants(rows, "topic").collect()] == [("caf\u00e9", 2, 2)]

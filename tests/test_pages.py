@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime
 import re
+from collections import Counter
 from html import escape
 
 import pytest
@@ -14,8 +15,9 @@ from hypothesis import strategies as st
 from babillard.operators import bookmarks as bm
 from babillard.operators import extract
 from babillard.plans import pages as jobs
+from babillard.schema import BOOKMARKS
 from babillard.sources import html
-from babillard.sources.tables import read_table
+from babillard.sources.tables import read_latest, read_table
 
 # Made-up index page: the first link is a pinned dummy; the class must equal
 # topic-date exactly and the link must be a direct child.
@@ -171,11 +173,12 @@ def test_last_block_rule_equals_sequential_replay(spark, small, raw_pages):
     assert sorted((r.page_id, r.pos, r.id) for r in got.collect()) == expected
 
 
-def test_resume_equals_sequential_replay(spark, small, raw_pages):
+def test_resume_equals_sequential_replay(spark, small, raw_pages, tmp_path):
     saved = {r.topic: r.last_id for r in read_table(spark, small, "bookmarks").collect()}
     expected, marks = python_ingest(raw_pages, "max", saved)
-    got = jobs.resume_ingest(spark, small)
+    got = jobs.resume_ingest(spark, small, state=str(tmp_path))
     assert sorted((r.page_id, r.pos, r.id) for r in got.collect()) == expected
+    assert {r.topic: r.last_id for r in read_latest(spark, f"{tmp_path}/bookmarks", BOOKMARKS).collect()} == marks
 
 
 def test_rerun_emits_nothing_and_feed_holds_each_post_once(spark, small, tmp_path):
@@ -420,3 +423,42 @@ def test_run_stopped_before_publishing_is_published_once(spark, small, tmp_path,
     assert second.count() == 0
     published = spark.read.text(f"{state}/feed").count()
     assert published == len(expected)
+
+
+def test_blocks_against_saved_bookmarks(spark, small):
+    saved = {r.topic: r.last_id for r in read_table(spark, small, "bookmarks").collect()}
+    valid = [r for r in jobs.extract_post_blocks(spark, small).collect() if r.error is None]
+    expected = sorted((r.page_id, r.pos, r.id, r.topic, saved.get(r.topic, 0)) for r in valid)
+    assert sorted(tuple(r) for r in jobs.attach_bookmarks(spark, small).collect()) == expected
+    newer = sorted((r.page_id, r.pos) for r in jobs.newer_than_bookmark(spark, small).collect())
+    assert newer == [(page, pos) for page, pos, i, _, last in expected if i > last]
+
+
+def test_last_block_repeats_equal_replay(spark, small):
+    sent = Counter((r.topic, r.id) for r in jobs.new_posts_last_block(spark, small).collect())
+    got = {(r.topic, r.id): r.times for r in jobs.last_block_repeat_emissions(spark, small).collect()}
+    assert got and got == {key: n for key, n in sent.items() if n > 1}
+
+
+def test_error_counts(spark, small):
+    blocks = jobs.extract_post_blocks(spark, small).collect()
+    rows, pages = Counter(r.error for r in blocks), Counter(e for e, _ in {(r.error, r.page_id) for r in blocks})
+    got = {r.error: (r.n, r.pages) for r in jobs.extraction_error_counts(spark, small).collect()}
+    assert got == {error: (n, pages[error]) for error, n in rows.items()}
+
+
+def test_discovered_links(spark, small):
+    """Links directly inside a span of exactly that class count, but for the first of a page."""
+    span = re.compile(r'<span class="topic-date">(.*?)</span>', re.S)
+    expected = set()
+    for r in read_table(spark, small, "index_pages").collect():
+        inside = re.sub("<b>.*?</b>", "", " ".join(span.findall(r.html)), flags=re.S)
+        expected |= {"https://forum.example.com" + href for href in re.findall('href="([^"]+)"', inside)[1:]}
+    assert {r.url for r in jobs.discover_topic_links(spark, small).collect()} == expected
+
+
+def test_pages_to_top_stickers(spark, small):
+    used = Counter(s for r in jobs.ingest_topic_pages(spark, small).collect() for s in r.stickers or [])
+    hosted = [(-n, s) for s, n in used.items() if s.startswith("https://img.stickers.example")]
+    got = sorted(jobs.pages_to_top_stickers(spark, small).collect(), key=lambda r: r["rank"])
+    assert [(-r.n, r.sticker) for r in got] == sorted(hosted)[:15]
