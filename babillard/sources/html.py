@@ -77,9 +77,9 @@ class Element:
 
     def has_class(self, wanted: str) -> bool:
         """Class test of scrapers: one class name matches any of the
-        element's classes; a name with spaces must equal the whole list."""
-        tokens = self.attrs.get("class", "").split()
-        return wanted in tokens or " ".join(tokens) == wanted
+        element's classes; a name with spaces must equal the attribute as written."""
+        classes = self.attrs.get("class", "")
+        return wanted == classes or wanted in classes.split()
 
     def text(self) -> str:
         out: list[str] = []

@@ -462,3 +462,9 @@ def test_pages_to_top_stickers(spark, small):
     hosted = [(-n, s) for s, n in used.items() if s.startswith("https://img.stickers.example")]
     got = sorted(jobs.pages_to_top_stickers(spark, small).collect(), key=lambda r: r["rank"])
     assert [(-r.n, r.sticker) for r in got] == sorted(hosted)[:15]
+
+
+def test_class_lists_must_match_as_written():
+    element = html.Element("div", {"class": "one two "}, None)
+    assert element.has_class("one") and element.has_class("one two ")
+    assert not element.has_class("one two") and not element.has_class("two one")
