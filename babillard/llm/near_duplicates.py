@@ -14,13 +14,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from babillard.llm import flat
 from babillard.llm.exact_duplicates import placed, without
 from babillard.operators.graph import connected_components
-from babillard.session import materialize, new_work_dir, ship_package
+from babillard.session import materialize, ship_package
 
 WORDS = 5
 BANDS, ROWS = 10, 3
@@ -34,7 +34,11 @@ SECTIONS = 64
 DISCOUNT = 0.1
 #: How much the logarithm of its count in a text adds to the weight of a shingle.
 REPEATS = 0.1
-ALL_PAIRS = 8
+#: A text is compared with so many others of each band.  Only in larger groups
+#: can a link be missed, and only if no chain of other links replaces it.
+WINDOW = 128
+#: Rows that one task compares at a time.
+BLOCK = 512
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -146,80 +150,93 @@ class Sampler:
             bands += own
         return [pa.array(nodes, pa.binary()), pa.array(bands, pa.list_(pa.int64()))]
 
-    def similarity(self, left: pa.Array, right: pa.Array) -> np.ndarray:
-        """The weighted Jaccard similarity of each pair of texts."""
-        out = np.zeros(len(left))
-        step = 64
-        for first in range(0, len(left), step):
-            sides = []
-            for column in (left, right):
-                parts = [
-                    (row + start, h, w)
-                    for start, data, offsets in flat.text_slices(column.slice(first, step))
-                    for row, h, w in [weighted(shingles(data, offsets)[2], self.rarity)]
-                ]
-                sides.append([np.concatenate(x) for x in zip(*parts, strict=True)])
-            (row, h, w), (row2, h2, w2) = sides
-            n = min(step, len(left) - first)
-            total = np.bincount(row, w, n) + np.bincount(row2, w2, n)
-            key = np.concatenate((h ^ flat.mix(row.astype(np.uint64) + np.uint64(1)), h2 ^ flat.mix(row2.astype(np.uint64) + np.uint64(1))))
-            rows, weights = np.concatenate((row, row2)), np.concatenate((w, w2))
-            order = np.argsort(key)
-            same = np.flatnonzero(key[order][1:] == key[order][:-1])
-            shared = np.bincount(rows[order[same]], np.minimum(weights[order[same]], weights[order[same + 1]]), n)
-            out[first : first + n] = shared / np.maximum(total - shared, 1e-9)
-        return out
-
-
-def _similar(pairs: DataFrame, texts: DataFrame, sampler: flat.Shared) -> DataFrame:
-    """The (a, b) of ``pairs`` whose full texts are similar enough."""
-    both = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b").select("a", "b", "left", "right")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                found = sampler.value.similarity(batch.column(2), batch.column(3)) >= THRESHOLD
-                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(found))
 
-    return materialize(both.mapInArrow(run, "a binary, b binary"))
+class Neighbours:
+    """Finds links between similar texts in rows sorted by ``block`` and
+    ``bucket``: each text is compared with those before it in its bucket, up to
+    ``WINDOW`` of them.  Texts that are linked already get no further link, so
+    there are never more links than texts."""
+
+    def __init__(self, rarity: np.ndarray):
+        self.rarity = rarity
+
+    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, seen = None, 0
+        for batch in batches:
+            keys = np.stack([batch.column(name).to_numpy() for name in ("block", "bucket")], 1)
+            names = np.array([*batch.column("node").to_pylist(), None], object)[:-1]
+            for first, data, offsets in flat.text_slices(batch.column("text")):
+                n = len(offsets) - 1
+                row, h, weight = weighted(shingles(data, offsets)[2], self.rarity)
+                rows = (keys[first : first + n], names[first : first + n], np.arange(seen, seen + n), np.bincount(row, minlength=n))
+                seen += n
+                old = 0
+                if held is not None:
+                    old = len(held[1])
+                    *rows, h, weight = (np.concatenate(both) for both in zip(held, (*rows, h, weight), strict=True))
+                found, held = self._link(old, *rows, h, weight)
+                yield pa.RecordBatch.from_arrays([pa.array(side, pa.binary()) for side in found], names=["a", "b"])
+
+    @staticmethod
+    def _link(old: int, keys, names, label, sizes, h, weight):
+        """Links of the rows from ``old`` on, and the rows that later ones need."""
+        n, ends = len(names), np.cumsum(sizes)
+        starts = ends - sizes
+        total = np.add.reduceat(weight, starts)
+        new_bucket = np.append(True, (keys[1:] != keys[:-1]).any(1))
+        since = np.maximum(np.maximum.accumulate(np.where(new_bucket, np.arange(n), 0)), np.arange(n) - WINDOW)
+        ids = np.unique(h, return_inverse=True)[1]
+        own = np.zeros(len(h))
+        left, right = [], []
+        for i in range(old, n):
+            j, mine = since[i], slice(starts[i], ends[i])
+            if j == i:
+                continue
+            own[ids[mine]] = weight[mine]
+            others = slice(starts[j], starts[i])
+            shared = np.add.reduceat(np.minimum(own[ids[others]], weight[others]), starts[j:i] - starts[j])
+            own[ids[mine]] = 0
+            similar = j + np.flatnonzero(shared >= THRESHOLD * (total[j:i] + total[i] - shared))
+            linked, first = np.unique(label[similar], return_index=True)
+            left += [names[i]] * len(linked)
+            right += list(names[similar[first]])
+            label[j:i][np.isin(label[j:i], linked)] = label[i]
+        keep = max(since[-1], n - WINDOW)
+        rows = [x[keep:] for x in (keys, names, label, sizes)]
+        return (left, right), (*rows, h[starts[keep] :], weight[starts[keep] :])
 
 
 def links(nodes: DataFrame, docs: DataFrame, sampler: flat.Shared) -> DataFrame:
-    """Pairs (a, b) of similar texts that connect all similar texts.
-
-    Where few texts agree in a band, all of them are compared with each other.
-    Where many do, each is compared with the first; those unlike it are parted
-    by the bands that follow and go on in the same way.  Similar texts agree in
-    several bands and stay together, others soon part, so the number of pairs
-    follows the number of texts."""
-    banded = nodes.select("node", F.posexplode("bands").alias("band", "key"))
-    banded = banded.select("node", "band", F.xxhash64("band", "key").alias("bucket"))
-    sizes = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
-    waiting = materialize(banded.join(sizes, "bucket"))
-    # The texts that share a band with another one are fetched once.
-    wanted = waiting.select("node").distinct().join(nodes.select("node", "place"), "node")
-    path = new_work_dir(docs.sparkSession, "near-duplicates")
-    placed(docs.select("text")).join(wanted, "place").select("node", "text").write.parquet(path)
-    texts = docs.sparkSession.read.parquet(path)
-    found = None
-    while not waiting.isEmpty():
-        first = waiting.groupBy("bucket").agg(F.min("node").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
-        members = waiting.join(first, "bucket")
-        few = members.where(F.col("n") <= ALL_PAIRS).groupBy("bucket").agg(F.array_sort(F.collect_list("node")).alias("all"))
-        few = few.select(F.posexplode("all").alias("i", "a"), "all")
-        led = members.where((F.col("n") > ALL_PAIRS) & (F.col("node") != F.col("a")))
-        led = materialize(led.select("bucket", "band", "a", F.col("node").alias("b")))
-        pairs = few.select("a", F.explode(F.expr("slice(all, i + 2, size(all))")).alias("b")).union(led.select("a", "b"))
-        similar = _similar(pairs.distinct(), texts, sampler)
-        found = similar if found is None else found.union(similar)
-        apart = led.join(similar, ["a", "b"], "left_anti").select(F.col("b").alias("node"), "bucket", F.col("band").alias("last"))
-        apart = apart.join(nodes.select("node", "bands"), "node").select("node", "bucket", "last", F.posexplode("bands").alias("band", "key"))
-        waiting = materialize(
-            apart.where("band > last").select("node", "band", F.xxhash64("bucket", "band", "key").alias("bucket"))
+    """Pairs (a, b) of similar texts that connect similar texts.
+
+    The texts that agree in a band are one bucket.  Buckets are laid end to end,
+    each sorted by the other bands so that the most similar texts are close, and
+    cut into blocks of equal size, which overlap by the reach of a comparison.
+    So a bucket of any size is spread over many tasks, and the work follows the
+    number of texts."""
+    order = ("bucket", "others", "node")
+    banded = nodes.select("node", "place", "bands", F.posexplode("bands").alias("band", "key")).select(
+        "node", "place", F.xxhash64("band", "key").alias("bucket"),
+        F.expr("concat(slice(bands, band + 2, size(bands)), slice(bands, 1, band))").alias("others"),
+    )
+    shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
+    line = materialize(
+        banded.join(shared, "bucket").repartitionByRange(*order).sortWithinPartitions(*order).select(
+            "node", "place", "bucket", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("at")
         )
-    if found is None:
-        return nodes.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
-    return found.distinct()
+    )
+    # One row for each partition: how many rows lie before it.
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = line.groupBy("part").agg(F.count(F.lit(1)).alias("n"), F.min("at").alias("first"))
+    sizes = sizes.select("part", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first")).alias("shift"))
+    blocks = line.join(F.broadcast(sizes), "part").withColumn("at", F.col("at") + F.col("shift")).select(
+        "node", "place", "bucket", "at",
+        F.explode(F.expr(f"sequence(at div {BLOCK}, (at + {WINDOW}) div {BLOCK})")).alias("block"),
+    )
+    rows = placed(docs.select("text")).join(blocks, "place").select("block", "at", "bucket", "node", "text")
+    rows = rows.repartition("block").sortWithinPartitions("block", "at")
+    found = rows.mapInArrow(lambda batches: Neighbours(sampler.value.rarity)(batches), "a binary, b binary")
+    return materialize(found.distinct())
 
 
 def groups(docs: DataFrame) -> DataFrame:

@@ -140,6 +140,20 @@ def test_near_groups_hold_all_similar_pairs(spark, tmp_path, empty):
     assert near_duplicates.groups(empty).count() == 0
 
 
+def test_near_groups_of_many_texts(spark, tmp_path):
+    rng = random.Random(4)
+    # Far more variants of one text than are compared with each other, and as many texts that share half of it.
+    base = [str(rng.randint(0, 10**6)) for _ in range(120)]
+    texts = []
+    for i in range(400):
+        at = rng.randrange(120)
+        texts.append(" ".join(base[:at] + [f"v{i}"] + base[at + 1 :]))
+        texts.append(" ".join(base[:60] + [f"{i}-{k}" for k in range(60)]))
+    rows = near_duplicates.groups(table(spark, tmp_path, texts)).collect()
+    sizes = collections.Counter(r.class_size for r in rows)
+    assert sizes == {400: 400, 1: 400}
+
+
 def brute_spans(text):
     text, found = text or "", []
     for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text):
