@@ -127,7 +127,7 @@ def test_rank_equals_power_iteration(spark, tiny):
 def test_learned_views(spark, small):
     themes = learning.message_topic_model(spark, small).collect()
     topics = {r.topic for r in _posts(spark, small).select("topic").distinct().collect()}
-    assert {r.topic for r in themes} <= topics and len(themes) > 0
+    assert {r.topic for r in themes} == topics and len(themes) == len(topics)
     assert all(0.0 <= r.weight <= 1.0 and r.theme_words for r in themes)
     clusters = learning.author_activity_clusters(spark, small).collect()
     authors = {r.auteur for r in _posts(spark, small).where("auteur IS NOT NULL").select("auteur").distinct().collect()}
