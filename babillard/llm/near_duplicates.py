@@ -4,7 +4,9 @@ A document is the set of its five-word shingles, weighted by how often they
 occur in it and how rare they are in the corpus.  Samples that two documents
 share with the probability of their weighted Jaccard similarity are grouped
 into bands; documents that agree in a band are compared, and groups of similar
-documents are the connected components of the pairs that pass.
+documents are the connected components of the pairs that pass.  Where a band
+holds too many documents to compare each with each, those that could still be
+linked are found by the rarest shingles that they share.
 """
 
 from __future__ import annotations
@@ -34,11 +36,13 @@ SECTIONS = 64
 DISCOUNT = 0.1
 #: How much the logarithm of its count in a text adds to the weight of a shingle.
 REPEATS = 0.1
-#: A text is compared with so many others of each band.  Only in larger groups
-#: can a link be missed, and only if no chain of other links replaces it.
+#: A text is compared with so many others of each band at once; what larger
+#: groups leave open is found by ``distant_links``.
 WINDOW = 128
 #: Rows that one task compares at a time.
 BLOCK = 512
+#: Sums of weights in another order may differ by so much of the whole.
+ROUNDING = 1e-6
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -206,8 +210,9 @@ class Neighbours:
         return (left, right), (*rows, h[starts[keep] :], weight[starts[keep] :])
 
 
-def links(nodes: DataFrame, docs: DataFrame, sampler: flat.Shared) -> DataFrame:
-    """Pairs (a, b) of similar texts that connect similar texts.
+def links(nodes: DataFrame, docs: DataFrame, sampler: flat.Shared) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b) of similar texts that connect similar texts, and the texts
+    (node, place) of buckets too large to compare each text with each.
 
     The texts that agree in a band are one bucket.  Buckets are laid end to end,
     each sorted by the other bands so that the most similar texts are close, and
@@ -219,10 +224,11 @@ def links(nodes: DataFrame, docs: DataFrame, sampler: flat.Shared) -> DataFrame:
         "node", "place", F.xxhash64("band", "key").alias("bucket"),
         F.expr("concat(slice(bands, band + 2, size(bands)), slice(bands, 1, band))").alias("others"),
     )
-    shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
+    shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     line = materialize(
         banded.join(shared, "bucket").repartitionByRange(*order).sortWithinPartitions(*order).select(
-            "node", "place", "bucket", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("at")
+            "node", "place", "bucket", (F.col("n") > WINDOW).alias("crowded"),
+            F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("at"),
         )
     )
     # One row for each partition: how many rows lie before it.
@@ -236,7 +242,80 @@ def links(nodes: DataFrame, docs: DataFrame, sampler: flat.Shared) -> DataFrame:
     rows = placed(docs.select("text")).join(blocks, "place").select("block", "at", "bucket", "node", "text")
     rows = rows.repartition("block").sortWithinPartitions("block", "at")
     found = rows.mapInArrow(lambda batches: Neighbours(sampler.value.rarity)(batches), "a binary, b binary")
-    return materialize(found.distinct())
+    return materialize(found.distinct()), line.where("crowded").select("node", "place").distinct()
+
+
+def rarest(column: pa.Array, rarity: np.ndarray) -> list[pa.Array]:
+    """For each text the total weight of its shingles, and of those that any
+    similar text must share one of: hash and weight from there on, in an order
+    from rare to frequent that is the same for all texts."""
+    totals, hashes, rests = [], [], []
+    for _, data, offsets in flat.text_slices(column):
+        n = len(offsets) - 1
+        row, h, weight = weighted(shingles(data, offsets)[2], rarity)
+        order = np.lexsort((h, -rarity[h & np.uint64(FREQUENCIES - 1)], row))
+        row, h, weight = row[order], h[order], weight[order]
+        total = np.bincount(row, weight, n)
+        before = np.cumsum(weight) - weight
+        rest = total[row] - before + before[np.searchsorted(row, row)]
+        first = rest >= (THRESHOLD - ROUNDING) * total[row]
+        cuts = np.searchsorted(row[first], np.arange(1, n))
+        totals.append(total)
+        hashes += np.split(h[first].view(np.int64), cuts)
+        rests += np.split(rest[first], cuts)
+    return [pa.array(np.concatenate(totals)), pa.array(hashes, pa.list_(pa.int64())), pa.array(rests, pa.list_(pa.float64()))]
+
+
+def alike(left: pa.Array, right: pa.Array, rarity: np.ndarray) -> np.ndarray:
+    """Whether the texts of each pair are similar."""
+    out = np.zeros(len(left), bool)
+    for i, pair in enumerate(zip(left, right, strict=True)):
+        a, b = (text.as_py().encode() for text in pair)
+        found = shingles(np.frombuffer(a + b, np.uint8), np.array([0, len(a), len(a) + len(b)]))[2]
+        row, h, weight = weighted(found, rarity)
+        mine = np.searchsorted(row, 1)
+        _, a, b = np.intersect1d(h[:mine], h[mine:], assume_unique=True, return_indices=True)
+        shared = np.minimum(weight[:mine][a], weight[mine:][b]).sum()
+        out[i] = shared >= THRESHOLD * (weight.sum() - shared)
+    return out
+
+
+def distant_links(crowded: DataFrame, docs: DataFrame, sampler: flat.Shared) -> DataFrame:
+    """Pairs (a, b) of classes that hold similar texts, among the texts of
+    ``crowded`` (node, place, class).
+
+    Of two similar texts, the rarest shingle that they share comes early in
+    both, and what follows it weighs enough in both for the whole to be similar.
+    Texts that meet at such a shingle are compared in full.  Those of one class
+    need no further link: at each shingle, the texts outside its largest class
+    meet the others."""
+    sizes = crowded.groupBy("class").agg(F.count(F.lit(1)).alias("size"))
+    texts = materialize(placed(docs.select("text")).join(crowded, "place").select("node", "class", "text"))
+    entries = flat.add_columns(
+        texts, "total double, hashes array<long>, rests array<double>", lambda column: rarest(column, sampler.value.rarity)
+    )
+    entries = materialize(
+        entries.join(sizes, "class").select("node", "class", "size", "total", F.explode(F.arrays_zip("hashes", "rests")).alias("at"))
+        .select("node", "class", "size", "total", F.col("at.hashes").alias("shingle"), F.col("at.rests").alias("rest"))
+    )
+    several = entries.groupBy("shingle").agg(
+        F.max(F.struct("size", "class"))["class"].alias("largest"), F.min("class").alias("low"), F.max("class").alias("high")
+    )
+    several = several.where("low <> high").select("shingle", "largest")
+    entries = materialize(entries.drop("size").join(several, "shingle"))
+    enough = THRESHOLD / (1 + THRESHOLD) - ROUNDING
+    pairs = entries.where("class <> largest").alias("x").join(entries.alias("y"), "shingle").where(
+        f"""x.class <> y.class and (y.class = y.largest or x.class < y.class)
+        and least(x.rest, y.rest) >= {enough} * (x.total + y.total)"""
+    )
+    pairs = materialize(pairs.select(F.col("x.node").alias("x"), F.col("y.node").alias("y")).distinct())
+    both = pairs.join(texts.toDF("x", "a", "left"), "x").join(texts.toDF("y", "b", "right"), "y").select("a", "b", "left", "right")
+
+    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.select(["a", "b"]).filter(pa.array(alike(batch["left"], batch["right"], sampler.value.rarity)))
+
+    return materialize(both.mapInArrow(similar, "a binary, b binary").distinct())
 
 
 def groups(docs: DataFrame) -> DataFrame:
@@ -257,8 +336,13 @@ def groups(docs: DataFrame) -> DataFrame:
     rows = materialize(rows.drop("text"))
     # Texts with the same words are compared once.
     nodes = materialize(rows.groupBy("node").agg(F.min("place").alias("place"), F.min("bands").alias("bands")))
-    classes = connected_components(links(nodes, docs, sampler))
+    found, crowded = links(nodes, docs, sampler)
+    classes = connected_components(found)
     named = rows.drop("bands").join(classes, "node", "left").withColumn("class", F.coalesce("component", "node"))
+    if not crowded.isEmpty():
+        crowded = materialize(crowded.join(classes, "node", "left").select("node", "place", F.coalesce("component", "node").alias("class")))
+        merged = connected_components(distant_links(crowded, docs, sampler)).toDF("class", "whole")
+        named = named.join(merged, "class", "left").withColumn("class", F.coalesce("whole", "class"))
     named = materialize(named.select("doc_id", "place", "class"))
     heads = named.groupBy("class").agg(
         F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"), F.max(F.struct("doc_id", "place")).alias("keep")

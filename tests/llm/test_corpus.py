@@ -154,6 +154,19 @@ def test_near_groups_of_many_texts(spark, tmp_path):
     assert sizes == {400: 400, 1: 400}
 
 
+def test_near_pairs_among_texts_of_one_template(spark, tmp_path):
+    rng = random.Random(6)
+    # 500 pairs of similar texts; texts of different pairs share only the template, which crowds the bands.
+    template = [str(rng.randint(0, 10**6)) for _ in range(140)]
+    texts = []
+    for i in range(500):
+        both = template + [f"{i}-{k}" for k in range(44)]
+        texts += [" ".join(both + [f"{side}{i}-{k}" for k in range(16)]) for side in "ab"]
+    rng.shuffle(texts)
+    rows = near_duplicates.groups(table(spark, tmp_path, texts)).collect()
+    assert collections.Counter(r.class_size for r in rows) == {2: 1000}
+
+
 def brute_spans(text):
     text, found = text or "", []
     for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text):
