@@ -2,9 +2,10 @@
 
 Strict patterns with checks find what is certain.  Looser patterns propose
 further, overlapping spans, and gradient-boosted trees judge them by their
-format and by what stands around them.  The trees learn from the proposals that
-the strict patterns confirm or refute; a proposal is taken above a threshold
-that is calibrated on proposals not used for learning.  All of it is column
+format and by what stands around them.  The trees learn from certain finds,
+rewritten as people write them loosely, and from proposals that a check refutes;
+a proposal is taken above a threshold that is calibrated on proposals not used
+for learning.  All of it is column
 expressions: texts are read once and nothing is shuffled.
 """
 
@@ -54,6 +55,29 @@ def confirmed(kind: str, hit: str) -> str:
     }[kind]
 
 
+def _rewritten(kind: str, hit: str) -> str:
+    """SQL: a match of the strict pattern in a notation that only the loose one
+    finds, one of several by its hash."""
+    one_of = lambda *ways: f"element_at(array({', '.join(map(repr, ways))}), cast(pmod(xxhash64({hit}), {len(ways)}) as int) + 1)"
+    return {
+        "email": f"regexp_replace({hit}, '@', {one_of('(at)', ' (at) ', '[at]', ' [at] ')})",
+        "card": f"regexp_replace({_digits(hit)}, '([0-9]{{4}})(?=[0-9])', concat('$1', {one_of('.', '/', '  ')}))",
+        "phone": f"regexp_replace(substring({hit}, 2), '[^0-9]+', {one_of(' ', '-', '.', '/')})",
+    }[kind]
+
+
+def _refuted(kind: str, hit: str, before: str, after: str) -> str:
+    """SQL: whether a proposal cannot be of its kind, however it is written."""
+    return {
+        "email": f"not rlike(regexp_replace({hit}, r' ?[(]at[)] ?| ?\\x5Bat\\x5D ?', '@'), r'{PATTERNS['email']}')",
+        "card": f"not ({confirmed('card', hit)})",
+        # Dates, times, parts of longer names, and bare digits that nothing calls a phone number.
+        "phone": f"""not ({confirmed('phone', hit)}) or rlike({hit}, '^(19|20)[0-9]{{2}}[-./ ]?[01][0-9][-./ ]?[0-3][0-9]|:')
+            or rlike({before}, '[A-Za-z0-9_#=.,-]$') or rlike({after}, '^[A-Za-z0-9_=%]')
+            or (rlike({hit}, '^[0-9]+$') and not rlike(lower({before}), '{HINTS['phone']}'))""",
+    }[kind]
+
+
 def _spans(text: str, pattern: str, needs: str, kind: int, check: str) -> str:
     """SQL: the checked matches of ``pattern`` as spans of code points.  The
     pieces between the matches give the positions."""
@@ -124,20 +148,35 @@ def _tree(node) -> str:
 
 def fit(docs: DataFrame, sample: int = 20_000, trees: int = 8, precision: float = 0.99) -> SpanModel:
     """Learn from at most ``sample`` proposals, drawn by a hash of their
-    surroundings.  A proposal counts as personal data when a strict span of
-    its kind lies in it or holds it.  One proposal in four is set aside to find
+    surroundings.  Only those apart from all certain spans count, as only they
+    can be added: right ones are certain finds rewritten in their own
+    surroundings, wrong ones are refuted by a check, and the others, which nobody
+    can tell, are left out.  One proposal in four is set aside to find
     the lowest score at which ``precision`` of them are right; if there is
     none, or one sort of proposals only, the strict spans stay alone."""
-    found = docs.select("text").withColumns({**certain("text"), "proposal": F.explode(F.expr(_proposals("text")))})
-    truth = " or ".join(
-        f"(proposal.kind = {i} and exists({k}, s -> s.start < proposal.end and s.end > proposal.start))" for i, k in enumerate(KINDS)
-    )
+    open_ones = lambda text: f"""filter({_proposals(text)}, p ->
+        not exists(concat({', '.join(KINDS)}), s -> s.start < p.end and s.end > p.start))"""
     hit, before, after = _described("text", "proposal")
+    described = [F.expr("proposal.kind").alias("kind"), F.expr(hit).alias("hit"), F.expr(before).alias("before"), F.expr(after).alias("after")]
+    found = docs.select("text").withColumns(certain("text"))
+    by_kind = lambda sql: "case kind " + " ".join(f"when {i} then {sql(k)}" for i, k in enumerate(KINDS) if k != "ip") + " else null end"
+    wrong = found.withColumn("proposal", F.explode(F.expr(open_ones("text")))).select(F.lit(0.0).alias("label"), *described)
+    wrong = wrong.where("kind = 1 or " + by_kind(lambda k: f"({_refuted(k, 'hit', 'before', 'after')})"))
+    # Twice the context, since a loose match may reach further than the strict one.
+    strict = found.select("text", F.explode(F.expr("concat(email, card, phone)")).alias("s")).selectExpr(
+        "s.kind", "substring(text, s.start + 1, s.end - s.start) as hit",
+        f"substring(text, greatest(1, s.start + 1 - {2 * CONTEXT}), least({2 * CONTEXT}, s.start)) as before",
+        f"substring(text, s.end + 1, {2 * CONTEXT}) as after",
+    )
+    loose = strict.withColumn("hit", F.expr(by_kind(lambda k: _rewritten(k, "hit")))).selectExpr(
+        "kind as true_kind", "length(before) as first", "length(before) + length(hit) as last", "concat(before, hit, after) as text"
+    )
+    right = loose.withColumns(certain("text")).withColumn("proposal", F.explode(F.expr(open_ones("text"))))
+    right = right.where("proposal.start < last and proposal.end > first").select(
+        F.expr("proposal.kind = true_kind").cast("double").alias("label"), *described
+    )
     rows = (
-        found.select(
-            F.expr(truth).cast("double").alias("label"), F.expr("proposal.kind").alias("kind"),
-            F.expr(hit).alias("hit"), F.expr(before).alias("before"), F.expr(after).alias("after"),
-        )
+        wrong.unionByName(right)
         .withColumn("draw", F.xxhash64("kind", "hit", "before", "after"))
         .orderBy("draw", "kind", "hit", "before", "after")
         .limit(sample)

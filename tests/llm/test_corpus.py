@@ -200,6 +200,21 @@ def test_redaction(spark):
     assert [r.text for r in personal_data.redact(docs).collect()] == ["mail <email> or <ip> é", None]
 
 
+def test_loose_notations_are_found(spark):
+    # Made up for the test: none of these belongs to anyone.
+    rng = random.Random(8)
+    number = lambda n: "".join(rng.choice("123456789") for _ in range(n))
+    texts = []
+    for i in range(400):
+        texts.append(f"Please write to person{i}@host{i % 7}.example or call +49 {number(3)} {number(7)} today")
+        texts.append(f"Order {number(12)} of 2024-05-{10 + i % 20} 12:30:{10 + i % 50} has {number(8)} parts, see user@{number(3)}")
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    loose = ["Please write to jane (at) host.example today", "or call 49 171 2345678 today", "Order 584930275816 has parts"]
+    loose = spark.createDataFrame([(t,) for t in loose], "text string")
+    got = [r.text for r in personal_data.redact(loose, personal_data.fit(docs)).collect()]
+    assert got == ["Please write to <email> today", "or call <phone> today", "Order 584930275816 has parts"]
+
+
 def brute_passages(texts, length=200):
     raw = [(t or "").encode() for t in texts]
     seen = collections.Counter(b[i : i + length] for b in raw for i in range(len(b) - length + 1))
