@@ -40,19 +40,42 @@ def terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.concatenate(rows), (np.concatenate(names) & np.uint64(BUCKETS - 1)).astype(np.int64)
 
 
-def _term_sets(column: pa.Array) -> list[pa.Array]:
-    sets = []
+def _term_sets(column: pa.Array, groups: list[str] = GROUPS) -> list[pa.Array]:
+    """The sorted buckets of each text, those of names as often as they occur."""
+    sets, names = [], np.concatenate([*name_buckets(groups), np.empty(0, np.int64)])
     for _, data, offsets in flat.text_slices(column):
         row, bucket = terms(data, offsets)
-        once = np.unique(row * BUCKETS + bucket)
+        once, counts = np.unique(row * BUCKETS + bucket, return_counts=True)
+        once = np.repeat(once, np.where(np.isin(once % BUCKETS, names), counts, 1))
         sets += np.split(once % BUCKETS, np.searchsorted(once, np.arange(1, len(offsets) - 1) * BUCKETS))
     return [pa.array(sets, pa.list_(pa.int64()))]
 
 
-def group_buckets(groups: list[str]) -> np.ndarray:
-    """The bucket of each name."""
-    data = np.frombuffer("".join(groups).encode(), np.uint8)
-    return terms(data, np.cumsum([0, *map(len, groups)]))[1][: len(groups)]
+def name_buckets(groups: list[str]) -> list[np.ndarray]:
+    """The buckets of each name: first the whole word, then its beginnings."""
+    return [terms(np.frombuffer(name.encode(), np.uint8), np.array([0, len(name.encode())]))[1] for name in groups]
+
+
+def swaps(row: np.ndarray, bucket: np.ndarray, groups: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """(buckets of all names, matrix Q): for weights w of these buckets, w Q w is
+    the sum of the squared differences between the scores of each text that holds
+    a name and of its copies with each other name.  What the other words of
+    a text have in common with a name stays in the copy."""
+    names = name_buckets(groups)
+    known = np.unique(np.concatenate([*names, np.empty(0, np.int64)]))
+    has = np.array([np.isin(known, name) for name in names]).reshape(len(names), len(known))
+    inside = np.isin(bucket, known)
+    texts, at = np.unique(row[inside], return_inverse=True)
+    counts = np.zeros((len(texts), len(known)), np.int64)
+    np.add.at(counts, (at, np.searchsorted(known, bucket[inside])), 1)
+    total = np.zeros((len(known), len(known)))
+    for name, own in zip(names, has, strict=True):
+        times = counts[:, np.searchsorted(known, name[0])]
+        others = counts[times > 0] - times[times > 0, None] * own > 0
+        for rest, n in zip(*np.unique(others, axis=0, return_counts=True), strict=True):
+            change = (own & ~rest).astype(float) - (has & ~rest)
+            total += n * change.T @ change
+    return known, total
 
 
 @dataclass
@@ -87,16 +110,16 @@ def learn(
     toxic text counts ``weight`` times, since they are few."""
     row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     bucket = np.concatenate([*sets, np.empty(0, np.int64)])
-    names = group_buckets(groups)
+    names, pull = swaps(row, bucket, groups)
+    once = np.append(True, (np.diff(row) != 0) | (np.diff(bucket) != 0))[: len(row)]
+    row, bucket = row[once], bucket[once]
     used, column, counts = np.unique(bucket, return_inverse=True, return_counts=True)
     keep = (counts >= least) | np.isin(used, names)
     stay = keep[column]
     row, column = row[stay], (np.cumsum(keep) - 1)[column[stay]]
     # A name that no text has still takes part as what another one is swapped for.
     used = np.concatenate((used[keep], np.setdiff1d(names, used)))
-    # Swapping a name changes the score by the difference of two weights.
     at = np.array([np.flatnonzero(used == b)[0] for b in names], np.int64)
-    texts = np.bincount(column, minlength=len(used))[at] / max(1, len(sets))
     bias = float(np.log((label.sum() + 0.5) / (len(label) - label.sum() + 0.5)))
     importance = np.where(label == 1, weight, 1.0)
     weights, squares, bias_square = np.zeros(len(used)), np.full(len(used), 1e-8), 1e-8
@@ -104,10 +127,8 @@ def learn(
         odds = bias + np.bincount(row, weights[column], len(sets))
         error = (1 / (1 + np.exp(-np.clip(odds, -50, 50))) - label) * importance / max(1, len(sets))
         slope = np.bincount(column, error[row], len(used))
-        if len(at):
-            # Sum over the texts of name i and all other names j of (w_i - w_j)^2.
-            pull = texts[:, None] + texts[None, :]
-            slope[at] += 2 * swap / len(at) * (pull * (weights[at][:, None] - weights[at][None, :])).sum(1)
+        if len(at) and len(sets):
+            slope[at] += 2 * swap / len(groups) / len(sets) * (pull @ weights[at])
         squares += slope**2
         step = rate / np.sqrt(squares)
         weights -= step * slope
@@ -121,7 +142,9 @@ def learn(
 def fit(docs: DataFrame, labels: DataFrame, sample: int = 8000, held_out: int = 0, **options) -> ToxicityModel:
     """Learn from at most ``sample`` labelled documents (``labels.toxic``);
     ``options`` go to ``learn``.  Without any, every text scores one half."""
-    rows = flat.add_columns(labelled.sample(docs, labels, "toxic", sample, held_out), "terms array<long>", _term_sets)
+    groups = options.get("groups", GROUPS)
+    rows = labelled.sample(docs, labels, "toxic", sample, held_out)
+    rows = flat.add_columns(rows, "terms array<long>", lambda texts: _term_sets(texts, groups))
     table = rows.select("label", "terms").toArrow()
     sets = [t.values.to_numpy() for t in table.column("terms")]
     return learn(sets, table.column("label").to_numpy(), **options)

@@ -286,5 +286,14 @@ def test_group_names_do_not_make_a_text_toxic():
     assert fair[0] < plain[0] and fair[0] < 0.5 < fair[1]
 
 
+def test_long_group_names_can_be_swapped():
+    # Made up for the test: insults that happen to name one group.
+    data = ["you idiot immigrants go away"] * 30 + ["nice day in the park"] * 60 + ["christians read books"] * 30
+    sets = [s.values.to_numpy() for s in toxicity._term_sets(pa.array(data))[0]]
+    label = np.array([1] * 30 + [0] * 90)
+    scores = toxicity.learn(sets, label, swap=10.0).score(pa.array(["immigrants read books", "christians read books", "you idiot"]))
+    assert abs(scores[0] - scores[1]) < 0.02 and scores[0] < 0.5 < scores[2]
+
+
 def test_vocabulary_comes_from_the_environment():
     assert tokenizer.default_vocabulary().startswith(os.environ["TOKENIZER_DIR"])
