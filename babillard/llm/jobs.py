@@ -17,7 +17,10 @@ from babillard.llm import (
     quality_model,
     quality_rules,
     repeated_passages,
+    shared_passages,
+    target_resampling,
     toxicity,
+    vector_codes,
 )
 from babillard.llm.tokenizer import default_vocabulary
 from babillard.sources.tables import table_path
@@ -106,6 +109,25 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _scored(quality_model.score(docs, model), 0.3)
 
 
+def target_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """The tenth of the documents drawn for their resemblance to the benchmark
+    texts, and the scores of all."""
+    rows = target_resampling.draw(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return rows.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as eight small codes, and how far they are off."""
+    rows = vector_codes.compress(table(spark, folder, "embeddings"))
+    return rows.select("vec_id", "code", "error", "label_error", F.col("codebooks").alias("codebooks_sha256"))
+
+
+def later_copies_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of an earlier one."""
+    rows = shared_passages.remove(table(spark, folder, "documents"))
+    return rows.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def _scored(rows: DataFrame, threshold: float) -> DataFrame:
     return rows.select(
         "doc_id",

@@ -1,14 +1,14 @@
 """A modified Kneser-Ney word model that scores texts.
 
 Spark counts words and pairs of neighbouring words.  The model is a set of
-files of sorted hashes with their counts, cut by hash range, in the shared
-folder; tasks map them into memory and look up by binary search, so that only
-the pages they touch are read and no task holds the model.
+files of sorted hashes with their counts in the shared folder; tasks map them
+into memory and look up by binary search, so that only the pages they touch are
+read and no task holds the model.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,14 +17,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from babillard.llm import flat
-from babillard.llm.hash_files import HashTable, mounted, ranges, save
-from babillard.session import materialize, new_work_dir, ship_package
+from babillard.llm.hash_files import HashTable, halves, mounted, ranges, store, whole
+from babillard.session import new_work_dir, ship_package
 
 START, END = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
-SHARD_TOKENS = 1 << 20
+SHARD_BYTES = 12 << 20
 CHUNK_TOKENS = 4 << 20
-BLOCK = "kind int, shard int, keys binary, counts binary"
+BLOCK = "shard int, keys binary, counts binary"
 HALF = np.uint64(32)
+#: What is counted for each word while pairs are stored: occurrences before
+#: another word; words seen after it once, twice, three, four and more times;
+#: words seen before it.
+FACTS = 7
 
 
 def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -35,14 +39,6 @@ def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.insert(hashes, bounds[1:], END), bounds + np.arange(len(bounds))
 
 
-def pairs(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """One key for each word and the one before it, ``START`` for the first."""
-    before = np.empty_like(words)
-    before[1:] = words[:-1]
-    before[bounds[:-1]] = START
-    return before >> HALF << HALF | words >> HALF
-
-
 def spread(keys: np.ndarray) -> np.ndarray:
     """Pair keys in an order that no frequent word can crowd; ``gather`` undoes it."""
     keys = keys * np.uint64(0x9E3779B97F4A7C15)
@@ -53,45 +49,49 @@ def gather(keys: np.ndarray) -> np.ndarray:
     return (keys ^ keys >> HALF) * np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
 
-def _blocks(kind: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> Iterator[tuple]:
-    """Sorted ``keys`` with their rows of ``counts``, cut into hash ranges."""
-    for shard, a, b in ranges(keys, shards):
-        yield kind, shard, keys[a:b].tobytes(), counts[a:b].astype(np.uint32).tobytes()
+def numbers(names: np.ndarray, table: HashTable) -> np.ndarray:
+    """The 32-bit numbers of words in pairs, given their sorted hashes: 0 for
+    unknown words, 1 for ``START``, and from 2 on their place in ``table``.  From
+    four billion different words on, some share a number."""
+    place = table.places(names)
+    number = np.where(place < 0, 0, 2 + place % (2**32 - 2))
+    return np.where(names == START, 1, number).astype(np.uint64)
 
 
-def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct sorted keys with the sums of their rows of counts."""
-    if not len(keys):
-        return keys, counts
-    order = np.argsort(keys)
-    keys, counts = keys[order], counts[order]
-    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-    return keys[first], np.add.reduceat(counts.astype(np.int64), first)
+def pairs(words: np.ndarray, bounds: np.ndarray, table: HashTable) -> np.ndarray:
+    """One key for each word and the one before it, ``START`` for the first."""
+    names, which = np.unique(np.append(words, START), return_inverse=True)
+    number = numbers(names, table)[which]
+    before = np.empty_like(words)
+    before[1:] = number[:-2]
+    before[bounds[:-1]] = number[-1]
+    return spread(before << HALF | number[:-1])
 
 
-def _table(rows: list[tuple]) -> pa.RecordBatch:
-    types = (pa.int32(), pa.int32(), pa.binary(), pa.binary())
-    columns = zip(*rows, strict=True) if rows else [[]] * 4
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["kind", "shard", "keys", "counts"])
+def _rows(keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
+    """Sorted ``keys`` with their rows of ``counts``, one row for each hash range."""
+    rows = [(s, keys[a:b].tobytes(), counts[a:b].T.tobytes()) for s, a, b in ranges(keys, shards)]
+    columns = zip(*rows, strict=True) if rows else [[]] * 3
+    kinds = (pa.int32(), pa.binary(), pa.binary())
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["shard", "keys", "counts"])
 
 
-def _read(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+def _summed(table: pa.Table, width: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct sorted keys of one hash range with the sums of their counts."""
     keys = np.frombuffer(b"".join(table.column("keys").to_pylist()), np.uint64)
-    return _summed(keys, np.frombuffer(b"".join(table.column("counts").to_pylist()), np.uint32).reshape(-1, width))
-
-
-#: Columns of the word files: occurrences; occurrences before another word;
-#: words seen after it once, twice and more often; words seen before it.
-WORD_COLUMNS = 6
+    counts = np.concatenate([np.frombuffer(c.as_py(), np.int64).reshape(width, -1) for c in table.column("counts")], 1)
+    order = np.argsort(keys)
+    keys, first = np.unique(keys[order], return_index=True)
+    return keys, np.add.reduceat(counts[:, order], first, 1).T
 
 
-def _discounts(n: list[int]) -> list[float]:
+def _discounts(n: list[int]) -> tuple[float, ...]:
     """What is taken off counts of one, two and more, from how many keys have
     the counts one to four; one half each where these are too few to tell."""
     if not all(n):
-        return [0.5, 0.5, 0.5]
+        return 0.5, 0.5, 0.5
     y = n[0] / (n[0] + 2 * n[1])
-    return [min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.05), k - 0.05) for k in (1, 2, 3)]
+    return tuple(min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.05), k - 0.05) for k in (1, 2, 3))
 
 
 @dataclass
@@ -102,16 +102,20 @@ class LanguageModel:
     shards: int
     tokens: int
     words: int
-    pair_types: int
-    pair_discounts: list[float]
-    word_discounts: list[float]
-    rest: float  # probability that the lowest order leaves to all words alike
-
-    def _table(self, name: str, width: int) -> HashTable:
+    pair_types: int = 0
+    pair_discounts: tuple[float, ...] = ()
+    word_discounts: tuple[float, ...] = ()
+    rest: float = 1.0  # probability that the lowest order leaves to all words alike
+
+    def table(self, name: str, width: int) -> HashTable:
+        """One of the tables ``words`` (occurrences), ``pairs`` (occurrences) and
+        ``facts`` (occurrences before another word; words seen after it once,
+        twice and more often; words seen before it)."""
         return self.__dict__.setdefault(f"_{name}", HashTable(self.folder, name, self.shards, width))
 
-    def _parts(self, counts: np.ndarray, discounts: list[float]) -> np.ndarray:
-        return counts - np.array([0.0, *discounts])[np.minimum(counts, 3)]
+    @staticmethod
+    def _less(counts: np.ndarray, discounts: tuple[float, ...]) -> np.ndarray:
+        return counts - np.array([0.0, *discounts])[np.minimum(counts, 3).astype(np.int64)]
 
     def score(self, column: pa.Array) -> list[np.ndarray]:
         """Per text: tokens, known tokens, log10 probability under smoothed
@@ -120,18 +124,18 @@ class LanguageModel:
         for _, data, offsets in flat.text_slices(column):
             words, bounds = tokens(data, offsets)
             names, which = np.unique(np.append(words, START), return_inverse=True)
-            table = self._table("words", WORD_COLUMNS).first(names)
-            count, context, once, twice, more, before = table.T
+            count, facts = whole(self.table("words", 2).first(names)), self.table("facts", 6).first(names)
+            context, (once, twice, more, before) = whole(facts[:, :2]), facts[:, 2:].T
             plain = np.log10((count + 0.5) / (self.tokens + 0.5 * (self.words + 1)))
-            lower = self._parts(before, self.word_discounts) / max(1, self.pair_types) + self.rest / (self.words + 1)
+            lower = self._less(before, self.word_discounts) / max(1, self.pair_types) + self.rest / (self.words + 1)
             d1, d2, d3 = self.pair_discounts
             left = np.where(context > 0, (d1 * once + d2 * twice + d3 * more) / np.maximum(context, 1), 1.0)
             now, last = which[:-1], np.empty(len(words), np.int64)
             last[1:] = now[:-1]
             last[bounds[:-1]] = which[-1]
-            keys, pair = np.unique(spread(pairs(words, bounds)), return_inverse=True)
-            seen = self._table("pairs", 1).first(keys)[:, 0][pair]
-            p = self._parts(seen, self.pair_discounts) / np.maximum(context[last], 1) + left[last] * lower[now]
+            keys, pair = np.unique(pairs(words, bounds, self.table("words", 2)), return_inverse=True)
+            seen = self.table("pairs", 1).first(keys)[:, 0].astype(np.uint32).view(np.float32).astype(np.float64)[pair]
+            p = self._less(seen, self.pair_discounts) / np.maximum(context[last], 1) + left[last] * lower[now]
             out.append(
                 [
                     np.diff(bounds), flat.per_row(count[now] > 0, bounds), flat.per_row(plain[now], bounds),
@@ -141,109 +145,101 @@ class LanguageModel:
         return [np.concatenate(x) for x in zip(*out, strict=True)]
 
 
-def _count(shards: int):
-    """Counts of words and pairs, one set of blocks per few million tokens."""
+def _count(shards: int, keys_of: Callable[[np.ndarray, np.ndarray], np.ndarray]):
+    """How often each key occurs, one set of rows per few million tokens."""
 
-    def blocks(words: list[np.ndarray], both: list[np.ndarray]) -> pa.RecordBatch:
-        rows: list[tuple] = []
-        for kind, parts in ((0, words), (1, both)):
-            keys, counts = np.unique(np.concatenate(parts), return_counts=True)
-            rows += _blocks(kind, keys, counts, shards)
-        return _table(rows)
+    def counted(parts: list[np.ndarray]) -> pa.RecordBatch:
+        keys, counts = np.unique(np.concatenate(parts), return_counts=True)
+        return _rows(keys, counts[:, None], shards)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, both, held = [], [], 0
+        parts, held = [], 0
         for batch in batches:
             for _, data, offsets in flat.text_slices(batch.column(0)):
-                w, bounds = tokens(data, offsets)
-                words.append(w)
-                both.append(spread(pairs(w, bounds)))
-                held += len(w)
+                parts.append(keys_of(*tokens(data, offsets)))
+                held += len(parts[-1])
                 if held >= CHUNK_TOKENS:
-                    yield blocks(words, both)
-                    words, both, held = [], [], 0
+                    yield counted(parts)
+                    parts, held = [], 0
         if held:
-            yield blocks(words, both)
+            yield counted(parts)
 
     return run
 
 
-def _store_pairs(folder: str, shards: int):
-    """Store one hash range of pairs; pass on what it says about words."""
-
-    def run(table: pa.Table) -> pa.Table:
-        shard = table.column("shard")[0].as_py()
-        keys, counts = _read(table, 1)
-        save(folder, "pairs", shard, keys, counts.astype(np.uint32))
-        counts, keys = counts[:, 0], gather(keys)
-        facts = np.zeros((2 * len(keys), WORD_COLUMNS), np.uint32)
-        facts[: len(keys), 1] = counts
-        facts[np.arange(len(keys)), 1 + np.minimum(counts, 3)] = 1
-        facts[len(keys) :, 5] = 1
-        names = np.concatenate((keys >> HALF << HALF, keys << HALF))
-        rows = list(_blocks(2, *_summed(names, facts), shards))
-        sizes = np.bincount(np.minimum(counts, 5), minlength=6)
-        rows.append((3, -1, np.array([len(keys), *sizes[1:5]], np.int64).tobytes(), b""))
-        return pa.Table.from_batches([_table(rows)])
+def _numbers(**values: int) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({k: pa.array([int(v)]) for k, v in values.items()})
 
-    return run
 
+def _words(table: pa.Table) -> tuple[np.ndarray, np.ndarray, pa.RecordBatch]:
+    keys, counts = _summed(table)
+    return keys, halves(counts[:, 0]), _numbers(tokens=counts.sum(), words=len(keys))
 
-def _store_words(folder: str):
-    """Store one hash range of words with all that is known about them."""
-
-    def run(table: pa.Table) -> pa.Table:
-        shard = table.column("shard")[0].as_py()
-        kinds = np.array(table.column("kind"))
-        keys, counts = _read(table.filter(pa.array(kinds == 0)), 1)
-        names, facts = _read(table.filter(pa.array(kinds == 2)), WORD_COLUMNS)
-        # START is no token but stands before words.
-        extra = np.setdiff1d(np.array([START]) >> HALF << HALF, keys >> HALF << HALF)
-        extra = extra[np.isin(extra, names)]
-        at = np.searchsorted(keys, extra)
-        keys, counts = np.insert(keys, at, START), np.insert(counts[:, 0] if len(counts) else np.empty(0, np.int64), at, 0)
-        rows = np.zeros((len(keys), WORD_COLUMNS), np.int64)
-        if len(names):
-            rows[:] = facts[np.minimum(np.searchsorted(names, keys >> HALF << HALF), len(names) - 1)]
-        rows[:, 0] = counts
-        save(folder, "words", shard, keys, rows.astype(np.uint32))
-        sizes = np.bincount(np.minimum(rows[:, 5], 5), minlength=6)
-        totals = [counts.sum(), (counts > 0).sum(), rows[:, 5].sum(), *sizes[1:5], (rows[:, 5] > 2).sum()]
-        return pa.Table.from_batches([_table([(4, shard, np.array(totals, np.int64).tobytes(), b"")])])
 
-    return run
+def _pairs(words: HashTable, shards: int):
+    """The pairs of one hash range, and what they say about words."""
+
+    def combine(table: pa.Table) -> tuple[np.ndarray, np.ndarray, pa.RecordBatch]:
+        keys, counts = _summed(table)
+        counts, both = counts[:, 0], gather(keys)
+        sides = [np.unique(side, return_inverse=True) for side in (both >> HALF, both & np.uint64(0xFFFFFFFF))]
+        left, right = np.zeros((len(sides[0][0]), FACTS), np.int64), np.zeros((len(sides[1][0]), FACTS), np.int64)
+        np.add.at(left[:, 0], sides[0][1], counts)
+        np.add.at(left, (sides[0][1], np.minimum(counts, 5)), 1)
+        right[:, -1] = np.bincount(sides[1][1])
+        names = [
+            np.concatenate((np.repeat(START, np.count_nonzero(side == 1)), words.keys_at(side[side > 1].astype(np.int64) - 2)))
+            for side, _ in sides
+        ]
+        names, facts = np.concatenate(names), np.concatenate((left, right))
+        order = np.argsort(names)
+        # Above 16 million, counts are right to seven digits, which is enough for a quotient.
+        return keys, counts.astype(np.float32).view(np.uint32), _rows(names[order], facts[order], shards)
+
+    return combine
 
 
-def _totals(blocks: DataFrame, width: int) -> list[int]:
+def _facts(table: pa.Table) -> tuple[np.ndarray, np.ndarray, pa.RecordBatch]:
+    keys, facts = _summed(table, FACTS)
+    after, before = facts[:, 1:6], facts[:, 6]
+    stored = np.concatenate((halves(facts[:, 0]), after[:, :2], after[:, 2:].sum(1, keepdims=True), before[:, None]), 1)
+    sizes = {f"pairs{i + 1}": after[:, i].sum() for i in range(4)} | {f"words{i}": (before == i).sum() for i in range(1, 5)}
+    return keys, stored, _numbers(**sizes, types=before.sum(), frequent=(before > 2).sum())
+
+
+SIZES = ", ".join(f"{name} long" for name in [*(f"pairs{i}" for i in range(1, 5)), *(f"words{i}" for i in range(1, 5)), "types", "frequent"])
+
+
+def _totals(rows: DataFrame) -> dict[str, int]:
     """Sums over the few numbers that every hash range reports."""
-    total = np.zeros(width, np.int64)
-    for row in blocks.select("keys").toLocalIterator():
-        total += np.frombuffer(bytes(row[0]), np.int64)
-    return total.tolist()
+    sums = rows.agg(*(F.sum(c).alias(c) for c in rows.columns)).first()
+    return {k: v or 0 for k, v in sums.asDict().items()}
 
 
 def train(docs: DataFrame, folder: str | None = None) -> LanguageModel:
     """Count the whole texts of ``docs`` and store the model in ``folder``, by
     default a new one in the shared folder.  The number of hash ranges follows
-    the size of the texts.  Null and empty texts are a lone end.
-
-    Words are told apart by 64 bits of their hash, in pairs by 32."""
+    the size of the texts.  Null and empty texts are a lone end."""
     spark = docs.sparkSession
     ship_package(spark)
     folder = mounted(folder or new_work_dir(spark, "language-model"))
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    texts = docs.select("text")
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = 1
-    while shards * SHARD_TOKENS * 6 < size:
+    while shards * SHARD_BYTES < size:
         shards *= 2
-    counted = materialize(docs.select("text").mapInArrow(_count(shards), BLOCK))
-    told = materialize(counted.where("kind = 1").groupBy("shard").applyInArrow(_store_pairs(folder, shards), BLOCK))
-    words = counted.where("kind = 0").unionByName(told.where("kind = 2"))
-    stored = materialize(words.groupBy("shard").applyInArrow(_store_words(folder), BLOCK))
-    _, *pair_sizes = _totals(told.where("kind = 3"), 5)
-    n_tokens, n_words, pair_types, n1, n2, n3, n4, more = _totals(stored, 8)
-    discounts = _discounts([n1, n2, n3, n4])
-    rest = (discounts[0] * n1 + discounts[1] * n2 + discounts[2] * more) / pair_types if pair_types else 1.0
-    return LanguageModel(folder, shards, n_tokens, n_words, pair_types, _discounts(pair_sizes), discounts, rest)
+    counted = texts.mapInArrow(_count(shards, lambda words, _: words), BLOCK)
+    model = LanguageModel(folder, shards, **_totals(store(counted, folder, "words", shards, _words, "tokens long, words long")))
+    table = HashTable(folder, "words", shards, 2)
+    counted = texts.mapInArrow(_count(shards, lambda words, bounds: pairs(words, bounds, table)), BLOCK)
+    told = store(counted, folder, "pairs", shards, _pairs(table, shards), BLOCK)
+    n = _totals(store(told, folder, "facts", shards, _facts, SIZES))
+    model.pair_types = n["types"]
+    model.pair_discounts, model.word_discounts = (_discounts([n[f"{kind}{i}"] for i in range(1, 5)]) for kind in ("pairs", "words"))
+    if n["types"]:
+        d1, d2, d3 = model.word_discounts
+        model.rest = (d1 * n["words1"] + d2 * n["words2"] + d3 * n["frequent"]) / n["types"]
+    return model
 
 
 def score(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from babillard.llm import flat
-from babillard.llm.hash_files import HashTable, mounted, ranges, save
+from babillard.llm.hash_files import HashTable, mounted, ranges, store
 from babillard.session import materialize, new_work_dir, ship_package
 
 LENGTH, GRAM = 200, 32
@@ -153,15 +153,12 @@ def _anchors(shards: int):
     return run
 
 
-def _store_anchors(folder: str):
-    def run(table: pa.Table) -> pa.Table:
-        keys, which = np.unique(_joined(table, "keys", np.uint64), return_inverse=True)
-        counts = np.bincount(which, _joined(table, "sizes", np.uint32)).astype(np.int64)
-        often = counts > 1
-        save(folder, "anchors", table.column("shard")[0].as_py(), keys[often], np.minimum(counts[often], 2**32 - 1).astype(np.uint32))
-        return pa.Table.from_batches([_table([])])
-
-    return run
+def _frequent(table: pa.Table) -> tuple[np.ndarray, np.ndarray, None]:
+    """The anchors of one shard that occur more than once."""
+    keys, which = np.unique(_joined(table, "keys", np.uint64), return_inverse=True)
+    counts = np.bincount(which, _joined(table, "sizes", np.uint32)).astype(np.int64)
+    often = counts > 1
+    return keys[often], np.minimum(counts[often], 2**32 - 1), None
 
 
 def _candidates(anchors: HashTable):
@@ -257,14 +254,11 @@ def _merge(shards: int):
     return run
 
 
-def _store_intervals(folder: str):
-    def run(table: pa.Table) -> pa.Table:
-        keys, runs = _joined(table, "keys", np.uint64), _joined(table, "sizes", np.uint32).reshape(-1, 2)
-        order = np.argsort(keys)
-        save(folder, "repeats", table.column("shard")[0].as_py(), keys[order], runs[order])
-        return pa.Table.from_batches([_table([])])
-
-    return run
+def _ordered(table: pa.Table) -> tuple[np.ndarray, np.ndarray, None]:
+    """The runs of one shard by the name of their block."""
+    keys, runs = _joined(table, "keys", np.uint64), _joined(table, "sizes", np.uint32).reshape(-1, 2)
+    order = np.argsort(keys)
+    return keys[order], runs[order], None
 
 
 def _remove(repeats: HashTable):
@@ -312,12 +306,12 @@ def repeats(docs: DataFrame, folder: str | None = None) -> HashTable:
     shards = 1
     while shards * SHARD_BYTES < size:
         shards *= 2
-    texts.mapInArrow(_anchors(shards), ROWS).groupBy("shard").applyInArrow(_store_anchors(folder), ROWS).count()
+    store(texts.mapInArrow(_anchors(shards), ROWS), folder, "anchors", shards, _frequent, ROWS).count()
     anchors = HashTable(folder, "anchors", shards, 1)
     found = materialize(texts.mapInArrow(_candidates(anchors), ROWS).groupBy("shard").applyInArrow(_search(shards), ROWS))
     merged = found.where(F.col("kind") == PASSAGES).groupBy("shard").applyInArrow(_merge(shards), ROWS)
     runs = found.where(F.col("kind") == INTERVALS).unionByName(merged)
-    runs.groupBy("shard").applyInArrow(_store_intervals(folder), ROWS).count()
+    store(runs, folder, "repeats", shards, _ordered, ROWS).count()
     return HashTable(folder, "repeats", shards, 2)
 
 
