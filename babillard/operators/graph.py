@@ -9,18 +9,65 @@ lineage and lets a job survive the loss of executors.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from babillard.session import materialize
+from babillard.session import materialize, ship_package
+
+#: Edges that one task looks at together.
+EDGES = 1 << 19
+
+
+def smallest_in_reach(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
+    """For each of ``n`` nodes the smallest one connected to it by edges between
+    ``a`` and ``b``."""
+    low = np.arange(n)
+    while True:
+        best = np.minimum(low[a], low[b])
+        new = low.copy()
+        for side in (a, b, low[a], low[b]):
+            np.minimum.at(new, side, best)
+        new = new[new]
+        if (new == low).all():
+            return low
+        low = new
+
+
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Edges replaced, as far as one task sees them, by one from each node to the
+    smallest in reach."""
+
+    def stars(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        edges = pa.Table.from_batches(held)
+        kind = edges.schema.field("a").type
+        ends = np.array([*edges["a"].to_pylist(), *edges["b"].to_pylist()], object)
+        names, which = np.unique(ends, return_inverse=True)
+        low = smallest_in_reach(*np.split(which, 2), len(names))
+        apart = np.flatnonzero(low != np.arange(len(low)))
+        return pa.RecordBatch.from_arrays([pa.array(names[x].tolist(), kind) for x in (apart, low[apart])], names=["a", "b"])
+
+    held, n = [], 0
+    for batch in batches:
+        held.append(batch)
+        n += batch.num_rows
+        if n >= EDGES:
+            yield stars(held)
+            held, n = [], 0
+    if n:
+        yield stars(held)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of the undirected ``edges`` (a, b):
-    component is the smallest node that can be reached.  Nodes may be of any
-    type that Spark can order.
+    component is the smallest node that can be reached.  Nodes may be numbers,
+    strings or binary.
 
-    Every step hangs each node's neighbours on the smallest one in reach, in
+    Each task first connects what its own edges connect, which leaves little for
+    the steps over all of them.  Every step hangs each node's neighbours on the smallest one in reach, in
     turn those above the node and those below it, until the edges form stars
     around the components' smallest nodes.  That takes a number of steps in
     the order of the logarithm of the longest path, and no step holds more
@@ -28,9 +75,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with one row for that node."""
     loops = edges.select("a").union(edges.select("b")).distinct().toDF("node")
     nodes = materialize(loops)
-    stars = materialize(
-        edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    )
+    ship_package(edges.sparkSession)
+    stars = materialize(edges.select("a", "b").mapInArrow(_stars, edges.select("a", "b").schema).distinct())
     before = None
     while True:
         both = stars.union(stars.select("b", "a")).toDF("u", "v")

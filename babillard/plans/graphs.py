@@ -14,13 +14,13 @@ def author_topic_components(spark: SparkSession, folder: str) -> DataFrame:
     author to the titles posted in.  component = the smallest author name of
     the group; size = its number of authors."""
     posts = read_table(spark, folder, "forum_posts").where(F.col("auteur").isNotNull())
-    author = F.struct(F.lit(0).alias("kind"), F.col("auteur").alias("name"))
-    title = F.struct(F.lit(1).alias("kind"), F.coalesce("topic", F.lit("")).alias("name"))
+    author = F.concat(F.lit("0"), "auteur")
+    title = F.concat(F.lit("1"), F.coalesce("topic", F.lit("")))
     # Authors sort before titles, so a group is named after its smallest author.
     labels = (
         graph.connected_components(posts.select(author.alias("a"), title.alias("b")).distinct())
-        .where("node.kind = 0")
-        .select(F.col("node.name").alias("auteur"), F.col("component.name").alias("component"))
+        .where(F.col("node").startswith("0"))
+        .select(F.expr("substring(node, 2)").alias("auteur"), F.expr("substring(component, 2)").alias("component"))
     )
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select("auteur", "component", "size")
