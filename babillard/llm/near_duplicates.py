@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from babillard.llm import flat
 from babillard.llm.exact_duplicates import placed, without
 from babillard.operators.graph import connected_components
+from babillard.operators.skew import join_groups
 from babillard.session import materialize, ship_package
 
 WORDS = 5
@@ -224,7 +225,11 @@ def links(nodes: DataFrame, docs: DataFrame, sampler: flat.Shared) -> tuple[Data
         "node", "place", F.xxhash64("band", "key").alias("bucket"),
         F.expr("concat(slice(bands, band + 2, size(bands)), slice(bands, 1, band))").alias("others"),
     )
-    shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    name = F.xxhash64("node")
+    shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(name).alias("x"), F.sum(F.shiftright(name, 24)).alias("y"))
+    # Similar texts mostly meet in several bands: buckets of the same texts are compared once.
+    own = F.when(F.col("n") > WINDOW, F.col("bucket"))
+    shared = shared.where("n > 1").groupBy("n", "x", "y", own).agg(F.min("bucket").alias("bucket")).select("bucket", "n")
     line = materialize(
         banded.join(shared, "bucket").repartitionByRange(*order).sortWithinPartitions(*order).select(
             "node", "place", "bucket", (F.col("n") > WINDOW).alias("crowded"),
@@ -347,7 +352,7 @@ def groups(docs: DataFrame) -> DataFrame:
     heads = named.groupBy("class").agg(
         F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"), F.max(F.struct("doc_id", "place")).alias("keep")
     )
-    return named.join(heads, "class").select(
+    return join_groups(named, materialize(heads), ["class"], "class_size").select(
         "doc_id", "place", "class_id", "class_size", (F.col("place") == F.col("keep.place")).alias("kept")
     )
 
