@@ -36,6 +36,11 @@ LOOSE = {
     "number": r"(?:\G|(?<![0-9]))[0-9](?:[\x20()./:-]{0,2}[0-9]){6,}+",
 }
 CONTEXT = 24
+#: Long texts are searched in blocks of at least so many characters.  A block
+#: ends at white space that no match can hold: any but a plain space, or a space
+#: between a letter and something other than an opening bracket.
+BLOCK = 2000
+BLOCKS = rf"(?s).{{1,{BLOCK}}}.*?(?:(?=[\t-\r])|(?<=[A-Za-z])(?=\x20[^(\x5B])|\z)"
 HINTS = {"email": "mail|contact|write", "ip": "ip|host|server|address", "card": "card|visa|credit|pay", "phone": "tel|phone|call|fax|mobile"}
 
 SPAN = "struct<kind:int,start:int,end:int>"
@@ -93,11 +98,14 @@ def _spans(text: str, pattern: str, needs: str, kind: int, check: str) -> str:
         a -> a.found), cast(array() as array<{SPAN}>))"""
 
 
-def certain(text: str) -> dict[str, Column]:
-    """The spans of each kind that the strict patterns find in column ``text``."""
-    return {
-        kind: F.expr(_spans(text, PATTERNS[kind], NEEDS[kind], i, confirmed(kind, "x.hit"))) for i, kind in enumerate(KINDS)
-    }
+def _certain(text: str) -> str:
+    """SQL: all spans that the strict patterns find in ``text``."""
+    return f"concat({', '.join(_spans(text, PATTERNS[k], NEEDS[k], i, confirmed(k, 'x.hit')) for i, k in enumerate(KINDS))})"
+
+
+def _open(text: str, spans: str) -> str:
+    """SQL: the proposals in ``text`` that overlap none of ``spans``."""
+    return f"filter({_proposals(text)}, p -> not exists({spans}, s -> s.start < p.end and s.end > p.start))"
 
 
 def _features(kind: int, hit: str, before: str, after: str) -> list[str]:
@@ -123,11 +131,29 @@ def _proposals(text: str) -> str:
         s, named_struct('kind', 2, 'start', s.start, 'end', s.end), named_struct('kind', 3, 'start', s.start, 'end', s.end)))))"""
 
 
-def _described(text: str, span: str) -> list[str]:
-    hit = f"substring({text}, {span}.start + 1, {span}.end - {span}.start)"
-    before = f"substring({text}, greatest(1, {span}.start + 1 - {CONTEXT}), least({CONTEXT}, {span}.start))"
-    after = f"substring({text}, {span}.end + 1, {CONTEXT})"
-    return [hit, before, after]
+def _let(name: str, value: str, result: str) -> str:
+    """SQL: ``result``, in which ``name`` stands for ``value``, computed once."""
+    return f"transform(array({value}), {name} -> {result})[0]"
+
+
+def _blocks(text: str) -> str:
+    """SQL: a text in blocks: ``at``, where each begins, its ``text``, and that
+    with some of what stands ``around`` it, from character ``lead`` on."""
+    near = 2 * CONTEXT
+    pieces = f"if(octet_length({text}) <= {BLOCK}, array({text}), regexp_extract_all({text}, r'{BLOCKS}', 0))"
+    begins = """aggregate(pieces, named_struct('at', 0, 'all', cast(array() as array<int>)),
+        (a, x) -> named_struct('at', a.at + length(x), 'all', array_append(a.all, a.at)), a -> a.all)"""
+    before, after = f"coalesce(right(get(pieces, i - 1), {near}), '')", f"coalesce(left(get(pieces, i + 1), {near}), '')"
+    block = f"named_struct('at', begins[i], 'text', x, 'around', concat({before}, x, {after}), 'lead', length({before}))"
+    return _let("pieces", pieces, _let("begins", begins, f"transform(pieces, (x, i) -> {block})"))
+
+
+def _described(block: str, span: str) -> list[str]:
+    """SQL: a span of a block, and the characters before and after it."""
+    first, last = f"({block}.lead + {span}.start)", f"({block}.lead + {span}.end)"
+    hit = f"substring({block}.around, {first} + 1, {span}.end - {span}.start)"
+    before = f"substring({block}.around, greatest(1, {first} + 1 - {CONTEXT}), least({CONTEXT}, {first}))"
+    return [hit, before, f"substring({block}.around, {last} + 1, {CONTEXT})"]
 
 
 @dataclass
@@ -154,26 +180,27 @@ def fit(docs: DataFrame, sample: int = 20_000, trees: int = 8, precision: float
     can tell, are left out.  One proposal in four is set aside to find
     the lowest score at which ``precision`` of them are right; if there is
     none, or one sort of proposals only, the strict spans stay alone."""
-    open_ones = lambda text: f"""filter({_proposals(text)}, p ->
-        not exists(concat({', '.join(KINDS)}), s -> s.start < p.end and s.end > p.start))"""
-    hit, before, after = _described("text", "proposal")
-    described = [F.expr("proposal.kind").alias("kind"), F.expr(hit).alias("hit"), F.expr(before).alias("before"), F.expr(after).alias("after")]
-    found = docs.select("text").withColumns(certain("text"))
+    columns = lambda parts: [F.expr(e).alias(n) for n, e in zip(("hit", "before", "after"), parts, strict=True)]
     by_kind = lambda sql: "case kind " + " ".join(f"when {i} then {sql(k)}" for i, k in enumerate(KINDS) if k != "ip") + " else null end"
-    wrong = found.withColumn("proposal", F.explode(F.expr(open_ones("text")))).select(F.lit(0.0).alias("label"), *described)
+    found = docs.select(F.explode(F.expr(_blocks("text"))).alias("block")).withColumn("certain", F.expr(_certain("block.text")))
+    wrong = found.withColumn("proposal", F.explode(F.expr(_open("block.text", "certain")))).select(
+        F.lit(0.0).alias("label"), F.col("proposal.kind").alias("kind"), *columns(_described("block", "proposal"))
+    )
     wrong = wrong.where("kind = 1 or " + by_kind(lambda k: f"({_refuted(k, 'hit', 'before', 'after')})"))
     # Twice the context, since a loose match may reach further than the strict one.
-    strict = found.select("text", F.explode(F.expr("concat(email, card, phone)")).alias("s")).selectExpr(
-        "s.kind", "substring(text, s.start + 1, s.end - s.start) as hit",
-        f"substring(text, greatest(1, s.start + 1 - {2 * CONTEXT}), least({2 * CONTEXT}, s.start)) as before",
-        f"substring(text, s.end + 1, {2 * CONTEXT}) as after",
+    strict = found.select("block", F.explode("certain").alias("s")).where(f"s.kind <> {KINDS.index('ip')}").selectExpr(
+        "s.kind", "substring(block.around, block.lead + s.start + 1, s.end - s.start) as hit",
+        f"right(substring(block.around, 1, block.lead + s.start), {2 * CONTEXT}) as before",
+        f"substring(block.around, block.lead + s.end + 1, {2 * CONTEXT}) as after",
     )
     loose = strict.withColumn("hit", F.expr(by_kind(lambda k: _rewritten(k, "hit")))).selectExpr(
         "kind as true_kind", "length(before) as first", "length(before) + length(hit) as last", "concat(before, hit, after) as text"
     )
-    right = loose.withColumns(certain("text")).withColumn("proposal", F.explode(F.expr(open_ones("text"))))
+    loose = loose.withColumn("block", F.expr("named_struct('around', text, 'lead', 0)"))
+    right = loose.withColumn("proposal", F.explode(F.expr(_open("text", _certain("text")))))
     right = right.where("proposal.start < last and proposal.end > first").select(
-        F.expr("proposal.kind = true_kind").cast("double").alias("label"), *described
+        F.expr("proposal.kind = true_kind").cast("double").alias("label"), F.col("proposal.kind").alias("kind"),
+        *columns(_described("block", "proposal")),
     )
     rows = (
         wrong.unionByName(right)
@@ -206,24 +233,32 @@ def fit(docs: DataFrame, sample: int = 20_000, trees: int = 8, precision: float
     return SpanModel() if threshold is None else SpanModel(score, threshold - 1e-5)
 
 
+def _find(docs: DataFrame, model: SpanModel | None) -> DataFrame:
+    """``docs`` with ``found``: ``at``, ``text``, ``certain`` and ``spans`` of every block."""
+    order = "(a, b) -> if(a.start <> b.start, a.start - b.start, a.kind - b.kind)"
+    spans = "certain"
+    if model and model.score:
+        features = ", ".join(f"cast({e} as double)" for e in _features("p.kind", *_described("b", "p")))
+        taken = f"filter({_open('b.text', 'certain')}, p -> exists(array(array({features})), f -> {model.score} >= {model.threshold}D))"
+        spans = f"array_sort(concat(certain, {taken}), {order})"
+    block = f"named_struct('at', b.at, 'text', b.text, 'certain', certain, 'spans', {spans})"
+    certain = f"array_sort({_certain('b.text')}, {order})"
+    return docs.withColumn("found", F.expr(f"transform({_blocks('text')}, b -> {_let('certain', certain, block)})"))
+
+
 def find(docs: DataFrame, model: SpanModel | None = None) -> DataFrame:
     """``docs`` with ``certain`` and ``spans``, arrays of (kind, start, end) in
     code points with the end exclusive, ordered by start and kind; ``kind``
     counts in ``KINDS``.  ``spans`` adds to the certain ones the proposals that
     ``model`` takes and that overlap none of them.  A null or empty text has
-    none."""
-    none = f"cast(array() as array<{SPAN}>)"
-    order = "(a, b) -> if(a.start <> b.start, a.start - b.start, a.kind - b.kind)"
+    none.  Columns of ``docs`` with these two names are replaced."""
     docs = docs.drop("certain", "spans")
-    found = docs.withColumn("certain", F.coalesce(F.concat(*certain("text").values()), F.expr(none)))
-    found = found.withColumn("certain", F.expr(f"array_sort(certain, {order})"))
-    if not model or not model.score:
-        return found.withColumn("spans", F.col("certain"))
-    features = ", ".join(f"cast({e} as double)" for e in _features("p.kind", *_described("text", "p")))
-    taken = f"""filter({_proposals('text')}, p ->
-        not exists(certain, s -> s.start < p.end and s.end > p.start)
-        and exists(array(array({features})), f -> {model.score} >= {model.threshold}D))"""
-    return found.withColumn("spans", F.expr(f"array_sort(concat(certain, coalesce({taken}, {none})), {order})"))
+    found = _find(docs.select(F.struct("*").alias("doc"), "text"), model)
+    whole = lambda name: F.expr(
+        f"""coalesce(flatten(transform(found, b -> transform(b.{name}, s ->
+            named_struct('kind', s.kind, 'start', b.at + s.start, 'end', b.at + s.end)))), cast(array() as array<{SPAN}>))"""
+    )
+    return found.select("doc.*", whole("certain").alias("certain"), whole("spans").alias("spans"))
 
 
 def as_text(spans: str) -> Column:
@@ -237,10 +272,11 @@ def redact(docs: DataFrame, model: SpanModel | None = None) -> DataFrame:
     overlapping spans the first one names what covers them all.  Null texts
     stay null."""
     names = ", ".join(f"'<{k}>'" for k in KINDS)
-    text = f"""aggregate(spans, named_struct('at', 0, 'parts', cast(array() as array<string>)),
+    text = f"""array_join(transform(found, b -> if(size(b.spans) = 0, b.text, aggregate(b.spans,
+        named_struct('at', 0, 'parts', cast(array() as array<string>)),
         (a, s) -> if(s.start < a.at, named_struct('at', greatest(a.at, s.end), 'parts', a.parts), named_struct(
-            'at', s.end, 'parts', concat(a.parts, array(substring(text, a.at + 1, s.start - a.at), array({names})[s.kind])))),
-        a -> concat(array_join(a.parts, ''), substring(text, a.at + 1)))"""
-    found = find(docs.select(F.struct(*docs.columns).alias("row"), "text"), model)
-    new = F.when(F.size("spans") == 0, F.col("text")).otherwise(F.expr(text))
-    return found.select(*[new.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
+            'at', s.end, 'parts', concat(a.parts, array(substring(b.text, a.at + 1, s.start - a.at), array({names})[s.kind])))),
+        a -> concat(array_join(a.parts, ''), substring(b.text, a.at + 1))))), '')"""
+    found = _find(docs.select(F.struct("*").alias("doc"), "text"), model)
+    new = F.when(F.col("text").isNotNull(), F.expr(text))
+    return found.select(*[new.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])

@@ -189,6 +189,8 @@ def test_certain_spans(spark):
     # Made up for the test: none of these belongs to anyone.
     parts = ["1", "2.", "3", "+", "@", "a", "-", " ", "(", ")", ".", "é🙂", "25", "4111111111111111", "x@y.co"]
     texts = [None, ""] + ["".join(rng.choice(parts) for _ in range(rng.randint(0, 40))) for _ in range(3000)]
+    # Long enough to be searched in several blocks.
+    texts += ["".join(rng.choice([*parts, "word ", " (at) ", "x y"]) for _ in range(5000)) for _ in range(30)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     for row in personal_data.find(docs).select("text", personal_data.as_text("certain").alias("found")).collect():
         assert row.found == brute_spans(row.text)
