@@ -8,7 +8,8 @@ repeating output:
   N after each micro-batch;
 * jobs with one output append to file sinks, which commit each batch once;
 * jobs with several outputs write one folder per micro-batch id;
-* event-time trends use watermarks on the arrival time.
+* totals per window of arrival time are given out when the window closes, and
+  lines that arrive later are added to them.
 
 Each ``start_*`` function starts a query on any stream of lines or pages and
 returns it (``trigger`` is ``"3 seconds"`` by default, the feed's batch
@@ -21,7 +22,7 @@ from __future__ import annotations
 
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -34,7 +35,8 @@ from babillard.plans.feed import DECODED_LINES_SQL
 from babillard.schema import BOOKMARKS
 from babillard.session import new_work_dir, ship_package
 from babillard.sources import feed, html
-from babillard.sources.tables import latest_epoch, path_exists, stream_table, write_whole
+from babillard.sources.tables import latest_epoch, stream_table, write_whole
+from babillard.streaming.windows import WindowTotals
 
 BATCH_INTERVAL = "3 seconds"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -315,44 +317,27 @@ def dedup_feed_live(spark: SparkSession, folder: str, state: str | None = None)
 # Event-time windows
 
 
-def _flush_open_windows(spark: SparkSession, checkpoint: str) -> DataFrame | None:
-    """Rows still held in the state of a windowed aggregation: windows that
-    never closed because no later input moved the watermark past them."""
-    if not path_exists(spark, f"{checkpoint}/state"):
-        return None  # no batch has run yet
-    return spark.read.format("statestore").load(checkpoint)
+def _topic_hours(out: str, delay: str) -> WindowTotals:
+    return WindowTotals(out, "1 hour", delay, ("topic",), {"n": F.count(F.lit(1))}, {"n": F.sum("n")})
 
 
 def start_hourly_topic_counts(
     lines: DataFrame, out: str, checkpoint: str, trigger: str | None = BATCH_INTERVAL, delay: str = "0 seconds"
 ) -> StreamingQuery:
-    """Posts per topic title and UTC hour of arrival, appended to ``out`` when
-    the watermark, ``delay`` behind the latest arrival, closes the hour."""
-    posts = feed.decode_posts(lines).withWatermark("received_at", delay)
-    counts = posts.groupBy(F.window("received_at", "1 hour").alias("w"), "topic").agg(F.count(F.lit(1)).alias("n"))
-    closed = counts.select(F.col("w.start").alias("window_start"), "topic", "n")
-    return _writer(closed, checkpoint, trigger).format("parquet").start(out)
+    """Posts per topic title and UTC hour of arrival, given out below ``out`` when
+    the latest arrival lies ``delay`` after the hour."""
+    return _writer(feed.decode_posts(lines), checkpoint, trigger).foreachBatch(_topic_hours(out, delay).writer()).start()
 
 
 def hourly_topic_counts_live(
     spark: SparkSession, folder: str, delay: str = "0 seconds", state: str | None = None
 ) -> DataFrame:
-    """Decoded posts per topic title in tumbling UTC hours of arrival time,
-    each window emitted when the watermark closes it.  At the end of the
-    available input the windows still open are read from the state store."""
+    """Decoded posts per topic title in tumbling UTC hours of arrival time.  Lines
+    that arrive after their hour was given out still count."""
     base = state or new_work_dir(spark, "hourly_topic_counts_live")
     lines = lines_stream(spark, folder)
     start_hourly_topic_counts(lines, f"{base}/windows", f"{base}/checkpoint", None, delay).awaitTermination()
-    closed = spark.read.parquet(f"{base}/windows")
-    still_held = _flush_open_windows(spark, f"{base}/checkpoint")
-    if still_held is None:
-        return closed
-    flat = still_held.select("key.*", "value.*")
-    window_col, topic_col, count_col = flat.columns[:3]
-    still_open = flat.select(
-        F.col(window_col)["start"].alias("window_start"), F.col(topic_col).alias("topic"), F.col(count_col).alias("n")
-    )
-    return closed.unionByName(still_open.select("window_start", "topic", F.col("n").cast("long").alias("n")))
+    return _topic_hours(f"{base}/windows", delay).read(spark)
 
 
 # ---------------------------------------------------------------------------
@@ -445,73 +430,54 @@ def pages_to_top_topics_live(spark: SparkSession, folder: str, n: int = 10, stat
 # Throughput and estimates
 
 
-def _latest_rows(spark: SparkSession, path: str, keys_: list[str]) -> DataFrame:
-    """From a changelog written one folder per micro-batch, the last version
-    of every key."""
-    rows = spark.read.parquet(path)
-    w = Window.partitionBy(*keys_).orderBy(F.col("epoch").desc())
-    return rows.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "epoch")
-
-
-def start_changelog(
-    agg: DataFrame, out: str, checkpoint: str, trigger: str | None = BATCH_INTERVAL
-) -> StreamingQuery:
-    """Update-mode aggregation whose changed rows are written after each
-    micro-batch to ``out/epoch=<batch id>``."""
-
-    def write(rows: DataFrame, epoch: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{out}/epoch={epoch:020d}")
-
-    return _writer(agg, checkpoint, trigger, "update").foreachBatch(write).start()
+def _rates(out: str, delay: str) -> WindowTotals:
+    return WindowTotals(out, BATCH_INTERVAL, delay, ("decodes", "id"), {"n": F.count(F.lit(1))}, {"n": F.sum("n")})
 
 
 def start_post_rate(
     lines: DataFrame, out: str, checkpoint: str, trigger: str | None = BATCH_INTERVAL, delay: str = "1 minute"
 ) -> StreamingQuery:
-    """Lines per 3-second arrival batch, outcome of decoding and id, as a changelog."""
-    lines = feed.classify_lines(lines).withWatermark("received_at", delay)
-    per_id = lines.groupBy(F.window("received_at", BATCH_INTERVAL).alias("w"), "decodes", "id").agg(
-        F.count(F.lit(1)).alias("c")
-    )
-    return start_changelog(per_id.select(F.col("w.start").alias("batch_start"), "decodes", "id", "c"), out, checkpoint, trigger)
+    """Lines per 3-second arrival batch, outcome of decoding and id, below ``out``."""
+    return _writer(feed.classify_lines(lines), checkpoint, trigger).foreachBatch(_rates(out, delay).writer()).start()
 
 
 def post_rate_live(spark: SparkSession, folder: str, delay: str = "1 minute", state: str | None = None) -> DataFrame:
     """Decoded posts, rejected lines and distinct decoded ids per 3-second
-    arrival batch.  The stream keeps one count per (batch, decoded?, id) in
-    state (evicted once the watermark passes the batch) and emits changed
-    counts; the per-batch figures are sums over the latest counts."""
+    arrival batch, from one count per (batch, decoded?, id)."""
     base = state or new_work_dir(spark, "post_rate_live")
-    start_post_rate(lines_stream(spark, folder), f"{base}/changes", f"{base}/checkpoint", None, delay).awaitTermination()
-    latest = _latest_rows(spark, f"{base}/changes", ["batch_start", "decodes", "id"])
-    return latest.groupBy(batch_id("batch_start").alias("batch_id")).agg(
-        F.sum(F.when(F.col("decodes"), F.col("c")).otherwise(0)).cast("long").alias("posts"),
-        F.sum(F.when(~F.col("decodes"), F.col("c")).otherwise(0)).cast("long").alias("rejects"),
+    start_post_rate(lines_stream(spark, folder), f"{base}/counts", f"{base}/checkpoint", None, delay).awaitTermination()
+    counts = _rates(f"{base}/counts", delay).read(spark)
+    return counts.groupBy(batch_id("window_start").alias("batch_id")).agg(
+        F.sum(F.when(F.col("decodes"), F.col("n")).otherwise(0)).cast("long").alias("posts"),
+        F.sum(F.when(~F.col("decodes"), F.col("n")).otherwise(0)).cast("long").alias("rejects"),
         F.count(F.when(F.col("decodes"), 1)).alias("distinct_ids"),
     )
 
 
+def _author_hours(out: str, delay: str, lg_k: int) -> WindowTotals:
+    first = {"sketch": F.hll_sketch_agg("auteur", lg_k)}
+    return WindowTotals(out, "1 hour", delay, (), first, {"sketch": F.hll_union_agg("sketch")})
+
+
 def start_hourly_authors(
     lines: DataFrame, out: str, checkpoint: str, trigger: str | None = BATCH_INTERVAL,
     delay: str = "10 minutes", lg_k: int = 14,
 ) -> StreamingQuery:
-    """A sketch of the distinct authors of each UTC hour of arrival, as a changelog."""
-    posts = feed.decode_posts(lines).withWatermark("received_at", delay)
-    hours = posts.groupBy(F.window("received_at", "1 hour").alias("w")).agg(F.hll_sketch_agg("auteur", lg_k).alias("sketch"))
-    return start_changelog(hours.select(F.col("w.start").alias("window_start"), "sketch"), out, checkpoint, trigger)
+    """A sketch of the distinct authors of each UTC hour of arrival, below ``out``."""
+    posts = feed.decode_posts(lines)
+    return _writer(posts, checkpoint, trigger).foreachBatch(_author_hours(out, delay, lg_k).writer()).start()
 
 
 def approx_hourly_authors_live(
     spark: SparkSession, folder: str, delay: str = "10 minutes", lg_k: int = 14, state: str | None = None
 ) -> DataFrame:
     """Estimated distinct authors per UTC hour of arrival: one HyperLogLog
-    sketch per open hour in state (bounded whatever the audience), evicted
-    once the watermark passes the hour."""
+    sketch per hour, whatever the audience."""
     base = state or new_work_dir(spark, "approx_hourly_authors_live")
     lines = lines_stream(spark, folder)
-    start_hourly_authors(lines, f"{base}/changes", f"{base}/checkpoint", None, delay, lg_k).awaitTermination()
-    latest = _latest_rows(spark, f"{base}/changes", ["window_start"])
-    return latest.select("window_start", F.hll_sketch_estimate("sketch").cast("double").alias("authors_est"))
+    start_hourly_authors(lines, f"{base}/sketches", f"{base}/checkpoint", None, delay, lg_k).awaitTermination()
+    hours = _author_hours(f"{base}/sketches", delay, lg_k).read(spark)
+    return hours.select("window_start", F.hll_sketch_estimate("sketch").cast("double").alias("authors_est"))
 
 
 def start_approx_stickers(

@@ -286,3 +286,39 @@ def test_text_feed_as_a_live_source(spark, tiny, tmp_path):
         feed.encode_posts(posts.selectExpr("* except (id)", "id + 1000000000 as id")).write.mode("append").text(str(tmp_path / "feed"))
     out = spark.read.parquet(str(tmp_path / "out"))
     assert out.count() == out.select("line_id").distinct().count() == 2 * posts.count()
+
+
+def _halves(spark, folder, src, order="line_id"):
+    """The feed lines of ``folder`` as two files, which arrive below ``src`` one at a
+    time, the later half first."""
+    lines = read_table(spark, folder, "feed_lines")
+    rows = lines.orderBy(order).collect()
+    for name, part in (("late", rows[len(rows) // 2 :]), ("early", rows[: len(rows) // 2])):
+        target = src.parent / name
+        spark.createDataFrame(part, lines.schema).coalesce(1).write.parquet(str(target))
+        src.mkdir(exist_ok=True)
+        shutil.copy(next(target.glob("*.parquet")), src / f"feed_lines-{name}.parquet")
+        yield
+
+
+@pytest.mark.parametrize("job", [live.hourly_topic_counts_live, live.post_rate_live, live.approx_hourly_authors_live])
+def test_lines_count_however_late(spark, tiny, tmp_path, monkeypatch, job):
+    from babillard.streaming import windows
+
+    monkeypatch.setattr(windows, "MERGE_EVERY", 2)
+    for _ in _halves(spark, tiny, tmp_path / "src"):
+        got = job(spark, str(tmp_path / "src"), state=str(tmp_path / "state"))
+    assert normalise(got.collect()) == normalise(job(spark, tiny).collect())
+    # A further start without new lines changes nothing.
+    again = job(spark, str(tmp_path / "src"), state=str(tmp_path / "state"))
+    assert normalise(again.collect()) == normalise(got.collect())
+
+
+def test_closed_windows_are_given_out(spark, tiny):
+    job = live.start_hourly_topic_counts
+    out = live.new_work_dir(spark, "test")
+    job(live.lines_stream(spark, tiny), f"{out}/w", f"{out}/c", None).awaitTermination()
+    hours = live._topic_hours(f"{out}/w", "0 seconds")
+    latest = read_table(spark, tiny, "feed_lines").agg(F.date_trunc("hour", F.max("received_at"))).first()[0]
+    closed = {r.window_start for r in hours.read(spark, open_too=False).collect()}
+    assert closed == {r.window_start for r in hours.read(spark).collect()} - {latest}
