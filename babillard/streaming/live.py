@@ -36,7 +36,7 @@ from babillard.schema import BOOKMARKS
 from babillard.session import new_work_dir, ship_package
 from babillard.sources import feed, html
 from babillard.sources.tables import latest_epoch, stream_table, write_whole
-from babillard.streaming.windows import WindowTotals
+from babillard.streaming.windows import SessionTotals, WindowTotals
 
 BATCH_INTERVAL = "3 seconds"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -340,6 +340,26 @@ def hourly_topic_counts_live(
     return _topic_hours(f"{base}/windows", delay).read(spark)
 
 
+def start_author_sessions(
+    lines: DataFrame, out: str, checkpoint: str, trigger: str | None = BATCH_INTERVAL, gap: str = "30 minutes"
+) -> StreamingQuery:
+    """Each author's visits, given out below ``out`` once they are over."""
+    posts = feed.decode_posts(lines).where(F.col("auteur").isNotNull())
+    return _writer(posts, checkpoint, trigger).foreachBatch(SessionTotals(out, "auteur", gap).writer()).start()
+
+
+def author_sessions_live(
+    spark: SparkSession, folder: str, gap: str = "30 minutes", state: str | None = None
+) -> DataFrame:
+    """Visits to the forum: each author's posts that arrived at most ``gap`` apart,
+    those still going on included.  A line that arrives late can join two visits."""
+    base = state or new_work_dir(spark, "author_sessions_live")
+    start_author_sessions(lines_stream(spark, folder), f"{base}/sessions", f"{base}/checkpoint", None, gap).awaitTermination()
+    return SessionTotals(f"{base}/sessions", "auteur", gap).read(spark).select(
+        "auteur", "session_start", F.col("last_at").alias("last_post_at"), F.col("n").alias("posts")
+    )
+
+
 # ---------------------------------------------------------------------------
 # Pages
 

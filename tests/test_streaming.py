@@ -301,7 +301,7 @@ def _halves(spark, folder, src, order="line_id"):
         yield
 
 
-@pytest.mark.parametrize("job", [live.hourly_topic_counts_live, live.post_rate_live, live.approx_hourly_authors_live])
+@pytest.mark.parametrize("job", [live.hourly_topic_counts_live, live.post_rate_live, live.approx_hourly_authors_live, live.author_sessions_live])
 def test_lines_count_however_late(spark, tiny, tmp_path, monkeypatch, job):
     from babillard.streaming import windows
 
@@ -322,3 +322,17 @@ def test_closed_windows_are_given_out(spark, tiny):
     latest = read_table(spark, tiny, "feed_lines").agg(F.date_trunc("hour", F.max("received_at"))).first()[0]
     closed = {r.window_start for r in hours.read(spark, open_too=False).collect()}
     assert closed == {r.window_start for r in hours.read(spark).collect()} - {latest}
+
+
+def test_author_sessions_equal_a_replay(spark, small):
+    import datetime
+
+    sessions = []
+    posts = _decoded(spark, small).where("auteur is not null").select("auteur", "received_at").collect()
+    for author, at in sorted(posts):
+        last = sessions[-1] if sessions else None
+        if last and last[0] == author and at - last[2] <= datetime.timedelta(minutes=30):
+            last[2:] = [at, last[3] + 1]
+        else:
+            sessions.append([author, at, at, 1])
+    assert normalise(live.author_sessions_live(spark, small).collect()) == normalise(sessions)
