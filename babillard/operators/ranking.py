@@ -63,27 +63,26 @@ def rank_all(counts: DataFrame, key: str, partitions: int | None = None) -> Data
     """Rank every key (1, 2, 3, ... without ties) without moving all rows to one
     task: range-partition by the ranking order, number rows inside each
     partition, and add the sizes of the partitions before it."""
-    spark = counts.sparkSession
     order = ranking_order(key)
     if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = counts.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
+    return number_rows(rows, "rank", 1).select("rank", key, F.col("n").cast("long").alias("n"))
+
+
+def number_rows(rows: DataFrame, name: str, first: int = 0) -> DataFrame:
+    """``rows`` with a column ``name`` that counts them from ``first``, in the order
+    of their partitions.  Only the sizes of the partitions meet in one task."""
     placed = materialize(
-        counts.repartitionByRange(partitions, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_seq", F.monotonically_increasing_id())
+        rows.withColumn("_part", F.spark_partition_id()).withColumn("_seq", F.monotonically_increasing_id())
     )
     sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    # One row per partition: a bounded table, so the running sum may run in one task.
-    offsets = sizes.select(
-        "_part",
-        (F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"),
-    ).fillna(0, ["_offset"])
+    before = F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select("_part", F.coalesce(before, F.lit(0)).alias("_offset"))
     local = F.col("_seq") - F.shiftleft(F.col("_part").cast("long"), 33)
-    return placed.join(F.broadcast(offsets), "_part").select(
-        (F.col("_offset") + local + 1).cast("long").alias("rank"), key, F.col("n").cast("long").alias("n")
-    )
+    return placed.join(F.broadcast(offsets), "_part").withColumn(
+        name, (F.lit(first) + F.col("_offset") + local).cast("long")
+    ).drop("_part", "_seq", "_offset")
 
 
 def running_totals(

@@ -141,13 +141,15 @@ def encode_posts(posts: DataFrame) -> DataFrame:
 def read_post_lines(spark, path: str, stream: bool = False) -> DataFrame:
     """Newline-delimited UTF-8 feed files (for instance a folder written by
     ``publish_feed``) as lines ready for decoding: ``value``, the arrival time
-    of the line's file as ``received_at``, and a unique ``line_id``.  In a table
-    the ids rise with the order of the lines; in a stream they are random,
-    unique over all micro-batches but in no order."""
+    of the line's file as ``received_at``, and a ``line_id``.  In a table the
+    ids are unique and rise with the order of the lines.  In a stream they follow
+    from the file and the text, so a batch that runs again gives the same ones;
+    equal lines of one file share theirs.  ``streaming.live.start_recording``
+    numbers the lines of any stream."""
     reader = spark.readStream if stream else spark.read
     raw = reader.format("text").load(path)
     meta = F.col("_metadata")
-    line_id = F.xxhash64(F.expr("uuid()")) if stream else F.monotonically_increasing_id()
+    line_id = F.xxhash64(meta["file_path"], "value") if stream else F.monotonically_increasing_id()
     return raw.select(
         line_id.alias("line_id"),
         meta["file_modification_time"].alias("received_at"),

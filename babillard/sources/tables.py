@@ -72,18 +72,20 @@ def read_latest(spark: SparkSession, table: str, schema) -> DataFrame | None:
     return None if path is None else spark.read.schema(schema).parquet(path)
 
 
-def latest_epoch(spark: SparkSession, path: str) -> str | None:
-    """The last of the folders ``epoch=<20 digits>`` below ``path`` (None if none)."""
+def latest_epoch(spark: SparkSession, path: str, before: int | None = None) -> str | None:
+    """The last of the folders ``epoch=<20 digits>`` below ``path`` (None if none),
+    given ``before`` the last one with a smaller number."""
     fs, root = _hadoop_fs(spark, path.rstrip("/"))
     if not fs.exists(root):
         return None
     names = [s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()]
-    names = [name for name in names if name.startswith("epoch=")]
+    names = [name for name in names if name.startswith("epoch=") and (before is None or int(name[6:]) < before)]
     return f"{path.rstrip('/')}/{max(names)}" if names else None
 
 
-def write_whole(df: DataFrame, path: str, source: str = "parquet") -> None:
-    """Write ``df`` to the folder ``path`` unless it is there already.  The rows
+def write_whole(df: DataFrame, path: str, source: str = "parquet", by: str | None = None) -> None:
+    """Write ``df`` to the folder ``path``, in subfolders for each value of ``by``,
+    unless it is there already.  The rows
     go to a hidden folder that gets its name at the end, so readers see all of
     them or none, and a repeated call adds nothing."""
     spark = df.sparkSession
@@ -91,7 +93,7 @@ def write_whole(df: DataFrame, path: str, source: str = "parquet") -> None:
     if fs.exists(target):
         return
     hidden = f"{path.rsplit('/', 1)[0]}/.{uuid.uuid4().hex}"
-    df.write.format(source).save(hidden)
+    df.write.format(source).partitionBy(*([by] if by else [])).save(hidden)
     if not fs.rename(_hadoop_fs(spark, hidden)[1], target):
         raise OSError(f"cannot rename {hidden} to {path}")
 

@@ -20,6 +20,7 @@ checkpoints there, and the next call with that folder goes on from them.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,11 +31,12 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from babillard.functions.text import STICKER_PREFIX, batch_id, render_post
 from babillard.operators import bookmarks, extract, keys, sketches
-from babillard.operators.ranking import top_n
+from babillard.operators.ranking import number_rows, top_n
 from babillard.plans.feed import DECODED_LINES_SQL
 from babillard.schema import BOOKMARKS
 from babillard.session import new_work_dir, ship_package
 from babillard.sources import feed, html
+from babillard.sources.keyed import KeyedTable
 from babillard.sources.tables import latest_epoch, stream_table, write_whole
 from babillard.streaming.windows import SessionTotals, WindowTotals
 
@@ -403,21 +405,21 @@ def start_ingest(valid: DataFrame, out: str, checkpoint: str, trigger: str | Non
     """New posts of each micro-batch written to ``out/posts`` (Parquet) and
     published as JSON lines to ``out/feed``, one folder per batch id.
 
-    ``out/bookmarks`` holds the bookmarks as each batch left them; the next
-    batch starts from there, its titles split like those of the table job.  A
-    batch that runs again leaves the folders it has finished as they are."""
+    ``out/bookmarks`` holds the bookmarks.  A batch reads those of its own titles
+    and adds the ones it moved, so its work does not grow with the number of
+    titles.  A batch that runs again leaves the folders it has finished as they
+    are."""
     columns = [f.name for f in _EMITTED.fields]
+    marks = KeyedTable(f"{out}/bookmarks", BOOKMARKS)
 
     def write(batch: DataFrame, epoch: int) -> None:
         spark, name = batch.sparkSession, f"epoch={epoch:020d}"
-        saved = None
-        if epoch:
-            saved = spark.read.schema(BOOKMARKS).parquet(f"{out}/bookmarks/epoch={epoch - 1:020d}")
         batch.persist()
+        saved = marks.read(spark, epoch, batch.select("topic"))
         write_whole(bookmarks.new_posts(batch, "max", saved).select(*columns), f"{out}/posts/{name}")
         posts = spark.read.schema(_EMITTED).parquet(f"{out}/posts/{name}")
         write_whole(feed.encode_posts(posts), f"{out}/feed/{name}", "text")
-        write_whole(bookmarks.advanced_bookmarks(batch, saved), f"{out}/bookmarks/{name}")
+        marks.write(bookmarks.advanced_bookmarks(batch), epoch)
         batch.unpersist()
 
     return _writer(valid.select(*columns), checkpoint, trigger).foreachBatch(write).start()
@@ -446,6 +448,87 @@ def pages_to_top_topics_live(spark: SparkSession, folder: str, n: int = 10, stat
     return _latest_epoch(spark, f"{base}/leaderboard")
 
 
+# ---------------------------------------------------------------------------
+# The whole application
+
+
+#: The leaderboards of the application: name, keys of the posts, their column, size.
+BOARDS = (
+    ("stickers", keys.sticker_occurrences, "sticker", 15),
+    ("authors", keys.authors, "auteur", 10),
+    ("words", keys.word_tokens, "word", 15),
+    ("topics", keys.topics, "topic", 10),
+)
+
+
+def start_forum_consumers(
+    spark: SparkSession, published: str, out: str, trigger: str | None = BATCH_INTERVAL, author: str = "Zorbalune"
+) -> dict[str, StreamingQuery]:
+    """Everything that follows the feed published below ``published``, by name:
+    the four leaderboards, the posts of ``author``, and the lines that do not
+    decode.  All see only the published lines, and each keeps its own place."""
+    lines = lambda: feed.read_post_lines(spark, f"{published}/epoch=*", stream=True)
+    place = lambda name: (f"{out}/{name}", f"{out}/checkpoints/{name}", trigger)
+    started = {
+        name: start_leaderboard(to_keys(feed.decode_posts(lines())), key, n, *place(name)) for name, to_keys, key, n in BOARDS
+    }
+    started["author"] = start_author_feed(lines(), author, *place("author"))
+    started["rejected"] = start_quarantine(lines(), *place("rejected"))
+    return started
+
+
+def forum_boards(spark: SparkSession, out: str) -> DataFrame:
+    """The leaderboards below ``out`` as they stand, one row per ``board`` and ``rank``."""
+    parts = [
+        _latest_epoch(spark, f"{out}/{name}").select(F.lit(name).alias("board"), "rank", F.col(key).alias("key"), "n")
+        for name, _, key, _ in BOARDS
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def forum_live(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """The whole application: topic pages become the published feed, and the four
+    leaderboards, the followed author and the quarantine live from that feed.
+
+    Any part may stop between batches; with the same ``state`` folder all of them
+    go on from where they were.  Leave the ``start_*`` queries running side by side
+    for a service; this job takes what there is, feed first, and ends."""
+    base = state or new_work_dir(spark, "forum_live")
+    start_ingest(_valid_page_blocks(spark, folder), base, f"{base}/checkpoints/ingest", None).awaitTermination()
+    for query in start_forum_consumers(spark, f"{base}/feed", f"{base}/consumers", None).values():
+        query.awaitTermination()
+    return forum_boards(spark, f"{base}/consumers")
+
+
+def start_recording(lines: DataFrame, out: str, checkpoint: str, trigger: str | None = BATCH_INTERVAL) -> StreamingQuery:
+    """Any stream with a text column ``value`` recorded below ``out`` as numbered
+    and timed lines, which all jobs here can read.
+
+    Numbers go on from batch to batch.  A batch that runs again keeps the numbers
+    it gave, and later numbers never have an earlier time."""
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        spark, now, first = batch.sparkSession, F.current_timestamp(), 0
+        if epoch:
+            last = spark.read.parquet(f"{out}/last/epoch={epoch - 1:020d}").first()
+            first, now = last["lines"], F.greatest(now, F.lit(last["at"]))
+        numbered = number_rows(batch.select("value"), "line_id", first)
+        write_whole(numbered.select("line_id", now.alias("received_at"), "value"), f"{out}/lines/epoch={epoch:020d}")
+        done = spark.read.parquet(f"{out}/lines/epoch={epoch:020d}").agg(
+            (F.lit(first) + F.count(F.lit(1))).alias("lines"), F.coalesce(F.max("received_at"), now).alias("at")
+        )
+        write_whole(done, f"{out}/last/epoch={epoch:020d}")
+
+    return _writer(lines.select("value"), checkpoint, trigger).foreachBatch(write).start()
+
+
+def record_feed_live(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """The bare text of the feed recorded as a table of numbered and timed lines."""
+    base = state or new_work_dir(spark, "record_feed_live")
+    start_recording(lines_stream(spark, folder).select("value"), base, f"{base}/checkpoint", None).awaitTermination()
+    return spark.read.parquet(f"{base}/lines").select("line_id", "received_at", "value")
+
+
 # ---------------------------------------------------------------------------
 # Throughput and estimates
 

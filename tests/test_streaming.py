@@ -336,3 +336,68 @@ def test_author_sessions_equal_a_replay(spark, small):
         else:
             sessions.append([author, at, at, 1])
     assert normalise(live.author_sessions_live(spark, small).collect()) == normalise(sessions)
+
+
+def _plain_boards(posts):
+    rows = []
+    for name, to_keys, key, n in live.BOARDS:
+        top = ranking.top_n(ranking.count_by(to_keys(posts), key), key, n)
+        rows += [(name, r["rank"], r[key], r["n"]) for r in top.collect()]
+    return normalise(rows)
+
+
+def test_forum_live_through_stops(spark, tiny, tmp_path, monkeypatch):
+    """Pages arrive in two parts; consumers stop at different places in between."""
+    from babillard.sources import keyed
+
+    monkeypatch.setattr(keyed, "MERGE_EVERY", 2)
+    src, state = tmp_path / "src", str(tmp_path / "state")
+    src.mkdir()
+    pages = read_table(spark, tiny, "topic_pages")
+    rows = pages.orderBy("page_id").collect()
+    cuts = [0, len(rows) // 3, len(rows) // 2, len(rows)]
+    for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
+        spark.createDataFrame(rows[a:b], pages.schema).coalesce(1).write.parquet(str(tmp_path / f"{i}"))
+        shutil.copy(next((tmp_path / f"{i}").glob("*.parquet")), src / f"topic_pages-{i}.parquet")
+        if i == 0:
+            # Only the feed and one leaderboard got this far.
+            valid = live._valid_page_blocks(spark, str(src))
+            live.start_ingest(valid, state, f"{state}/checkpoints/ingest", None).awaitTermination()
+            lines = feed.read_post_lines(spark, f"{state}/feed/epoch=*", stream=True)
+            out = f"{state}/consumers"
+            live.start_leaderboard(
+                keys.topics(feed.decode_posts(lines)), "topic", 10, f"{out}/topics", f"{out}/checkpoints/topics", None
+            ).awaitTermination()
+        else:
+            got = live.forum_live(spark, str(src), state)
+    posts = page_jobs.ingest_topic_pages(spark, tiny)
+    assert normalise(got.collect()) == _plain_boards(posts)
+    lines = sorted(r.value for r in spark.read.text(f"{state}/feed").collect())
+    assert lines == sorted(r.value for r in feed.encode_posts(posts).collect())
+    followed = spark.read.parquet(f"{state}/consumers/author").count()
+    assert followed == posts.where("auteur = 'Zorbalune'").count()
+    assert spark.read.parquet(f"{state}/consumers/rejected").count() == 0
+
+
+def test_page_batches_write_only_their_bookmarks(spark, tmp_path):
+    from babillard.schema import BOOKMARKS
+    from babillard.sources.keyed import KeyedTable
+
+    table = KeyedTable(str(tmp_path / "marks"), BOOKMARKS)
+    titles = spark.createDataFrame([(f"t{i}", i) for i in range(2000)], BOOKMARKS)
+    table.write(titles, 0)
+    few = spark.createDataFrame([("t7", 5000), ("new", 1)], BOOKMARKS)
+    table.write(few, 1)
+    assert spark.read.parquet(f"{table.path}/changes/epoch={1:020d}").count() == 2
+    found = {r.topic: r.last_id for r in table.read(spark, 2, few).collect()}
+    assert found["t7"] == 5000 and found["new"] == 1 and len(found) < 60
+    assert table.read(spark, 2).count() == 2001 and table.read(spark, 1).count() == 2000
+
+
+def test_recorded_lines_are_numbered_once(spark, tiny, tmp_path):
+    for _ in _halves(spark, tiny, tmp_path / "src"):
+        got = live.record_feed_live(spark, str(tmp_path / "src"), state=str(tmp_path / "state"))
+    rows = sorted(got.collect())
+    assert [r.line_id for r in rows] == list(range(len(rows)))
+    assert [r.received_at for r in rows] == sorted(r.received_at for r in rows)
+    assert sorted(r.value for r in rows) == sorted(r.value for r in read_table(spark, tiny, "feed_lines").collect())
