@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from babillard.operators.skew import join_groups
 from babillard.session import materialize, ship_package
 
 
@@ -52,10 +53,14 @@ def top_k_per_group(
 
 
 def rank_within(counts: DataFrame, group: str, key: str, rank_type: str = "int") -> DataFrame:
-    """Every key of every ``group`` with its rank inside the group."""
-    w = Window.partitionBy(group).orderBy(*ranking_order(key))
-    return counts.select(
-        group, key, F.col("n").cast("long").alias("n"), F.row_number().over(w).cast(rank_type).alias("rank")
+    """Every key of every ``group`` with its rank inside the group.  All rows are put
+    in order by group and numbered; a rank is the distance to the first row of its
+    group.  So a large group is spread over many tasks."""
+    order = [F.col(group), *ranking_order(key)]
+    rows = materialize(number_rows(counts.repartitionByRange(*order).sortWithinPartitions(*order), "_at"))
+    groups = materialize(rows.groupBy(group).agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_size")))
+    return join_groups(rows, groups, [group], "_size").select(
+        group, key, F.col("n").cast("long").alias("n"), F.expr("_at - _first + 1").cast(rank_type).alias("rank")
     )
 
 
