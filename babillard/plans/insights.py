@@ -73,11 +73,11 @@ WITH uses AS (
   WHERE starts_with(sticker, 'https://img.stickers.example') AND auteur IS NOT NULL),
 sizes AS (SELECT sticker, count(*) AS n FROM uses GROUP BY sticker),
 pairs AS (
-  SELECT a.sticker, b.sticker AS similar, count(*) AS common
+  SELECT a.sticker, b.sticker AS "similar", count(*) AS common
   FROM uses a JOIN uses b ON a.auteur = b.auteur AND a.sticker <> b.sticker GROUP BY ALL)
-SELECT p.sticker, CAST(row_number() OVER (PARTITION BY p.sticker ORDER BY common / (a.n + b.n - common) DESC, similar) AS INTEGER) AS rank,
-       similar, common, common / (a.n + b.n - common) AS similarity
-FROM pairs p JOIN sizes a ON p.sticker = a.sticker JOIN sizes b ON similar = b.sticker
+SELECT p.sticker, CAST(row_number() OVER (PARTITION BY p.sticker ORDER BY common / (a.n + b.n - common) DESC, "similar") AS INTEGER) AS rank,
+       "similar", common, common / (a.n + b.n - common) AS similarity
+FROM pairs p JOIN sizes a ON p.sticker = a.sticker JOIN sizes b ON "similar" = b.sticker
 QUALIFY rank <= 5
 """
 
