@@ -41,6 +41,11 @@ def window_start(ts: Column | str = "received_at", micros: int = HOUR_MICROS) ->
     return F.timestamp_micros(m - F.pmod(m, F.lit(micros)))
 
 
+def utc_day(ts: Column | str = "received_at") -> Column:
+    """UTC date of ``ts``, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(24 * HOUR_MICROS)).cast("int"))
+
+
 def utf16_units(s: Column | str) -> Column:
     """Length of a string in UTF-16 code units."""
     return (F.octet_length(F.encode(_col(s), "UTF-16BE")) / 2).cast("int")

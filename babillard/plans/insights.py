@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from babillard.functions.text import STICKER_PREFIX
+from babillard.functions.text import STICKER_PREFIX, utc_day
 from babillard.operators import keys, ranking
 from babillard.session import materialize
 from babillard.sources.tables import read_table
@@ -51,7 +51,7 @@ def trending_words(spark: SparkSession, folder: str, n: int = 15, min_len: int =
     """What the forum talks about each UTC day of arrival: the ``n`` words whose
     share rose most against all earlier days, by log-likelihood ratio."""
     posts = read_table(spark, folder, "forum_posts")
-    words = keys.word_tokens(posts, min_len, ["received_at"]).select(F.to_date("received_at").alias("day"), "word")
+    words = keys.word_tokens(posts, min_len, ["received_at"]).select(utc_day("received_at").alias("day"), "word")
     counts = materialize(words.groupBy("day", "word").agg(F.count(F.lit(1)).alias("n")))
     earlier = lambda w: F.coalesce(F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     # One row per day, and per word one row for each of its days.
