@@ -83,7 +83,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text")
     rows = personal_data.find(docs, personal_data.fit(docs))
     counts = [
-        F.size(F.filter("certain", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}")
+        F.size(F.filter("certain", lambda s: s["kind"] == i)).cast("long").alias(f"n_{kind}")
         for i, kind in enumerate(personal_data.KINDS)
     ]
     digest = F.sha2(personal_data.as_text("certain"), 256).alias("base_sha256")
