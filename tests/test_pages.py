@@ -8,9 +8,11 @@ import re
 from collections import Counter
 from html import escape
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import types as T
 
 from babillard.operators import bookmarks as bm
 from babillard.operators import extract
@@ -468,3 +470,13 @@ def test_class_lists_must_match_as_written():
     element = html.Element("div", {"class": "one two "}, None)
     assert element.has_class("one") and element.has_class("one two ")
     assert not element.has_class("one two") and not element.has_class("two one")
+
+
+def test_parsed_pages_are_handed_on_before_the_batch_ends():
+    parsed = []
+    mapper = html._make_mapper(lambda page: (parsed.append(page) or len(page),), [T.StructField("size", T.LongType())])
+    pages = pa.RecordBatch.from_pydict({"page_id": list(range(1000)), "html": ["x" * i for i in range(1000)]})
+    rows = mapper(iter([pages]))
+    first = next(rows)
+    assert len(parsed) == first.num_rows <= html.PAGES_AT_ONCE
+    assert [r["size"] for part in (first, *rows) for r in part.to_pylist()] == list(range(1000))
