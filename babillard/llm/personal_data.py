@@ -172,12 +172,13 @@ def _tree(node) -> str:
     return f"if(f[{split.featureIndex()}] <= {split.threshold():.6f}D, {_tree(node.leftChild())}, {_tree(node.rightChild())})"
 
 
-def fit(docs: DataFrame, sample: int = 20_000, trees: int = 8, precision: float = 0.99) -> SpanModel:
-    """Learn from at most ``sample`` proposals, drawn by a hash of their
-    surroundings.  Only those apart from all certain spans count, as only they
-    can be added: right ones are certain finds rewritten in their own
+def fit(docs: DataFrame, trees: int = 8, precision: float = 0.99) -> SpanModel:
+    """Learn from all proposals apart from all certain spans, as only they can be
+    added: right ones are certain finds rewritten in their own
     surroundings, wrong ones are refuted by a check, and the others, which nobody
-    can tell, are left out.  One proposal in four is set aside to find
+    can tell, are left out.  Proposals that look the same to the trees are one row
+    with their number as its weight.  One proposal in four, by a hash of its
+    surroundings, is set aside to find
     the lowest score at which ``precision`` of them are right; if there is
     none, or one sort of proposals only, the strict spans stay alone."""
     columns = lambda parts: [F.expr(e).alias(n) for n, e in zip(("hit", "before", "after"), parts, strict=True)]
@@ -202,34 +203,26 @@ def fit(docs: DataFrame, sample: int = 20_000, trees: int = 8, precision: float
         F.expr("proposal.kind = true_kind").cast("double").alias("label"), F.col("proposal.kind").alias("kind"),
         *columns(_described("block", "proposal")),
     )
-    rows = (
-        wrong.unionByName(right)
-        .withColumn("draw", F.xxhash64("kind", "hit", "before", "after"))
-        .orderBy("draw", "kind", "hit", "before", "after")
-        .limit(sample)
-    )
+    aside = F.xxhash64("kind", "hit", "before", "after") % 4 == 0
     names = [f"f{i}" for i in range(N_FEATURES)]
     columns = [F.expr(e).cast("double").alias(n) for n, e in zip(names, _features("kind", "hit", "before", "after"), strict=True)]
-    rows = VectorAssembler(inputCols=names, outputCol="features").transform(rows.select("label", "draw", *columns)).cache()
+    rows = wrong.unionByName(right).select("label", aside.alias("aside"), *columns)
+    rows = rows.groupBy("label", "aside", *names).agg(F.count(F.lit(1)).cast("double").alias("n"))
+    rows = VectorAssembler(inputCols=names, outputCol="features").transform(rows).cache()
     try:
-        learn = rows.where("draw % 4 <> 0")
+        learn = rows.where("not aside")
         if learn.select("label").distinct().count() < 2:
             return SpanModel()
-        model = GBTClassifier(maxIter=trees, maxDepth=4, maxBins=16, seed=7).fit(learn)
+        model = GBTClassifier(maxIter=trees, maxDepth=4, maxBins=16, seed=7, weightCol="n").fit(learn)
         score = " + ".join(f"{w:.6f}D * {_tree(t._java_obj.rootNode())}" for t, w in zip(model.trees, model.treeWeights, strict=True))
-        judged = rows.where("draw % 4 = 0").select("label", F.array(*names).alias("f")).select("label", F.expr(score).alias("score"))
-        # Few distinct scores: at most one per combination of leaves seen in the sample.
-        levels = judged.groupBy("score").agg(F.sum("label").alias("right"), F.count(F.lit(1)).alias("n")).orderBy(F.desc("score")).collect()
+        judged = rows.where("aside").select("label", "n", F.array(*names).alias("f")).select("label", "n", F.expr(score).alias("score"))
+        levels = judged.groupBy("score").agg(F.sum(F.col("label") * F.col("n")).alias("right"), F.sum("n").alias("n"))
+        # Every score above the highest one that is wrong too often is good enough.
+        poor = levels.where(F.col("right") < precision * F.col("n")).agg(F.max("score")).first()[0]
+        good = levels if poor is None else levels.where(F.col("score") > poor)
+        threshold = good.agg(F.min("score")).first()[0]
     finally:
         rows.unpersist()
-    right = n = 0
-    threshold = None
-    for level in levels:
-        right, n = right + level["right"], n + level["n"]
-        if right >= precision * n and level["right"] >= precision * level["n"]:
-            threshold = level["score"]
-        else:
-            break
     return SpanModel() if threshold is None else SpanModel(score, threshold - 1e-5)
 
 

@@ -217,6 +217,22 @@ def test_loose_notations_are_found(spark):
     assert got == ["Please write to <email> today", "or call <phone> today", "Order 584930275816 has parts"]
 
 
+def test_personal_data_is_learned_from_all_proposals(spark, monkeypatch):
+    learned = []
+
+    class Watched(personal_data.GBTClassifier):
+        def fit(self, rows):
+            learned.append(rows.selectExpr("sum(n)").first()[0] if "n" in rows.columns else rows.count())
+            return super().fit(rows)
+
+    monkeypatch.setattr(personal_data, "GBTClassifier", Watched)
+    # Made up for the test: none of these belongs to anyone.
+    text = "concat('write to a', id, '@b.example today, order 2024-05-10 12:30:', 10 + id % 50, ' of ', id)"
+    model = personal_data.fit(spark.range(30_000).selectExpr(f"{text} as text"))
+    # Three of four of at least 30,000 rewritten addresses, and as many wrong proposals.
+    assert model.score and learned[0] > 40_000
+
+
 def brute_passages(texts, length=200):
     raw = [(t or "").encode() for t in texts]
     seen = collections.Counter(b[i : i + length] for b in raw for i in range(len(b) - length + 1))
