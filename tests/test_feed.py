@@ -264,3 +264,10 @@ def test_publishing_again_adds_only_new_posts(spark, tiny, tmp_path):
             posts.write.parquet(str(tmp_path / f"forum_posts-{part}.parquet"))
         published = feed_jobs.publish_feed(spark, str(tmp_path), out).count()
         assert published == posts.count() * (1 if part == "a" else 2)
+
+
+def test_each_line_is_parsed_once(spark, tiny):
+    """However many fields and filters follow: one parse, and two that refuse more than one value."""
+    posts = feed.decode_posts(read_table(spark, tiny, "feed_lines")).where("id <> 0 and topic <> ''")
+    plan = posts._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall("parse_?json", plan, re.IGNORECASE)) == 3
