@@ -480,3 +480,20 @@ def test_parsed_pages_are_handed_on_before_the_batch_ends():
     first = next(rows)
     assert len(parsed) == first.num_rows <= html.PAGES_AT_ONCE
     assert [r["size"] for part in (first, *rows) for r in part.to_pylist()] == list(range(1000))
+
+
+def test_topic_pages_reach_python_a_few_at_a_time(spark, monkeypatch):
+    """Memory must not follow the number of pages in a task, and filters must not parse twice."""
+    taken = spark.sparkContext.accumulator(0)
+
+    def parse(page):
+        taken.add(1)
+        return True, page, []
+
+    monkeypatch.setattr(html, "_topic_page_row", parse)
+    pages = spark.range(300).selectExpr("id AS page_id", "string(id) AS html")
+    parsed = html.parse_topic_pages(pages).where("has_title AND title != '7'")
+    plan = parsed._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in plan and "Arrow" not in plan
+    assert {(r.page_id, r.title) for r in parsed.collect()} == {(i, str(i)) for i in range(300) if i != 7}
+    assert taken.value == 300
