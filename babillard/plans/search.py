@@ -27,6 +27,19 @@ def terms(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0))
 
 
+def term_counts(documents: DataFrame) -> DataFrame:
+    """(``term``, ``document``, ``length``, ``n``): how often each of its ``terms`` occurs in
+    a document.  They are counted inside the row, where equal terms follow each other once
+    sorted, so no task holds a table of the terms of all its documents."""
+    ordered = documents.withColumn("terms", F.sort_array("terms"))
+    last = F.transform("terms", lambda term, i: F.when(~term.eqNullSafe(F.get("terms", i + 1)), i))
+    runs = ordered.withColumn("ends", F.filter(last, lambda i: i.isNotNull()))
+    # The outer form keeps Spark from deriving a filter that would sort the terms again for each of them.
+    runs = runs.select("*", F.posexplode_outer("ends").alias("run", "end")).where(F.col("end").isNotNull())
+    before = F.coalesce(F.get("ends", F.col("run") - 1), F.lit(-1))
+    return runs.select(F.get("terms", "end").alias("term"), "document", "length", (F.col("end") - before).cast("long").alias("n"))
+
+
 def write_index(posts: DataFrame, index: str) -> None:
     """Index the distinct (``id``, ``message``) of ``posts`` in the new folder ``index``.
     Posts without a message are left out; empty ones count as documents."""
@@ -36,8 +49,7 @@ def write_index(posts: DataFrame, index: str) -> None:
     number_rows(ordered.withColumn("length", F.size(terms("message"))), "document").write.parquet(f"{index}/documents")
     documents = spark.read.parquet(f"{index}/documents")
     documents.agg(F.count(F.lit(1)).alias("documents"), F.avg("length").alias("mean_length")).write.parquet(f"{index}/totals")
-    found = documents.select("document", "length", F.explode(terms("message")).alias("term"))
-    postings = found.groupBy("term", "document", "length").agg(F.count(F.lit(1)).alias("n"))
+    postings = term_counts(documents.select("document", "length", terms("message").alias("terms")))
     # Ranges of term and document: a frequent term is spread over many files.
     postings.repartitionByRange("term", "document").sortWithinPartitions("term", "document").write.parquet(f"{index}/postings")
 
@@ -61,7 +73,9 @@ def search(spark: SparkSession, index: str, searches: list[str], n: int = 20) ->
     )
     damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * F.col("length") / F.col("mean_length"))
     part = F.col("weight") * (SATURATION + 1) * F.col("n") / (F.col("n") + damping)
-    scores = postings.join(weights, "term").groupBy("search", "document").agg(F.round(F.sum(part), 6).alias("score"))
+    # Few documents meet twice in one part of the index, so they are dealt out before they are summed up.
+    parts = postings.join(weights, "term").select("search", "document", part.alias("part")).repartition("search", "document")
+    scores = parts.groupBy("search", "document").agg(F.round(F.sum("part"), 6).alias("score"))
     best = Window.partitionBy("search").orderBy(F.desc("score"), "document")
     top = scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
     documents = spark.read.parquet(f"{index}/documents").select("document", "id", "message")

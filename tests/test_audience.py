@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from conftest import duck, normalise
+from pyspark.sql import functions as F
 
 from babillard.plans import audience, insights, search
 
@@ -44,3 +47,15 @@ def test_search_terms(spark, tmp_path):
 def test_search_without_posts(spark, tmp_path):
     search.write_index(spark.createDataFrame([], "id long, message string"), str(tmp_path / "index"))
     assert search.search(spark, str(tmp_path / "index"), ["mot"]).count() == 0
+
+
+def test_terms_are_counted_inside_their_row(spark):
+    """A table of all terms of a task would grow with the posts in it."""
+    texts = {1: "b a b", 2: "", 3: "a", 4: "É b c b é b"}
+    documents = spark.createDataFrame(list(texts.items()), "document long, message string")
+    found = search.term_counts(documents.select("document", F.lit(0).alias("length"), search.terms("message").alias("terms")))
+    expected = {(term, i, n) for i, text in texts.items() for term, n in Counter(text.lower().split()).items()}
+    rows = found.collect()
+    assert len(rows) == len(expected) and {(r.term, r.document, r.n) for r in rows} == expected
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and plan.count("sort_array") == 1
