@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from babillard.llm import flat
 from babillard.llm.exact_duplicates import placed, without
 from babillard.operators.graph import connected_components
+from babillard.operators.marks import likely_in
 from babillard.operators.skew import join_groups
 from babillard.session import materialize, ship_package
 
@@ -229,9 +230,9 @@ def links(nodes: DataFrame, docs: DataFrame, sampler: flat.Shared) -> tuple[Data
     shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(name).alias("x"), F.sum(F.shiftright(name, 24)).alias("y"))
     # Similar texts mostly meet in several bands: buckets of the same texts are compared once.
     own = F.when(F.col("n") > WINDOW, F.col("bucket"))
-    shared = shared.where("n > 1").groupBy("n", "x", "y", own).agg(F.min("bucket").alias("bucket")).select("bucket", "n")
+    shared = materialize(shared.where("n > 1").groupBy("n", "x", "y", own).agg(F.min("bucket").alias("bucket")).select("bucket", "n"))
     line = materialize(
-        banded.join(shared, "bucket").repartitionByRange(*order).sortWithinPartitions(*order).select(
+        likely_in(banded, shared, "bucket").join(shared, "bucket").repartitionByRange(*order).sortWithinPartitions(*order).select(
             "node", "place", "bucket", (F.col("n") > WINDOW).alias("crowded"),
             F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("at"),
         )
@@ -244,7 +245,7 @@ def links(nodes: DataFrame, docs: DataFrame, sampler: flat.Shared) -> tuple[Data
         "node", "place", "bucket", "at",
         F.explode(F.expr(f"sequence(at div {BLOCK}, (at + {WINDOW}) div {BLOCK})")).alias("block"),
     )
-    rows = placed(docs.select("text")).join(blocks, "place").select("block", "at", "bucket", "node", "text")
+    rows = likely_in(placed(docs.select("text")), line, "place").join(blocks, "place").select("block", "at", "bucket", "node", "text")
     rows = rows.repartition("block").sortWithinPartitions("block", "at")
     found = rows.mapInArrow(lambda batches: Neighbours(sampler.value.rarity)(batches), "a binary, b binary")
     return materialize(found.distinct()), line.where("crowded").select("node", "place").distinct()
@@ -295,7 +296,8 @@ def distant_links(crowded: DataFrame, docs: DataFrame, sampler: flat.Shared) ->
     need no further link: at each shingle, the texts outside its largest class
     meet the others."""
     sizes = crowded.groupBy("class").agg(F.count(F.lit(1)).alias("size"))
-    texts = materialize(placed(docs.select("text")).join(crowded, "place").select("node", "class", "text"))
+    texts = likely_in(placed(docs.select("text")), crowded, "place").join(crowded, "place")
+    texts = materialize(texts.select("node", "class", "text"))
     entries = flat.add_columns(
         texts, "total double, hashes array<long>, rests array<double>", lambda column: rarest(column, sampler.value.rarity)
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from babillard.operators import ranking, sequence
+from babillard.operators import marks, ranking, sequence
 from babillard.plans import leaderboards, posts
 
 
@@ -87,3 +87,15 @@ def test_name_and_title_variants(spark):
     )
     assert [tuple(r) for r in quality.case_variants(rows, "auteur").collect()] == [("ana", 2, 2)]
     assert [tuple(r) for r in quality.title_variants(rows, "topic").collect()] == [("caf\u00e9", 2, 2)]
+
+
+def test_likely_keys_are_marked_without_a_shuffle_of_the_rows(spark):
+    rows = spark.range(20_000).selectExpr("struct(concat('file', id % 3) as file, id as row) as key", "id", "repeat('x', 100) as text")
+    wanted = rows.where("id % 100 = 7").select("key")
+    kept = marks.likely_in(rows, wanted.union(wanted), "key")
+    assert kept.columns == rows.columns
+    found = [r.id for r in kept.select("id").collect()]
+    assert len(found) == len(set(found)) < 300
+    assert set(range(7, 20_000, 100)) <= set(found)
+    assert marks.likely_in(rows, wanted.limit(0), "key").count() == 0
+    assert "SortMergeJoin" not in _plan(kept)
