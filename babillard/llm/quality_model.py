@@ -8,6 +8,7 @@ with one number per bucket.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -74,19 +75,8 @@ def _bags(column: pa.Array) -> list[pa.Array]:
     return [pa.array(buckets, pa.list_(pa.int32())), pa.array(shares, pa.list_(pa.float32()))]
 
 
-def fit(
-    docs: DataFrame, labels: DataFrame, sample: int = 3000, held_out: int = 0, size: int = 8,
-    epochs: int = 3, rate: float = 4.0, seed: int = 7,
-) -> QualityModel:
-    """Learn from at most ``sample`` labelled documents (``labels.quality``) by
-    stochastic gradient descent, with a rate that falls to zero.  Without any
-    labelled document every text scores one half."""
-    rows = flat.add_columns(
-        labelled.sample(docs, labels, "quality", sample, held_out), "buckets array<int>, shares array<float>", _bags
-    )
-    table = rows.select("label", "buckets", "shares").toArrow()
-    if not table.num_rows:
-        return QualityModel(np.zeros(BUCKETS, np.float32), 0.0)
+def _learn(table: pa.Table, size: int, epochs: int, rate: float, seed: int) -> QualityModel:
+    """Stochastic gradient descent over ``label``, ``buckets`` and ``shares``."""
     label = table.column("label").to_numpy()
     bags = [
         (b.values.to_numpy(), s.values.to_numpy())
@@ -114,6 +104,33 @@ def fit(
     return QualityModel(vectors @ (layer[1] - layer[0]), float(np.log(rate_good / (1 - rate_good))))
 
 
+def fit(
+    docs: DataFrame, labels: DataFrame, sample: int = 3000, held_out: int = 0, size: int = 8,
+    epochs: int = 3, rate: float = 4.0, seed: int = 7,
+) -> QualityModel:
+    """Learn from at most ``sample`` labelled documents (``labels.quality``) by
+    stochastic gradient descent, with a rate that falls to zero.  Without any
+    labelled document every text scores one half.
+
+    The steps follow one another, so one task takes them all; only the finished
+    model, which has a fixed size, reaches the driver."""
+    rows = flat.add_columns(
+        labelled.sample(docs, labels, "quality", sample, held_out), "buckets array<int>, shares array<float>", _bags
+    )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [batch for batch in batches if batch.num_rows]
+        if held:
+            model = _learn(pa.Table.from_batches(held), size, epochs, rate, seed)
+            weights = model.weights.astype(np.float32).tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array([weights], pa.binary()), pa.array([model.prior])], names=["weights", "prior"])
+
+    found = rows.select("label", "buckets", "shares").repartition(1).mapInArrow(run, "weights binary, prior double").collect()
+    if not found:
+        return QualityModel(np.zeros(BUCKETS, np.float32), 0.0)
+    return QualityModel(np.frombuffer(bytes(found[0]["weights"]), np.float32), found[0]["prior"])
+
+
 def score(docs: DataFrame, model: QualityModel, column: str = "score") -> DataFrame:
     """``docs`` with the probability that the whole text is good; null and
     empty texts get the share of good documents in the sample."""

@@ -292,6 +292,18 @@ def test_quality_model_on_held_out_texts(spark, odd, empty):
     assert {r.score for r in quality_model.score(odd, none).collect()} == {0.5}
 
 
+def test_quality_model_reaches_the_driver_without_its_sample(spark, tmp_path, monkeypatch):
+    docs = table(spark, tmp_path, [f"{'good' if i % 2 else 'poor'} text {i}" for i in range(40)])
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).alias("quality"))
+    collected = []
+    collect = type(docs).collect
+    monkeypatch.setattr(type(docs), "collect", lambda self: collected.append(self.columns) or collect(self))
+    monkeypatch.delattr(type(docs), "toArrow")
+    model = quality_model.fit(docs, labels)
+    assert collected == [["weights", "prior"]]
+    assert len(model.weights) == quality_model.BUCKETS and model.weights.any()
+
+
 def test_group_names_do_not_make_a_text_toxic():
     # Made up for the test: insults that happen to name one group.
     data = ["you idiot women go away"] * 30 + ["nice day in the park"] * 60 + ["men read books"] * 30
