@@ -21,7 +21,7 @@ class Tokens:
     def rows(self, column: pa.Array):
         """The ids of each text, in order, as uint32 arrays."""
         self.encoder = self.encoder or Encoder(self.shared.value)
-        for _, data, offsets in flat.text_slices(column):
+        for _, data, offsets in flat.text_slices(column, flat.SHORT_BYTES):
             ids, at = self.encoder.encode(data, offsets)
             for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True):
                 yield ids[a:b]

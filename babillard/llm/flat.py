@@ -18,6 +18,9 @@ from pyspark.sql.types import StructType
 from babillard.session import ship_package
 
 SLICE_BYTES = 2 << 20
+#: Enough where each text is measured by itself: numpy's intermediate arrays take
+#: a hundred times the room of a slice, and longer slices are no faster.
+SHORT_BYTES = 1 << 18
 SPACES = b" \t\n\v\f\r"
 
 
@@ -33,8 +36,8 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 
-def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(first row, bytes, row offsets) of runs of rows of about two megabytes;
+def text_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first row, bytes, row offsets) of runs of rows of at most ``size`` bytes;
     a longer text comes alone and whole.  Null texts are empty."""
     column = column.fill_null("")
     if pa.types.is_string_view(column.type):
@@ -49,7 +52,7 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
     raw = np.frombuffer(data, np.uint8) if data is not None else np.empty(0, np.uint8)
     first = 0
     while first < n:
-        last = int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right")) - 1
+        last = int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1
         last = min(max(last, first + 1), n)
         yield first, raw[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
         first = last
@@ -88,7 +91,7 @@ class Hasher:
     def __init__(self, data: np.ndarray):
         n = len(data) + 1
         if len(Hasher._powers) < n:
-            size = max(n, SLICE_BYTES + 1)
+            size = 1 << (n - 1).bit_length()
             for name, base in (("_powers", self.BASE), ("_inverses", pow(self.BASE, -1, 1 << 64))):
                 steps = np.full(size, base, np.uint64)
                 steps[0] = 1

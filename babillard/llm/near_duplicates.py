@@ -81,7 +81,7 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total, n = np.zeros(FREQUENCIES, np.int64), 0
     for batch in batches:
         n += batch.num_rows
-        for _, data, offsets in flat.text_slices(batch.column(0)):
+        for _, data, offsets in flat.text_slices(batch.column(0), flat.SHORT_BYTES):
             row, h = shingles(data, offsets)[2]
             once = h[np.unique(h ^ flat.mix(row + np.uint64(1)), return_index=True)[1]]
             total += np.bincount((once & np.uint64(FREQUENCIES - 1)).astype(np.int64), minlength=FREQUENCIES)
@@ -147,7 +147,7 @@ class Sampler:
     def __call__(self, column: pa.Array) -> list[pa.Array]:
         nodes: list[bytes] = []
         bands: list[np.ndarray | None] = []
-        for _, data, offsets in flat.text_slices(column):
+        for _, data, offsets in flat.text_slices(column, flat.SHORT_BYTES):
             words, bounds, found = shingles(data, offsets)
             nodes += [hashlib.blake2b(words[a:b], digest_size=16).digest() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
             own: list[np.ndarray | None] = [None] * (len(offsets) - 1)
@@ -256,7 +256,7 @@ def rarest(column: pa.Array, rarity: np.ndarray) -> list[pa.Array]:
     similar text must share one of: hash and weight from there on, in an order
     from rare to frequent that is the same for all texts."""
     totals, hashes, rests = [], [], []
-    for _, data, offsets in flat.text_slices(column):
+    for _, data, offsets in flat.text_slices(column, flat.SHORT_BYTES):
         n = len(offsets) - 1
         row, h, weight = weighted(shingles(data, offsets)[2], rarity)
         order = np.lexsort((h, -rarity[h & np.uint64(FREQUENCIES - 1)], row))

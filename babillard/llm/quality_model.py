@@ -52,7 +52,7 @@ class QualityModel:
     def score(self, column: pa.Array) -> np.ndarray:
         """The probability that each text is good."""
         out = []
-        for _, data, offsets in flat.text_slices(column):
+        for _, data, offsets in flat.text_slices(column, flat.SHORT_BYTES):
             total, count = np.zeros(len(offsets) - 1), np.zeros(len(offsets) - 1)
             for buckets, low, high in features(data, offsets):
                 sums = np.concatenate(([0.0], np.cumsum(self.weights[buckets], dtype=np.float64)))
@@ -66,7 +66,7 @@ class QualityModel:
 def _bags(column: pa.Array) -> list[pa.Array]:
     """Distinct buckets of each text and their shares."""
     buckets, shares = [], []
-    for _, data, offsets in flat.text_slices(column):
+    for _, data, offsets in flat.text_slices(column, flat.SHORT_BYTES):
         kinds = list(features(data, offsets))
         for row in range(len(offsets) - 1):
             found, counts = np.unique(np.concatenate([b[lo[row] : hi[row]] for b, lo, hi in kinds]), return_counts=True)

@@ -8,6 +8,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -304,6 +305,18 @@ def test_quality_model_reaches_the_driver_without_its_sample(spark, tmp_path, mo
     assert len(model.weights) == quality_model.BUCKETS and model.weights.any()
 
 
+def test_measuring_texts_takes_little_memory():
+    texts = pa.array([f"text {i} " + "some words of a text " * 50 for i in range(4000)])
+    model = quality_model.QualityModel(np.ones(quality_model.BUCKETS, np.float32), 0.0)
+    sampler = near_duplicates.Sampler(np.ones(near_duplicates.FREQUENCIES, np.float32))
+    for measure in (model.score, sampler):
+        tracemalloc.start()
+        measure(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 30e6
+
+
 def test_group_names_do_not_make_a_text_toxic():
     # Made up for the test: insults that happen to name one group.
     data = ["you idiot women go away"] * 30 + ["nice day in the park"] * 60 + ["men read books"] * 30
